@@ -64,3 +64,133 @@ def daily_city_metrics_literal(spark: SparkSession, root: str) -> DataFrame:
 
 def metrics_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     return mt.metrics_preview(daily_city_metrics(spark, root), n)
+
+
+# --- sales reports over the flattened view -------------------------------------------
+
+from galley.plans import data_quality as dq  # noqa: E402
+from galley.plans import order_reports as orp  # noqa: E402
+from galley.plans import sales_reports as sr  # noqa: E402
+from galley.plans import users as us  # noqa: E402
+
+
+def _view(spark: SparkSession, root: str) -> DataFrame:
+    return pos_flattened(spark, root)
+
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return sr.basket_size_distribution(_view(spark, root))
+
+
+def franchisee_truck_roster(spark: SparkSession, root: str) -> DataFrame:
+    return sr.franchisee_truck_roster(_view(spark, root), read_table(spark, root, "truck"),
+                                      read_table(spark, root, "franchise"))
+
+
+def sales_per_capita(spark: SparkSession, root: str) -> DataFrame:
+    return sr.sales_per_capita(_view(spark, root), read_table(spark, root, "country"))
+
+
+def truck_active_days(spark: SparkSession, root: str) -> DataFrame:
+    return sr.truck_active_days(_view(spark, root))
+
+
+def monthly_brand_sales(spark: SparkSession, root: str) -> DataFrame:
+    return sr.monthly_brand_sales(_view(spark, root))
+
+
+def franchise_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return sr.franchise_revenue(_view(spark, root))
+
+
+def menu_item_margin(spark: SparkSession, root: str) -> DataFrame:
+    return sr.menu_item_margin(_view(spark, root), read_table(spark, root, "menu"))
+
+
+def top_items_per_city(spark: SparkSession, root: str) -> DataFrame:
+    return sr.top_items_per_city(_view(spark, root))
+
+
+def truck_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    return sr.truck_daily_sales(_view(spark, root))
+
+
+def city_sales_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return sr.city_sales_rollup(_view(spark, root))
+
+
+def rolling_7day_city_sales(spark: SparkSession, root: str) -> DataFrame:
+    return sr.rolling_7day_city_sales(daily_city_sales(spark, root))
+
+
+def city_rank_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return sr.city_rank_per_day(daily_city_sales(spark, root))
+
+
+def year_over_year_city_sales(spark: SparkSession, root: str) -> DataFrame:
+    return sr.year_over_year_city_sales(_view(spark, root))
+
+
+# --- order header reports and audits -------------------------------------------------
+
+def location_monthly_orders(spark: SparkSession, root: str) -> DataFrame:
+    return orp.location_monthly_orders(read_table(spark, root, "order_header"),
+                                       read_table(spark, root, "locations"))
+
+
+def discount_usage(spark: SparkSession, root: str) -> DataFrame:
+    return orp.discount_usage(read_table(spark, root, "order_header"))
+
+
+def customer_order_frequency(spark: SparkSession, root: str) -> DataFrame:
+    return orp.customer_order_frequency(read_table(spark, root, "order_header"))
+
+
+def sales_by_channel_hour(spark: SparkSession, root: str) -> DataFrame:
+    return orp.sales_by_channel_hour(read_table(spark, root, "order_header"))
+
+
+def currency_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
+    return orp.currency_mismatch_report(*_read(spark, root, ["order_header", "truck", "country"]))
+
+
+def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
+    return orp.late_arrivals_report(*_read(spark, root, ["order_header", "order_detail"]))
+
+
+def order_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return orp.order_total_reconciliation(read_table(spark, root, "order_header"),
+                                          current_order_lines(spark, root))
+
+
+def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
+    return dq.duplicate_rows_report({t: read_table(spark, root, t) for t in dq.AUDITED_TABLES})
+
+
+def weather_coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return dq.weather_coverage_gaps(*_read(spark, root, ["postal_codes", "history_day"]))
+
+
+# --- users -----------------------------------------------------------------------------
+
+USER_INPUTS = ["user_detail", "user_detail_2"]
+
+
+def union_user_detail(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    return us.union_user_detail(*_read(spark, root, USER_INPUTS), as_of=as_of)
+
+
+def salary_rounded_rate(spark: SparkSession, root: str) -> DataFrame:
+    return us.salary_rounded(read_table(spark, root, "user_detail"))
+
+
+def user_email_domains(spark: SparkSession, root: str) -> DataFrame:
+    return us.user_email_domains(*_read(spark, root, USER_INPUTS))
+
+
+def user_salary_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return us.user_salary_by_country(*_read(spark, root, USER_INPUTS))
+
+
+def user_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return us.user_quality_report(*_read(spark, root, USER_INPUTS))

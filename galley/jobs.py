@@ -194,3 +194,173 @@ def user_salary_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 def user_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return us.user_quality_report(*_read(spark, root, USER_INPUTS))
+
+
+# --- change capture, upserts and the incremental refresh -------------------------------
+
+import datetime as _dt  # noqa: E402
+from functools import reduce as _reduce  # noqa: E402
+
+from pyspark.sql import functions as F  # noqa: E402
+
+from galley.plans import catalog as cat  # noqa: E402
+from galley.plans import incremental as inc  # noqa: E402
+from galley.plans import order_lines as ol  # noqa: E402
+from galley.session import new_run_dir  # noqa: E402
+
+
+def sources(spark: SparkSession, root: str) -> inc.Sources:
+    return inc.Sources(*_read(spark, root, POS_INPUTS + WEATHER_INPUTS))
+
+
+def table_changes(spark: SparkSession, root: str, old_year: int = 2021,
+                  new_year: int = 2024) -> DataFrame:
+    return ol.current_line_changes(read_table(spark, root, "order_detail"), old_year, new_year)
+
+
+def pos_flattened_changes(spark: SparkSession, root: str, old_year: int | None = 2021,
+                          new_year: int | None = 2024) -> DataFrame:
+    return inc.view_changes(sources(spark, root), old_year, new_year)
+
+
+def changed_dates(spark: SparkSession, root: str) -> DataFrame:
+    changes = pos_flattened_changes(spark, root, 2021, 2024)
+    return (changes.groupBy(F.col("ORDER_TS_DATE").alias("DATE"))
+                   .agg(F.count(F.lit(1)).alias("change_rows"),
+                        F.count(F.when(F.col("_change_action") == "INSERT", 1)).alias("inserts")))
+
+
+def upsert_single_key(spark: SparkSession, root: str,
+                      target_stamp: _dt.datetime = _dt.datetime(2024, 1, 1),
+                      as_of: _dt.datetime | None = None, target_year: int = 2021,
+                      source_year: int = 2022) -> DataFrame:
+    """Upsert one delivery year's lines into the current lines of the earlier
+    years, write the merged table and read it back."""
+    merged = ol.upsert_delivery(read_table(spark, root, "order_detail"), target_year,
+                                source_year, target_stamp, as_of)
+    path = f"{new_run_dir(spark, 'upsert')}/order_lines"
+    merged.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _all_years(src: inc.Sources) -> int:
+    return max(inc.delivery_years(src))
+
+
+def orders_update(spark: SparkSession, root: str, as_of: _dt.datetime | None = None,
+                  state_dir: str | None = None) -> DataFrame:
+    """One orders hop over every delivery from an empty start; returns ORDERS."""
+    src = sources(spark, root)
+    state = inc.RefreshState(spark, state_dir or new_run_dir(spark, "orders-update"))
+    inc.orders_hop(spark, src, state, None, _all_years(src), as_of)
+    return state.orders()
+
+
+def daily_city_metrics_update(spark: SparkSession, root: str, as_of: _dt.datetime | None = None,
+                              state_dir: str | None = None) -> DataFrame:
+    """Orders hop, then the metrics hop over its pending changes."""
+    src = sources(spark, root)
+    state = inc.RefreshState(spark, state_dir or new_run_dir(spark, "metrics-update"))
+    last = _all_years(src)
+    inc.orders_hop(spark, src, state, None, last, as_of)
+    inc.metrics_hop(spark, src, state, last, as_of)
+    return state.metrics()
+
+
+def _metrics_without_stamp(state: inc.RefreshState) -> DataFrame:
+    return state.metrics().drop("META_UPDATED_AT")
+
+
+def incremental_refresh(spark: SparkSession, root: str, as_of: _dt.datetime | None = None,
+                        state_dir: str | None = None, mode: str = "recompute") -> DataFrame:
+    """Carry each yearly delivery through ORDERS and then the daily metrics."""
+    src = sources(spark, root)
+    state = inc.RefreshState(spark, state_dir or new_run_dir(spark, "refresh"))
+    inc.refresh(spark, src, state, inc.yearly_batches(inc.delivery_years(src)), as_of, mode)
+    return _metrics_without_stamp(state)
+
+
+def daily_city_metrics_delta_mode(spark: SparkSession, root: str,
+                                  as_of: _dt.datetime | None = None) -> DataFrame:
+    """The literal refresh: each batch's change rows alone set a group's sales."""
+    return incremental_refresh(spark, root, as_of, mode="delta")
+
+
+# Where the restart scenario stops the refresh: (step, delivery year).
+RESTART_STOPS = [("orders_published", "2019"), ("between_hops", "2020"),
+                 ("metrics_staged", "2021"), ("orders_changes_saved", "2022"),
+                 ("metrics_published", "2023")]
+
+
+def incremental_refresh_restart(spark: SparkSession, root: str,
+                                as_of: _dt.datetime | None = None,
+                                stops: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Run the refresh, stopping it at the given points (once each) and
+    restarting it with the same inputs until every batch is done. A stop at
+    ``metrics_staged`` first publishes only part of the staged metrics, as a
+    writer that died half-way would."""
+    src = sources(spark, root)
+    state = inc.RefreshState(spark, new_run_dir(spark, "refresh-restart"))
+    pending = list(stops if stops is not None else RESTART_STOPS)
+    batches = inc.yearly_batches(inc.delivery_years(src))
+
+    def hook(step: str, batch: str) -> None:
+        if (step, batch) not in pending:
+            return
+        pending.remove((step, batch))
+        if step == "metrics_staged":
+            staged = state.progress.find("metrics", batch, "staged")
+            part = spark.read.parquet(staged["path"])
+            first = part.select("_month").where(F.col("_month").isNotNull()).limit(1)
+            (part.join(first, "_month", "left_semi").select(*part.columns)
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("_month").parquet(state.metrics_path))
+        raise inc.StopRequested(f"stopped at {step} of batch {batch}")
+
+    for _ in range(len(pending) + 1):
+        try:
+            inc.refresh(spark, src, state, batches, as_of, on_step=hook)
+            break
+        except inc.StopRequested:
+            continue
+    return _metrics_without_stamp(state)
+
+
+def refresh_skip_when_empty(spark: SparkSession, root: str,
+                            as_of: _dt.datetime | None = None) -> DataFrame:
+    """Refresh everything, then refresh again with nothing new, and report
+    per target whether the second run wrote, changed or restamped rows."""
+    src = sources(spark, root)
+    run = new_run_dir(spark, "refresh-skip")
+    state = inc.RefreshState(spark, run)
+    batches = inc.yearly_batches(inc.delivery_years(src))
+    inc.refresh(spark, src, state, batches, as_of)
+    before = {"orders": f"{run}/before/orders", "daily_city_metrics": f"{run}/before/metrics"}
+    state.orders().write.parquet(before["orders"])
+    state.metrics().write.parquet(before["daily_city_metrics"])
+    steps_before = len(state.progress.records())
+    inc.refresh(spark, src, state, batches, as_of)
+    new_steps = state.progress.records()[steps_before:]
+    reports = []
+    for name, keys, now in (("orders", ["ORDER_DETAIL_ID"], state.orders()),
+                            ("daily_city_metrics", ["DATE", "CITY_NAME", "COUNTRY_DESC"],
+                             state.metrics())):
+        job = "orders" if name == "orders" else "metrics"
+        written = any(r["job"] == job and r["step"] == "staged" for r in new_steps)
+        old = spark.read.parquet(before[name])
+        cond = _reduce(lambda a, b: a & b, [old[k].eqNullSafe(now[k]) for k in keys])
+        joined = old.alias("o").join(now.alias("n"), cond, "full_outer")
+        payload = [c for c in now.columns if c not in keys]
+        same = _reduce(lambda a, b: a & b,
+                       [F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")) for c in payload])
+        stamp_same = F.col("o.META_UPDATED_AT").eqNullSafe(F.col("n.META_UPDATED_AT"))
+        reports.append(joined.agg(
+            F.lit(name).alias("table_name"), F.lit(written).alias("written"),
+            F.count(F.when(~same, 1)).alias("rows_changed"),
+            F.count(F.when(~stamp_same, 1)).alias("stamps_changed")))
+    return reports[0].unionByName(reports[1])
+
+
+def layered_catalog_setup(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    view = pos_flattened(spark, root)
+    return cat.layered_catalog_setup(spark, warehouse or new_run_dir(spark, "warehouse"), view)

@@ -122,9 +122,12 @@ def affected_line_ids(order_detail: DataFrame, order_header: DataFrame, lo: int
 
 
 def view_for_lines(src: Sources, line_ids: DataFrame, snapshot: int | None) -> DataFrame:
-    """Flattened view rows, over deliveries up to ``snapshot``, of the given lines."""
+    """Flattened view rows, over deliveries up to ``snapshot``, of the given lines.
+
+    The current versions of the lines are cached: they feed both the header
+    lookup and the view, and only they (not all headers) need deduplicating."""
     lines = current_order_lines(_years(src.order_detail, None, snapshot)
-                                .join(line_ids, "order_detail_id", "left_semi"))
+                                .join(line_ids, "order_detail_id", "left_semi")).persist()
     headers = current_order_headers(_years(src.order_header, None, snapshot)
                                     .join(lines.select("order_id").distinct(), "order_id",
                                           "left_semi"))
@@ -187,7 +190,7 @@ def orders_hop(spark: SparkSession, src: Sources, state: RefreshState, lo: int |
         applied = [int(r["batch"]) for r in log.records()
                    if r["job"] == "orders" and r["step"] == "done"]
         snapshot = max([hi] + applied)
-        ids = affected_line_ids(src.order_detail, src.order_header, lo, hi, snapshot)
+        ids = affected_line_ids(src.order_detail, src.order_header, lo, hi, snapshot).persist()
         new = view_for_lines(src, ids, snapshot).withColumn(STAMP, _stamp(as_of))
         old = state.orders().join(ids.withColumnRenamed("order_detail_id", VIEW_KEY),
                                   VIEW_KEY, "left_semi")
@@ -195,7 +198,8 @@ def orders_hop(spark: SparkSession, src: Sources, state: RefreshState, lo: int |
                                 compare=[c for c in VIEW_COLUMNS if c != VIEW_KEY])
         path = state.folder("changes", "orders", bid)
         changes.write.parquet(path)
-        rows = spark.read.parquet(path).count()
+        ids.unpersist()
+        rows = spark.read.schema(CHANGES_SCHEMA).parquet(path).count()
         log.record("orders", bid, "changes", path, rows)
         saved = log.find("orders", bid, "changes")
         on_step("orders_changes_saved", bid)

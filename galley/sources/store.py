@@ -63,7 +63,7 @@ def publish_partitions(spark: SparkSession, staged: DataFrame, table_path: str,
     """
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
            .partitionBy(PARTITION_COLUMN).parquet(table_path))
-    present = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
+    present = staged_partitions(staged)
     for month in touched_months:
         if month in present:
             continue
@@ -73,6 +73,17 @@ def publish_partitions(spark: SparkSession, staged: DataFrame, table_path: str,
             empty_frame.limit(0).write.mode("overwrite").parquet(target)
 
 
+def staged_partitions(staged: DataFrame) -> set[int | None]:
+    """Partition values present in a file-backed frame, from its file list."""
+    found: set[int | None] = set()
+    marker = f"/{PARTITION_COLUMN}="
+    for f in staged.inputFiles():
+        if marker in f:
+            value = f.split(marker, 1)[1].split("/", 1)[0]
+            found.add(None if value == "__HIVE_DEFAULT_PARTITION__" else int(value))
+    return found
+
+
 def fresh_folder(base: str, name: str) -> str:
     """A never-used folder below ``base``: one per attempt, never reused."""
     return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex[:12]}"
@@ -99,12 +110,17 @@ class ProgressLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._cache: list[dict] | None = None
 
     def records(self) -> list[dict]:
-        if not path_exists(self.spark, self.path):
-            return []
-        rows = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.path).collect()
-        return [r.asDict() for r in rows]
+        """All records, read once per log object (a job has one writer)."""
+        if self._cache is None:
+            if path_exists(self.spark, self.path):
+                rows = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.path).collect()
+                self._cache = sorted((r.asDict() for r in rows), key=lambda r: r["recorded_at"])
+            else:
+                self._cache = []
+        return list(self._cache)
 
     def find(self, job: str, batch: str, step: str) -> dict | None:
         for r in self.records():
@@ -117,3 +133,5 @@ class ProgressLog:
         row = (job, batch, step, path, rows, dt.datetime.now())
         (self.spark.createDataFrame([row], PROGRESS_SCHEMA)
              .coalesce(1).write.mode("append").parquet(self.path))
+        self.records()
+        self._cache.append(dict(zip(PROGRESS_SCHEMA.names, row)))

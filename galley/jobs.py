@@ -364,3 +364,12 @@ def refresh_skip_when_empty(spark: SparkSession, root: str,
 def layered_catalog_setup(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     view = pos_flattened(spark, root)
     return cat.layered_catalog_setup(spark, warehouse or new_run_dir(spark, "warehouse"), view)
+
+
+# --- raw schema check ------------------------------------------------------------------
+
+from galley.sources import raw_schemas as rs  # noqa: E402
+
+
+def raw_schema_check(spark: SparkSession, root: str) -> DataFrame:
+    return rs.raw_schema_check(spark, {t: read_table(spark, root, t) for t in rs.RAW_SCHEMAS})

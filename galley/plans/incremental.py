@@ -35,7 +35,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from galley.operators.changes import ACTION, IS_UPDATE, apply_changes, keyed_changes
+from galley.operators.changes import ACTION, IS_UPDATE, keyed_changes
+from galley.operators.maintain import apply_keyed_changes, no_hook, null_safe_match, replace_groups
 from galley.plans.flattened import (
     VIEW_COLUMNS,
     VIEW_KEY,
@@ -46,16 +47,7 @@ from galley.plans.flattened import (
 from galley.plans.metrics import METRIC_KEYS, attach_weather, sales_by_group
 from galley.plans.weather import daily_city_weather
 from galley.schemas import METRICS_SCHEMA, ORDERS_SCHEMA
-from galley.sources.store import (
-    PARTITION_COLUMN,
-    ProgressLog,
-    fresh_folder,
-    month_key,
-    path_exists,
-    publish_partitions,
-    read_keyed_table,
-    with_partition,
-)
+from galley.sources.store import ProgressLog, fresh_folder, read_keyed_table
 
 STAMP = "META_UPDATED_AT"
 CHANGES_SCHEMA = T.StructType(list(ORDERS_SCHEMA.fields) + [
@@ -146,103 +138,88 @@ def view_changes(src: Sources, old_year: int | None, new_year: int | None) -> Da
     return keyed_changes(old, new, [VIEW_KEY])
 
 
-def _months(df: DataFrame, date_col: str) -> list[int | None]:
-    """Distinct partitions touched (a calendar-bounded, small list)."""
-    return [r[0] for r in df.select(month_key(date_col).alias("m")).distinct().collect()]
-
-
-def _in_months(months: list[int | None]) -> Column:
-    known = [m for m in months if m is not None]
-    cond = F.col(PARTITION_COLUMN).isin(known) if known else F.lit(False)
-    if None in months:
-        cond = cond | F.col(PARTITION_COLUMN).isNull()
-    return cond
-
-
-def _partition_rows(spark: SparkSession, path: str, schema: T.StructType,
-                    months: list[int | None]) -> DataFrame:
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return (spark.read.schema(with_partition(schema)).parquet(path)
-                 .where(_in_months(months)).select(*schema.names))
-
-
 Hook = Callable[[str, str], None]
 
 
-def _no_hook(step: str, batch: str) -> None:
-    return None
-
-
 def _stamp(as_of: dt.datetime | None) -> Column:
     return F.localtimestamp() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
 
 
-def orders_hop(spark: SparkSession, src: Sources, state: RefreshState, lo: int | None, hi: int,
-               as_of: dt.datetime | None = None, on_step: Hook = _no_hook) -> int:
-    """Bring ORDERS up to deliveries (lo, hi]; returns the number of change rows."""
-    log, bid = state.progress, str(hi)
+def save_view_changes(spark: SparkSession, state: RefreshState, src: Sources, lo: int | None,
+                      hi: int | None, snapshot: int | None, bid: str,
+                      as_of: dt.datetime | None, on_step: Hook = no_hook) -> dict:
+    """Compute and save the ORDERS change set of one batch (once).
+
+    The view is recomputed only for the lines the batch can affect and
+    compared with the stored ORDERS rows of those lines. The change set is
+    written before ORDERS is touched, so a retry reuses it instead of
+    diffing against an already-updated ORDERS."""
+    log = state.progress
+    saved = log.find("orders", bid, "changes")
+    if saved is not None:
+        return saved
+    ids = affected_line_ids(src.order_detail, src.order_header, lo, hi, snapshot).persist()
+    new = view_for_lines(src, ids, snapshot).withColumn(STAMP, _stamp(as_of))
+    old = state.orders().join(ids.withColumnRenamed("order_detail_id", VIEW_KEY), VIEW_KEY,
+                              "left_semi")
+    changes = keyed_changes(old, new.select(*ORDERS_SCHEMA.names), [VIEW_KEY],
+                            compare=[c for c in VIEW_COLUMNS if c != VIEW_KEY])
+    path = state.folder("changes", "orders", bid)
+    changes.write.parquet(path)
+    ids.unpersist()
+    rows = spark.read.schema(CHANGES_SCHEMA).parquet(path).count()
+    log.record("orders", bid, "changes", path, rows)
+    on_step("orders_changes_saved", bid)
+    return log.find("orders", bid, "changes")
+
+
+def publish_orders(spark: SparkSession, state: RefreshState, bid: str,
+                   on_step: Hook = no_hook) -> int:
+    """Upsert the saved change set of batch ``bid`` into ORDERS (once)."""
+    log = state.progress
     done = log.find("orders", bid, "done")
     if done:
         return int(done["rows"] or 0)
     saved = log.find("orders", bid, "changes")
-    if saved is None:
-        applied = [int(r["batch"]) for r in log.records()
-                   if r["job"] == "orders" and r["step"] == "done"]
-        snapshot = max([hi] + applied)
-        ids = affected_line_ids(src.order_detail, src.order_header, lo, hi, snapshot).persist()
-        new = view_for_lines(src, ids, snapshot).withColumn(STAMP, _stamp(as_of))
-        old = state.orders().join(ids.withColumnRenamed("order_detail_id", VIEW_KEY),
-                                  VIEW_KEY, "left_semi")
-        changes = keyed_changes(old, new.select(*ORDERS_SCHEMA.names), [VIEW_KEY],
-                                compare=[c for c in VIEW_COLUMNS if c != VIEW_KEY])
-        path = state.folder("changes", "orders", bid)
-        changes.write.parquet(path)
-        ids.unpersist()
-        rows = spark.read.schema(CHANGES_SCHEMA).parquet(path).count()
-        log.record("orders", bid, "changes", path, rows)
-        saved = log.find("orders", bid, "changes")
-        on_step("orders_changes_saved", bid)
     rows = int(saved["rows"])
-    if rows == 0:
-        log.record("orders", bid, "done", rows=0)
-        return 0
-    changes = spark.read.schema(CHANGES_SCHEMA).parquet(saved["path"])
-    months = _months(changes, "ORDER_TS_DATE")
-    staged = log.find("orders", bid, "staged")
-    if staged is None:
-        current = _partition_rows(spark, state.orders_path, ORDERS_SCHEMA, months)
-        merged = apply_changes(current, changes, [VIEW_KEY])
-        path = state.folder("staging", "orders", bid)
-        (merged.withColumn(PARTITION_COLUMN, month_key("ORDER_TS_DATE"))
-               .write.partitionBy(PARTITION_COLUMN).parquet(path))
-        log.record("orders", bid, "staged", path)
-        staged = log.find("orders", bid, "staged")
-        on_step("orders_staged", bid)
-    staged_rows = spark.read.schema(with_partition(ORDERS_SCHEMA)).parquet(staged["path"])
-    publish_partitions(spark, staged_rows, state.orders_path, months,
-                       spark.createDataFrame([], ORDERS_SCHEMA))
-    on_step("orders_published", bid)
+    if rows > 0:
+        changes = spark.read.schema(CHANGES_SCHEMA).parquet(saved["path"])
+        apply_keyed_changes(spark, log, "orders", bid, state.orders_path, ORDERS_SCHEMA,
+                            VIEW_KEY, "ORDER_TS_DATE", changes, f"{state.root}/staging", on_step)
     log.record("orders", bid, "done", rows=rows)
     return rows
 
 
-def _touched_groups(changes: DataFrame) -> DataFrame:
+def orders_hop(spark: SparkSession, src: Sources, state: RefreshState, lo: int | None, hi: int,
+               as_of: dt.datetime | None = None, on_step: Hook = no_hook) -> int:
+    """Bring ORDERS up to deliveries (lo, hi]; returns the number of change rows."""
+    bid = str(hi)
+    done = state.progress.find("orders", bid, "done")
+    if done:
+        return int(done["rows"] or 0)
+    applied = [int(r["batch"]) for r in state.progress.records()
+               if r["job"] == "orders" and r["step"] == "done" and r["batch"].isdigit()]
+    save_view_changes(spark, state, src, lo, hi, max([hi] + applied), bid, as_of, on_step)
+    return publish_orders(spark, state, bid, on_step)
+
+
+def touched_groups(changes: DataFrame) -> DataFrame:
+    """(DATE, CITY_NAME, COUNTRY_DESC) of every old and new image."""
     return changes.select(F.col("ORDER_TS_DATE").alias("DATE"),
                           F.col("PRIMARY_CITY").alias("CITY_NAME"),
                           F.col("COUNTRY").alias("COUNTRY_DESC")).distinct()
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
+def orders_in_groups(orders: DataFrame, touched: DataFrame) -> DataFrame:
+    """ORDERS rows of the touched groups (null-safe keys)."""
+    return orders.join(touched, null_safe_match(orders, touched, [
+        ("ORDER_TS_DATE", "DATE"), ("PRIMARY_CITY", "CITY_NAME"), ("COUNTRY", "COUNTRY_DESC")]),
+        "left_semi")
 
 
-def metrics_hop(spark: SparkSession, src: Sources, state: RefreshState, hi: int,
+def metrics_hop(spark: SparkSession, src: Sources, state: RefreshState, hi: int | str,
                 as_of: dt.datetime | None = None, mode: str = "recompute",
-                on_step: Hook = _no_hook) -> int:
+                on_step: Hook = no_hook) -> int:
     """Refresh the metric groups touched by batch ``hi``'s ORDERS changes."""
     if mode not in ("recompute", "delta"):
         raise ValueError(f"unknown mode {mode!r}")
@@ -253,40 +230,21 @@ def metrics_hop(spark: SparkSession, src: Sources, state: RefreshState, hi: int,
     if log.find("orders", bid, "done") is None:
         raise RuntimeError(f"the orders hop of batch {bid} has not finished")
     saved = log.find("orders", bid, "changes")
-    if int(saved["rows"]) == 0:
-        log.record("metrics", bid, "done", rows=0)
-        return 0
-    changes = spark.read.schema(CHANGES_SCHEMA).parquet(saved["path"])
-    months = _months(changes, "ORDER_TS_DATE")
-    staged = log.find("metrics", bid, "staged")
-    if staged is None:
-        touched = _touched_groups(changes)
-        if mode == "recompute":
-            orders = state.orders()
-            same_group = (orders["ORDER_TS_DATE"].eqNullSafe(touched["DATE"])
-                          & orders["PRIMARY_CITY"].eqNullSafe(touched["CITY_NAME"])
-                          & orders["COUNTRY"].eqNullSafe(touched["COUNTRY_DESC"]))
-            basis = orders.join(touched, same_group, "left_semi")
-        else:
-            basis = changes
-        weather = daily_city_weather(src.history_day, src.postal_codes, src.country,
-                                     dates=touched.select("DATE").where(F.col("DATE").isNotNull()))
-        fresh = attach_weather(sales_by_group(basis), weather).withColumn(STAMP, _stamp(as_of))
-        current = _partition_rows(spark, state.metrics_path, METRICS_SCHEMA, months)
-        kept = current.join(touched, _null_safe_keys(current, touched, METRIC_KEYS), "left_anti")
-        merged = kept.unionByName(fresh.select(*METRICS_SCHEMA.names))
-        path = state.folder("staging", "metrics", bid)
-        (merged.withColumn(PARTITION_COLUMN, month_key("DATE"))
-               .write.partitionBy(PARTITION_COLUMN).parquet(path))
-        log.record("metrics", bid, "staged", path)
-        staged = log.find("metrics", bid, "staged")
-        on_step("metrics_staged", bid)
-    staged_rows = spark.read.schema(with_partition(METRICS_SCHEMA)).parquet(staged["path"])
-    publish_partitions(spark, staged_rows, state.metrics_path, months,
-                       spark.createDataFrame([], METRICS_SCHEMA))
-    on_step("metrics_published", bid)
-    log.record("metrics", bid, "done", rows=int(saved["rows"]))
-    return int(saved["rows"])
+    rows = int(saved["rows"])
+    if rows > 0:
+        changes = spark.read.schema(CHANGES_SCHEMA).parquet(saved["path"])
+        touched = touched_groups(changes)
+
+        def fresh() -> DataFrame:
+            basis = orders_in_groups(state.orders(), touched) if mode == "recompute" else changes
+            dates = touched.select("DATE").where(F.col("DATE").isNotNull())
+            weather = daily_city_weather(src.history_day, src.postal_codes, src.country, dates)
+            return attach_weather(sales_by_group(basis), weather).withColumn(STAMP, _stamp(as_of))
+
+        replace_groups(spark, log, "metrics", bid, state.metrics_path, METRICS_SCHEMA,
+                       METRIC_KEYS, "DATE", touched, fresh, f"{state.root}/staging", on_step)
+    log.record("metrics", bid, "done", rows=rows)
+    return rows
 
 
 def delivery_years(src: Sources) -> list[int]:
@@ -307,7 +265,7 @@ def yearly_batches(years: list[int]) -> list[tuple[int | None, int]]:
 
 def refresh(spark: SparkSession, src: Sources, state: RefreshState,
             batches: list[tuple[int | None, int]], as_of: dt.datetime | None = None,
-            mode: str = "recompute", on_step: Hook = _no_hook) -> dict[str, int]:
+            mode: str = "recompute", on_step: Hook = no_hook) -> dict[str, int]:
     """Run the orders hop and then the metrics hop for each batch in order.
 
     Returns the number of ORDERS change rows per batch. The metrics hop of a

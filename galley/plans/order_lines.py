@@ -49,7 +49,6 @@ def _lines_up_to(year: int) -> str:
 
 
 def table_changes_sql(old_year: int = 2021, new_year: int = 2024) -> str:
-    cols = ", ".join(LINE_COLUMNS)
     payload = [c for c in LINE_COLUMNS if c not in ("order_detail_id", "year")]
     same = " AND ".join(f"o.{c} IS NOT DISTINCT FROM n.{c}" for c in payload)
     return f"""
@@ -62,7 +61,7 @@ FROM j JOIN o ON j.ko = o.order_detail_id WHERE j.kn IS NULL OR j.diff
 UNION ALL
 SELECT {", ".join("n." + c for c in LINE_COLUMNS)}, 'INSERT', (j.ko IS NOT NULL)
 FROM j JOIN n ON j.kn = n.order_detail_id WHERE j.ko IS NULL OR j.diff
-""".replace("{cols}", cols)
+"""
 
 
 def view_changes_sql(old_year: int = 2021, new_year: int = 2024) -> str:
@@ -105,3 +104,26 @@ SELECT {cols}, TIMESTAMP '{as_of}' FROM s
 
 def stamped_view_sql(as_of: str) -> str:
     return f"SELECT *, TIMESTAMP '{as_of}' AS META_UPDATED_AT FROM ({FLATTENED_VIEW_SQL}) v"
+
+
+def delta_mode_metrics_sql(years: list[int], weather_sql: str) -> str:
+    """DuckDB twin of the literal refresh: per batch, the change rows alone
+    set each touched group's sales; the latest batch touching a group wins."""
+    parts, prev = [], min(years) - 1
+    for y in years:
+        parts.append(f"""SELECT {y} AS batch, ORDER_TS_DATE AS DATE, PRIMARY_CITY AS CITY_NAME,
+       COUNTRY AS COUNTRY_DESC, coalesce(sum(PRICE), 0) AS sales
+FROM ({view_changes_sql(prev, y)}) c{y} GROUP BY 2, 3, 4""")
+        prev = y
+    batches = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH b AS ({batches}),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY DATE, CITY_NAME, COUNTRY_DESC
+                                                     ORDER BY batch DESC) AS rn FROM b) t WHERE rn = 1),
+w AS ({weather_sql})
+SELECT last.DATE, last.CITY_NAME, last.COUNTRY_DESC, CAST(last.sales AS DECIMAL(38,4)) AS DAILY_SALES,
+       w.AVG_TEMPERATURE_FAHRENHEIT, w.AVG_TEMPERATURE_CELSIUS, w.AVG_PRECIPITATION_INCHES,
+       w.AVG_PRECIPITATION_MILLIMETERS, w.MAX_WIND_SPEED_100M_MPH
+FROM last LEFT JOIN w ON last.DATE = w.DATE AND last.CITY_NAME = w.CITY_NAME
+  AND last.COUNTRY_DESC = w.COUNTRY_DESC
+"""

@@ -40,7 +40,21 @@ def no_hook(step: str, batch: str) -> None:
     return None
 
 
-def touched_months(df: DataFrame, date_col: str) -> list[int | None]:
+def save_changes(spark: SparkSession, log: ProgressLog, job: str, bid: str,
+                 compute: Callable[[], DataFrame], folder: str, schema: T.StructType,
+                 on_step: Hook = no_hook) -> dict:
+    """Write a batch's change set once; its record holds path and row count."""
+    saved = log.find(job, bid, "changes")
+    if saved is not None:
+        return saved
+    compute().write.parquet(folder)
+    rows = spark.read.schema(schema).parquet(folder).count()
+    log.record(job, bid, "changes", folder, rows)
+    on_step(f"{job}_changes_saved", bid)
+    return log.find(job, bid, "changes")
+
+
+def touched_months(df: DataFrame, date_col: Column | str) -> list[int | None]:
     """Distinct month partitions of ``df`` (a calendar-bounded, small list)."""
     return [r[0] for r in df.select(month_key(date_col).alias("m")).distinct().collect()]
 
@@ -67,7 +81,7 @@ def null_safe_match(left: DataFrame, right: DataFrame, keys: list[tuple[str, str
 
 
 def _stage_and_publish(spark: SparkSession, log: ProgressLog, job: str, bid: str,
-                       table_path: str, schema: T.StructType, date_col: str,
+                       table_path: str, schema: T.StructType, date_col: Column | str,
                        months: list[int | None], merged: Callable[[], DataFrame],
                        staging_root: str, on_step: Hook) -> None:
     staged = log.find(job, bid, "staged")
@@ -84,7 +98,8 @@ def _stage_and_publish(spark: SparkSession, log: ProgressLog, job: str, bid: str
 
 
 def apply_keyed_changes(spark: SparkSession, log: ProgressLog, job: str, bid: str,
-                        table_path: str, schema: T.StructType, key: str, date_col: str,
+                        table_path: str, schema: T.StructType, key: str,
+                        date_col: Column | str,
                         changes: DataFrame, staging_root: str, on_step: Hook = no_hook) -> None:
     """Apply a saved change set (old and new images) to a keyed table."""
     months = touched_months(changes, date_col)
@@ -98,7 +113,7 @@ def apply_keyed_changes(spark: SparkSession, log: ProgressLog, job: str, bid: st
 
 
 def replace_groups(spark: SparkSession, log: ProgressLog, job: str, bid: str, table_path: str,
-                   schema: T.StructType, group_keys: list[str], date_col: str,
+                   schema: T.StructType, group_keys: list[str], date_col: Column | str,
                    touched: DataFrame, fresh: Callable[[], DataFrame], staging_root: str,
                    on_step: Hook = no_hook) -> None:
     """Replace the ``touched`` groups (null-safe keys) with ``fresh()`` rows;

@@ -29,14 +29,20 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from galley.operators.changes import ACTION, IS_UPDATE, keyed_changes
-from galley.operators.maintain import apply_keyed_changes, no_hook, null_safe_match, replace_groups
+from galley.operators.maintain import (
+    apply_keyed_changes,
+    no_hook,
+    null_safe_match,
+    replace_groups,
+    save_changes,
+)
 from galley.plans.flattened import (
     VIEW_COLUMNS,
     VIEW_KEY,
@@ -101,26 +107,36 @@ def _years(df: DataFrame, lo: int | None, hi: int | None) -> DataFrame:
     return df.where(cond)
 
 
-def affected_line_ids(order_detail: DataFrame, order_header: DataFrame, lo: int | None,
-                      hi: int | None, snapshot: int | None) -> DataFrame:
-    """Line ids whose view row can change when deliveries (lo, hi] arrive:
-    lines delivered in the range, and lines (up to ``snapshot``) of orders
-    whose header is delivered in the range."""
-    delivered = _years(order_detail, lo, hi).select("order_detail_id")
-    new_orders = _years(order_header, lo, hi).select("order_id").distinct()
-    waiting = (_years(order_detail, None, snapshot).select("order_detail_id", "order_id")
+def affected_line_ids(all_detail: DataFrame, delta_detail: DataFrame,
+                      delta_header: DataFrame) -> DataFrame:
+    """Line ids whose view row can change when a delivery arrives: the lines
+    it delivers, and the already delivered lines of orders whose header it
+    delivers (a line waiting for its header joins once the header comes)."""
+    delivered = delta_detail.select("order_detail_id")
+    new_orders = delta_header.select("order_id").distinct()
+    waiting = (all_detail.select("order_detail_id", "order_id")
                .join(new_orders, "order_id", "left_semi").select("order_detail_id"))
     return delivered.union(waiting).distinct()
 
 
-def view_for_lines(src: Sources, line_ids: DataFrame, snapshot: int | None) -> DataFrame:
+def _snapshot(src: Sources, year: int | None) -> Sources:
+    return replace(src, order_detail=_years(src.order_detail, None, year),
+                   order_header=_years(src.order_header, None, year))
+
+
+def view_for_lines(src: Sources, line_ids: DataFrame, snapshot: int | None,
+                   cached: list[DataFrame] | None = None) -> DataFrame:
     """Flattened view rows, over deliveries up to ``snapshot``, of the given lines.
 
-    The current versions of the lines are cached: they feed both the header
-    lookup and the view, and only they (not all headers) need deduplicating."""
-    lines = current_order_lines(_years(src.order_detail, None, snapshot)
-                                .join(line_ids, "order_detail_id", "left_semi")).persist()
-    headers = current_order_headers(_years(src.order_header, None, snapshot)
+    The current versions of the lines feed both the header lookup and the
+    view; when ``cached`` is given they are persisted once (and listed there
+    for the caller to release) instead of being recomputed."""
+    src = _snapshot(src, snapshot)
+    lines = current_order_lines(src.order_detail.join(line_ids, "order_detail_id", "left_semi"))
+    if cached is not None:
+        lines = lines.persist()
+        cached.append(lines)
+    headers = current_order_headers(src.order_header
                                     .join(lines.select("order_id").distinct(), "order_id",
                                           "left_semi"))
     return flatten(lines, headers, src.truck, src.franchise, src.locations, src.menu)
@@ -129,7 +145,9 @@ def view_for_lines(src: Sources, line_ids: DataFrame, snapshot: int | None) -> D
 def view_changes(src: Sources, old_year: int | None, new_year: int | None) -> DataFrame:
     """Net changes of the flattened view between deliveries up to ``old_year``
     (None: no old snapshot, every row is an insert) and up to ``new_year``."""
-    ids = affected_line_ids(src.order_detail, src.order_header, old_year, new_year, new_year)
+    ids = affected_line_ids(_years(src.order_detail, None, new_year),
+                            _years(src.order_detail, old_year, new_year),
+                            _years(src.order_header, old_year, new_year))
     new = view_for_lines(src, ids, new_year)
     if old_year is None:
         old = new.limit(0)
@@ -145,32 +163,33 @@ def _stamp(as_of: dt.datetime | None) -> Column:
     return F.localtimestamp() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
 
 
-def save_view_changes(spark: SparkSession, state: RefreshState, src: Sources, lo: int | None,
-                      hi: int | None, snapshot: int | None, bid: str,
+def save_view_changes(spark: SparkSession, state: RefreshState, src: Sources,
+                      delta_detail: DataFrame, delta_header: DataFrame, bid: str,
                       as_of: dt.datetime | None, on_step: Hook = no_hook) -> dict:
-    """Compute and save the ORDERS change set of one batch (once).
-
-    The view is recomputed only for the lines the batch can affect and
-    compared with the stored ORDERS rows of those lines. The change set is
-    written before ORDERS is touched, so a retry reuses it instead of
-    diffing against an already-updated ORDERS."""
-    log = state.progress
-    saved = log.find("orders", bid, "changes")
-    if saved is not None:
-        return saved
-    ids = affected_line_ids(src.order_detail, src.order_header, lo, hi, snapshot).persist()
-    new = view_for_lines(src, ids, snapshot).withColumn(STAMP, _stamp(as_of))
-    old = state.orders().join(ids.withColumnRenamed("order_detail_id", VIEW_KEY), VIEW_KEY,
-                              "left_semi")
-    changes = keyed_changes(old, new.select(*ORDERS_SCHEMA.names), [VIEW_KEY],
-                            compare=[c for c in VIEW_COLUMNS if c != VIEW_KEY])
-    path = state.folder("changes", "orders", bid)
-    changes.write.parquet(path)
-    ids.unpersist()
-    rows = spark.read.schema(CHANGES_SCHEMA).parquet(path).count()
-    log.record("orders", bid, "changes", path, rows)
-    on_step("orders_changes_saved", bid)
-    return log.find("orders", bid, "changes")
+    """Compute and save the ORDERS change set of one delivery (once).
+
+    ``src`` holds every delivered row up to and including this delivery and
+    the deltas hold the delivery's own rows. The view is recomputed only for
+    the lines the delivery can affect and compared with the stored ORDERS
+    rows of those lines. The change set is written before ORDERS is touched,
+    so a retry reuses it instead of diffing against an updated ORDERS."""
+    cached: list[DataFrame] = []
+
+    def compute() -> DataFrame:
+        ids = affected_line_ids(src.order_detail, delta_detail, delta_header).persist()
+        cached.append(ids)
+        new = view_for_lines(src, ids, None, cached).withColumn(STAMP, _stamp(as_of))
+        old = state.orders().join(ids.withColumnRenamed("order_detail_id", VIEW_KEY), VIEW_KEY,
+                                  "left_semi")
+        return keyed_changes(old, new.select(*ORDERS_SCHEMA.names), [VIEW_KEY],
+                             compare=[c for c in VIEW_COLUMNS if c != VIEW_KEY])
+
+    try:
+        return save_changes(spark, state.progress, "orders", bid, compute,
+                            state.folder("changes", "orders", bid), CHANGES_SCHEMA, on_step)
+    finally:
+        for df in cached:
+            df.unpersist()
 
 
 def publish_orders(spark: SparkSession, state: RefreshState, bid: str,
@@ -199,7 +218,9 @@ def orders_hop(spark: SparkSession, src: Sources, state: RefreshState, lo: int |
         return int(done["rows"] or 0)
     applied = [int(r["batch"]) for r in state.progress.records()
                if r["job"] == "orders" and r["step"] == "done" and r["batch"].isdigit()]
-    save_view_changes(spark, state, src, lo, hi, max([hi] + applied), bid, as_of, on_step)
+    snapshot = max([hi] + applied)
+    save_view_changes(spark, state, _snapshot(src, snapshot), _years(src.order_detail, lo, hi),
+                      _years(src.order_header, lo, hi), bid, as_of, on_step)
     return publish_orders(spark, state, bid, on_step)
 
 

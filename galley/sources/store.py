@@ -23,7 +23,7 @@ PARTITION_COLUMN = "_month"
 def month_key(date_col: Column | str) -> Column:
     """yyyymm as an int (null for a null date): the partition of a row."""
     d = F.col(date_col) if isinstance(date_col, str) else date_col
-    return (F.year(d) * 100 + F.month(d)).cast("int")
+    return (F.year(d) * 100 + F.month(d)).cast("int").alias(PARTITION_COLUMN)
 
 
 def with_partition(schema: T.StructType) -> T.StructType:

@@ -373,3 +373,46 @@ from galley.sources import raw_schemas as rs  # noqa: E402
 
 def raw_schema_check(spark: SparkSession, root: str) -> DataFrame:
     return rs.raw_schema_check(spark, {t: read_table(spark, root, t) for t in rs.RAW_SCHEMAS})
+
+
+# --- weather and sales analytics, sketches and baskets -------------------------------
+
+from galley.plans import approximate as ap  # noqa: E402
+from galley.plans import baskets as bk  # noqa: E402
+from galley.plans import weather_sales as ws  # noqa: E402
+
+
+def weather_sales_correlation(spark: SparkSession, root: str) -> DataFrame:
+    return ws.weather_sales_correlation(daily_city_metrics(spark, root))
+
+
+def rainy_day_sales(spark: SparkSession, root: str) -> DataFrame:
+    return ws.rainy_day_sales(daily_city_metrics(spark, root))
+
+
+def hottest_day_per_city(spark: SparkSession, root: str) -> DataFrame:
+    return ws.hottest_day_per_city(daily_city_weather(spark, root))
+
+
+def sales_weather_regression(spark: SparkSession, root: str) -> DataFrame:
+    return ws.sales_weather_regression(daily_city_metrics(spark, root))
+
+
+def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    return ap.approx_distinct_customers(*_read(spark, root, ["order_header", "truck"]))
+
+
+def approx_order_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return ap.approx_order_total_quantiles(*_read(spark, root, ["order_header", "truck"]))
+
+
+def approx_top_items(spark: SparkSession, root: str) -> DataFrame:
+    return ap.approx_top_items(current_order_lines(spark, root))
+
+
+def item_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return bk.item_pair_affinity(_view(spark, root), read_table(spark, root, "menu"))
+
+
+def copurchase_components(spark: SparkSession, root: str) -> DataFrame:
+    return bk.copurchase_components(_view(spark, root), read_table(spark, root, "menu"))

@@ -416,3 +416,14 @@ def item_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
 
 def copurchase_components(spark: SparkSession, root: str) -> DataFrame:
     return bk.copurchase_components(_view(spark, root), read_table(spark, root, "menu"))
+
+
+from galley.plans import forecast as fc  # noqa: E402
+
+
+def daily_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return fc.daily_sales_forecast(daily_city_metrics(spark, root), daily_city_weather(spark, root))
+
+
+def city_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return fc.city_clusters(daily_city_metrics(spark, root))

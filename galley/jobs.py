@@ -427,3 +427,14 @@ def daily_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def city_clusters(spark: SparkSession, root: str) -> DataFrame:
     return fc.city_clusters(daily_city_metrics(spark, root))
+
+
+from galley.functions.registry import call_by_name, register_sql_functions  # noqa: E402
+
+
+def quantity_plus_one(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the SQL-registered increment function to each current line."""
+    register_sql_functions(spark, ["plus_one"])
+    lines = current_order_lines(spark, root)
+    return lines.select("order_detail_id", "quantity",
+                        call_by_name("plus_one", "quantity").alias("quantity_plus_one"))

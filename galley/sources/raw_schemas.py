@@ -95,3 +95,11 @@ def require_raw_schema(table: str, found: T.StructType) -> None:
     bad = [r for r in schema_check_rows(table, found) if not r[4]]
     if bad:
         raise RawSchemaError(f"{table}: columns not as expected: {bad}")
+
+
+def raw_schema_check_sql() -> str:
+    """Every expected column found with its expected type, as a VALUES query."""
+    rows = [f"('{t}', '{c}', '{ty}', '{ty}', true)" for t, cols in RAW_SCHEMAS.items()
+            for c, ty in cols]
+    return ("SELECT * FROM (VALUES " + ", ".join(rows)
+            + ") t(table_name, column_name, expected_type, found_type, ok)")

@@ -142,20 +142,19 @@ def order_line_quarantine(order_detail: DataFrame, order_header: DataFrame, truc
                    .where(F.col("reason").isNotNull()))
 
 
-# DuckDB twins over the raw tables (registered as views under their names).
-CURRENT_LINES_SQL = """
+# SQL of the view over raw tables named by placeholders. It is the text of
+# the published harmonized view and, with plain names, the DuckDB twin.
+CURRENT_LINES_TEMPLATE = """
 SELECT order_detail_id, order_id, menu_item_id, discount_id, line_number, quantity,
        unit_price, price, year
 FROM (SELECT *, row_number() OVER (PARTITION BY order_detail_id ORDER BY year DESC) AS rn
-      FROM order_detail) t
+      FROM {order_detail}) t
 WHERE rn = 1
 """
 
-CURRENT_HEADERS_SQL = "SELECT DISTINCT * FROM order_header"
-
-FLATTENED_VIEW_SQL = f"""
-WITH cl AS ({CURRENT_LINES_SQL}),
-     ch AS ({CURRENT_HEADERS_SQL})
+FLATTENED_VIEW_TEMPLATE = """
+WITH cl AS ({current_lines}),
+     ch AS (SELECT DISTINCT * FROM {order_header})
 SELECT ch.order_id AS ORDER_ID, ch.truck_id AS TRUCK_ID, ch.order_ts AS ORDER_TS,
        CAST(ch.order_ts AS DATE) AS ORDER_TS_DATE, cl.order_detail_id AS ORDER_DETAIL_ID,
        cl.line_number AS LINE_NUMBER, m.truck_brand_name AS TRUCK_BRAND_NAME,
@@ -168,12 +167,29 @@ SELECT ch.order_id AS ORDER_ID, ch.truck_id AS TRUCK_ID, ch.order_ts AS ORDER_TS
        ch.order_discount_amount AS ORDER_DISCOUNT_AMOUNT, ch.order_total AS ORDER_TOTAL
 FROM cl
 JOIN ch ON cl.order_id = ch.order_id
-JOIN truck t ON ch.truck_id = t.truck_id
-JOIN franchise f ON t.franchise_id = f.franchise_id
-JOIN locations l ON ch.location_id = l.location_id
-JOIN menu m ON cl.menu_item_id = m.menu_item_id
+JOIN {truck} t ON ch.truck_id = t.truck_id
+JOIN {franchise} f ON t.franchise_id = f.franchise_id
+JOIN {locations} l ON ch.location_id = l.location_id
+JOIN {menu} m ON cl.menu_item_id = m.menu_item_id
 """
 
+POS_TABLE_NAMES = ["order_detail", "order_header", "truck", "franchise", "locations", "menu"]
+
+
+def flattened_view_sql(names: dict[str, str] | None = None) -> str:
+    """The view's SQL over the given table names (plain names by default)."""
+    names = names or {t: t for t in POS_TABLE_NAMES}
+    lines = CURRENT_LINES_TEMPLATE.format(order_detail=names["order_detail"])
+    return FLATTENED_VIEW_TEMPLATE.format(current_lines=lines, **names)
+
+
+# DuckDB twins over the raw tables (registered as views under their names).
+CURRENT_LINES_SQL = CURRENT_LINES_TEMPLATE.format(order_detail="order_detail")
+
+CURRENT_HEADERS_SQL = "SELECT DISTINCT * FROM order_header"
+
+FLATTENED_VIEW_SQL = flattened_view_sql()
+
 ORDER_LINE_QUARANTINE_SQL = f"""
 WITH cl AS ({CURRENT_LINES_SQL}),
      ch AS ({CURRENT_HEADERS_SQL})

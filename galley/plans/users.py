@@ -109,6 +109,22 @@ def user_quality_report(user_detail: DataFrame, user_detail_2: DataFrame) -> Dat
 
 _U = """WITH u AS (SELECT * FROM user_detail UNION SELECT * FROM user_detail_2)"""
 
+
+def union_user_view_sql(first: str, second: str, as_of: dt.datetime) -> str:
+    """Spark SQL of the published user view over two user tables; the batch
+    stamps are frozen when the view is created."""
+    stamp = as_of.replace(microsecond=0).isoformat(sep=" ")
+    return f"""
+SELECT first_name AS FIRST_NAME, last_name AS LAST_NAME, email AS EMAIL, gender AS GENDER,
+       ip_address AS IP_ADDRESS, country AS COUNTRY, birthdate AS BIRTHDATE,
+       CAST(round(salary) AS BIGINT) * 30 AS SALARY_TL, title AS TITLE, comments AS COMMENTS,
+       registration_dttm AS REGISTRATION_DTTM,
+       date_format(date_sub(CAST(TIMESTAMP_NTZ '{stamp}' AS DATE), 5), 'yyyy-MM-dd') AS P_DATE,
+       date_format(TIMESTAMP_NTZ '{stamp}', 'HH:mm:ss') AS P_TIME
+FROM (SELECT * FROM {first} UNION SELECT * FROM {second}) u
+"""
+
+
 UNION_USER_DETAIL_SQL_TEMPLATE = _U + """
 SELECT first_name AS FIRST_NAME, last_name AS LAST_NAME, email AS EMAIL, gender AS GENDER,
        ip_address AS IP_ADDRESS, country AS COUNTRY, birthdate AS BIRTHDATE,

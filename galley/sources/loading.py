@@ -139,3 +139,8 @@ def load_new_files(spark: SparkSession, source_dir: str, table_path: str, checkp
     load_files_once(spark, source_dir, expected_struct(source_name), table_path, checkpoint,
                     max_files_per_trigger=max_files_per_trigger,
                     stop_after_batches=stop_after_batches)
+
+
+def loaded_tables(layer: RawLayer) -> dict[str, tuple[str, str, str]]:
+    """source name -> (raw schema, table, folder) of every loaded table."""
+    return {name: (*RAW_LAYOUT[name], layer.table_path(name)) for name in RAW_LAYOUT}

@@ -49,11 +49,12 @@ from galley.plans.flattened import (
     current_order_headers,
     current_order_lines,
     flatten,
+    pos_flattened,
 )
 from galley.plans.metrics import METRIC_KEYS, attach_weather, sales_by_group
 from galley.plans.weather import daily_city_weather
 from galley.schemas import METRICS_SCHEMA, ORDERS_SCHEMA
-from galley.sources.store import ProgressLog, fresh_folder, read_keyed_table
+from galley.sources.store import ProgressLog, fresh_folder, path_exists, read_keyed_table
 
 STAMP = "META_UPDATED_AT"
 CHANGES_SCHEMA = T.StructType(list(ORDERS_SCHEMA.fields) + [
@@ -174,8 +175,16 @@ def save_view_changes(spark: SparkSession, state: RefreshState, src: Sources,
     rows of those lines. The change set is written before ORDERS is touched,
     so a retry reuses it instead of diffing against an updated ORDERS."""
     cached: list[DataFrame] = []
+    first_load = not path_exists(spark, state.orders_path)
 
     def compute() -> DataFrame:
+        if first_load:
+            # Nothing stored yet: every view row is an insert, no diff needed.
+            view = pos_flattened(src.order_detail, src.order_header, src.truck, src.franchise,
+                                 src.locations, src.menu)
+            return (view.withColumn(STAMP, _stamp(as_of)).select(*ORDERS_SCHEMA.names)
+                        .withColumn(ACTION, F.lit("INSERT"))
+                        .withColumn(IS_UPDATE, F.lit(False)))
         ids = affected_line_ids(src.order_detail, delta_detail, delta_header).persist()
         cached.append(ids)
         new = view_for_lines(src, ids, None, cached).withColumn(STAMP, _stamp(as_of))

@@ -10,6 +10,7 @@ from there, so a publish that stops half-way can simply be repeated.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -89,37 +90,46 @@ def fresh_folder(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex[:12]}"
 
 
-PROGRESS_SCHEMA = T.StructType([
-    T.StructField("job", T.StringType()),
-    T.StructField("batch", T.StringType()),
-    T.StructField("step", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("recorded_at", T.TimestampNTZType()),
-])
+PROGRESS_FIELDS = ["job", "batch", "step", "path", "rows", "recorded_at"]
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 class ProgressLog:
     """Append-only record of finished steps of a stateful job.
 
-    Each record is a small Parquet file appended by its own Spark job; it
-    becomes visible only when that job commits, so a step counts as done
-    exactly when its record exists.
+    Each record is one small JSON file in the log folder, written under a
+    temporary name and renamed into place, so it appears whole or not at
+    all: a step counts as done exactly when its record exists. Records are
+    written by the Spark driver through the cluster file system, without a
+    Spark job; a job has a single writer, so the log is read once per object.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self._cache: list[dict] | None = None
 
     def records(self) -> list[dict]:
-        """All records, read once per log object (a job has one writer)."""
+        """All records in the order they were written."""
         if self._cache is None:
-            if path_exists(self.spark, self.path):
-                rows = self.spark.read.schema(PROGRESS_SCHEMA).parquet(self.path).collect()
-                self._cache = sorted((r.asDict() for r in rows), key=lambda r: r["recorded_at"])
-            else:
-                self._cache = []
+            self._cache = []
+            root, fs = _filesystem(self.spark, self.path)
+            if fs.exists(root):
+                names = sorted(st.getPath().getName() for st in fs.listStatus(root)
+                               if st.getPath().getName().endswith(".json"))
+                for name in names:
+                    stream = fs.open(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                        f"{self.path}/{name}"))
+                    try:
+                        text = bytes(stream.readAllBytes()).decode("utf-8")
+                    finally:
+                        stream.close()
+                    self._cache.append(json.loads(text))
         return list(self._cache)
 
     def find(self, job: str, batch: str, step: str) -> dict | None:
@@ -130,8 +140,17 @@ class ProgressLog:
 
     def record(self, job: str, batch: str, step: str, path: str | None = None,
                rows: int | None = None) -> None:
-        row = (job, batch, step, path, rows, dt.datetime.now())
-        (self.spark.createDataFrame([row], PROGRESS_SCHEMA)
-             .coalesce(1).write.mode("append").parquet(self.path))
-        self.records()
-        self._cache.append(dict(zip(PROGRESS_SCHEMA.names, row)))
+        entry = dict(zip(PROGRESS_FIELDS, (job, batch, step, path, rows,
+                                           dt.datetime.now().isoformat())))
+        seq = len(self.records())
+        name = f"{seq:08d}-{uuid.uuid4().hex[:8]}.json"
+        tmp, fs = _filesystem(self.spark, f"{self.path}/_tmp-{name}")
+        out = fs.create(tmp, False)
+        try:
+            out.write(bytearray(json.dumps(entry).encode("utf-8")))
+        finally:
+            out.close()
+        final, _ = _filesystem(self.spark, f"{self.path}/{name}")
+        if not fs.rename(tmp, final):
+            raise OSError(f"could not record progress in {self.path}")
+        self._cache.append(entry)

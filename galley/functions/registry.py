@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # name -> (SQL argument list, return type, body)
 SQL_FUNCTIONS = {
@@ -36,6 +37,15 @@ def register_sql_functions(spark: SparkSession, names: list[str] | None = None)
     return chosen
 
 
+def register_python_function(spark: SparkSession, name: str, fn, return_type: str | T.DataType):
+    """Register a user's Python function under ``name`` for SQL and
+    DataFrame code. It runs as an Arrow-batched UDF (the slow path: prefer a
+    SQL function when the body can be written in SQL)."""
+    udf = F.udf(fn, return_type, useArrow=True)
+    spark.udf.register(name, udf)
+    return udf
+
+
 def call_by_name(name: str, *cols: Column | str) -> Column:
     """Apply a registered function by its (possibly qualified) name."""
     return F.call_function(name, *[F.col(c) if isinstance(c, str) else c for c in cols])

@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from galley.operators.upsert import conform_to_schema
 
 from galley.plans.flattened import FLATTENED_VIEW_SQL, pos_flattened
+from galley.schemas import METRICS_LITERAL_SCHEMA
 from galley.plans.weather import (
     DAILY_CITY_WEATHER_SQL,
     WEATHER_METRIC_COLUMNS,
@@ -57,11 +61,11 @@ def daily_city_metrics(order_detail: DataFrame, order_header: DataFrame, truck:
 
 def metrics_literal(metrics: DataFrame) -> DataFrame:
     """Metrics in the declared storage schema: sales as four-place text,
-    weather as whole numbers (rounded half away from zero)."""
-    cols = [F.col(k) for k in METRIC_KEYS]
-    cols.append(F.col("DAILY_SALES").cast("decimal(38,4)").cast("string").alias("DAILY_SALES"))
-    cols += [F.round(F.col(c), 0).cast("decimal(38,0)").alias(c) for c in WEATHER_METRIC_COLUMNS]
-    return metrics.select(*cols)
+    weather as whole numbers (casting a decimal to scale 0 rounds half away
+    from zero)."""
+    literal = T.StructType([f for f in METRICS_LITERAL_SCHEMA.fields if f.name != "META_UPDATED_AT"])
+    return conform_to_schema(metrics.withColumn("DAILY_SALES",
+                                                F.col("DAILY_SALES").cast(SALES_TYPE)), literal)
 
 
 def metrics_preview(metrics: DataFrame, n: int = 10) -> DataFrame:

@@ -100,3 +100,25 @@ def test_sql_functions_are_callable_by_name(spark):
                     "fahrenheit_to_celsius(212) AS c, inch_to_millimeter(0.25) AS d, "
                     "salary_to_second_currency(100.5) AS e").collect()[0]
     assert tuple(row) == (-2, None, Decimal("100.0001"), Decimal("6.3500"), 3030)
+
+
+def test_python_function_registered_by_name(spark):
+    from galley.functions.registry import register_python_function
+
+    register_python_function(spark, "add_one_py", lambda x: None if x is None else x + 1, "int")
+    rows = spark.sql("SELECT add_one_py(id) AS v FROM VALUES (1), (NULL), (-3) AS t(id)").collect()
+    assert sorted([r.v for r in rows], key=lambda v: (v is None, v)) == [-2, 2, None]
+
+
+def test_join_with_suffix_renames_right_clashes(spark):
+    from galley.operators.joins import join_with_suffix
+
+    trucks = spark.createDataFrame([(10, 1, "Boston", "US")],
+                                   "TRUCK_ID bigint, FRANCHISE_ID bigint, CITY string, COUNTRY string")
+    franchise = spark.createDataFrame([(1, "Ann", "Canada")],
+                                      "franchise_id bigint, FIRST_NAME string, country string")
+    joined = join_with_suffix(trucks, franchise, [("FRANCHISE_ID", "franchise_id")], "_f")
+    assert joined.columns == ["TRUCK_ID", "FRANCHISE_ID", "CITY", "COUNTRY", "franchise_id_f",
+                              "FIRST_NAME", "country_f"]
+    row = joined.collect()[0]
+    assert row.COUNTRY == "US" and row.country_f == "Canada"

@@ -18,6 +18,7 @@ from galley.plans import approximate as ap
 from galley.plans import baskets as bk
 from galley.plans import catalog as cat
 from galley.plans import data_quality as dq
+from galley.plans import delivery_reports as dr
 from galley.plans import flattened as fl
 from galley.plans import forecast as fc
 from galley.plans import incremental as inc
@@ -429,3 +430,17 @@ def quantity_plus_one(spark: SparkSession, root: str) -> DataFrame:
     lines = current_order_lines(spark, root)
     return lines.select("order_detail_id", "quantity",
                         call_by_name("plus_one", "quantity").alias("quantity_plus_one"))
+
+
+def lines_waiting_for_header(spark: SparkSession, root: str) -> DataFrame:
+    return dr.lines_waiting_for_header(*_read(spark, root, ["order_detail", "order_header"]))
+
+
+def delivery_change_summary(spark: SparkSession, root: str) -> DataFrame:
+    """View changes per delivery year, applied in year order."""
+    src = sources(spark, root)
+    changes, previous = {}, None
+    for year in inc.delivery_years(src):
+        changes[year] = inc.view_changes(src, previous, year)
+        previous = year
+    return dr.delivery_change_summary(changes)

@@ -25,7 +25,7 @@ HEAVY_HITTER_SHARE = 0.05
 
 def approx_distinct_customers(order_header: DataFrame, truck: DataFrame,
                               rsd: float = DISTINCT_RSD) -> DataFrame:
-    orders = (current_order_headers(order_header)
+    orders = (current_order_headers(order_header, ["truck_id", "customer_id", "order_ts"])
               .where(F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull())
               .select("truck_id", "customer_id", "order_ts")
               .join(truck.select("truck_id", "country"), "truck_id"))
@@ -36,7 +36,7 @@ def approx_distinct_customers(order_header: DataFrame, truck: DataFrame,
 
 def approx_order_total_quantiles(order_header: DataFrame, truck: DataFrame,
                                  accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    orders = (current_order_headers(order_header).select("truck_id", "order_total")
+    orders = (current_order_headers(order_header, ["truck_id", "order_total"])
               .join(truck.select("truck_id", "country"), "truck_id"))
     q = F.percentile_approx(F.col("order_total").cast("double"), [0.5, 0.9, 0.99], accuracy)
     stats = orders.groupBy("country").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))

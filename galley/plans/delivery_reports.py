@@ -16,7 +16,7 @@ from galley.plans.order_lines import view_changes_sql
 def lines_waiting_for_header(order_detail: DataFrame, order_header: DataFrame) -> DataFrame:
     """Current lines whose order has no header yet, per delivery year of the
     line: they join the view (and the metrics) once the header arrives."""
-    headers = current_order_headers(order_header).select("order_id")
+    headers = current_order_headers(order_header, [])
     waiting = current_order_lines(order_detail).join(headers, "order_id", "left_anti")
     return (waiting.groupBy("year")
                    .agg(F.count(F.lit(1)).alias("waiting_lines"),

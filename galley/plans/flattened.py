@@ -43,12 +43,21 @@ def current_order_lines(order_detail: DataFrame) -> DataFrame:
     return latest_per_key(order_detail, ["order_detail_id"], "year")
 
 
-def current_order_headers(order_header: DataFrame) -> DataFrame:
+def current_order_headers(order_header: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per order_id. Repeated header deliveries are exact copies, so a
-    hash ``distinct`` (combined map-side) is enough."""
+    hash ``distinct`` (combined map-side) is enough. With ``columns``, only
+    order_id and those columns are kept *before* the distinct, so the scan
+    and the shuffle carry just what the caller needs."""
+    if columns is not None:
+        order_header = order_header.select("order_id", *[c for c in columns if c != "order_id"])
     return order_header.distinct()
 
 
+# Header columns the flattened view carries.
+VIEW_HEADER_COLUMNS = ["truck_id", "location_id", "order_ts", "order_amount", "order_tax_amount",
+                       "order_discount_amount", "order_total"]
+
+
 def delivered_up_to(df: DataFrame, year: int | None) -> DataFrame:
     """Rows of the delivery folders up to and including ``year`` (all if None)."""
     return df if year is None else df.where(F.col("year") <= F.lit(year))
@@ -106,7 +115,7 @@ def pos_flattened(order_detail: DataFrame, order_header: DataFrame, truck: DataF
                   up_to_year: int | None = None) -> DataFrame:
     """The flattened order-line view over the deliveries up to ``up_to_year``."""
     lines = current_order_lines(delivered_up_to(order_detail, up_to_year))
-    headers = current_order_headers(delivered_up_to(order_header, up_to_year))
+    headers = current_order_headers(delivered_up_to(order_header, up_to_year), VIEW_HEADER_COLUMNS)
     return flatten(lines, headers, truck, franchise, locations, menu)
 
 
@@ -121,8 +130,7 @@ def order_line_quarantine(order_detail: DataFrame, order_header: DataFrame, truc
     Every dimension lookup is a left join against a small, distinct key set,
     so the current lines are shuffled once (to meet their headers)."""
     lines = current_order_lines(order_detail).select("order_detail_id", "order_id", "menu_item_id")
-    headers = (current_order_headers(order_header)
-               .select("order_id", "truck_id", "location_id")
+    headers = (current_order_headers(order_header, ["truck_id", "location_id"])
                .withColumn("_has_header", F.lit(True)))
     trucks = truck.select("truck_id", "franchise_id").withColumn("_has_truck", F.lit(True))
     franchises = franchise.select("franchise_id").distinct().withColumn("_has_franchise", F.lit(True))

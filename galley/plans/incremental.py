@@ -45,6 +45,7 @@ from galley.operators.maintain import (
 )
 from galley.plans.flattened import (
     VIEW_COLUMNS,
+    VIEW_HEADER_COLUMNS,
     VIEW_KEY,
     current_order_headers,
     current_order_lines,
@@ -137,7 +138,7 @@ def view_for_lines(src: Sources, line_ids: DataFrame, snapshot: int | None,
     if cached is not None:
         lines = lines.persist()
         cached.append(lines)
-    headers = current_order_headers(src.order_header
+    headers = current_order_headers(src.order_header.select("order_id", *VIEW_HEADER_COLUMNS)
                                     .join(lines.select("order_id").distinct(), "order_id",
                                           "left_semi"))
     return flatten(lines, headers, src.truck, src.franchise, src.locations, src.menu)

@@ -11,7 +11,8 @@ TOTAL_TYPE = "decimal(38,4)"
 
 
 def location_monthly_orders(order_header: DataFrame, locations: DataFrame) -> DataFrame:
-    headers = current_order_headers(order_header).where(F.col("order_ts").isNotNull())
+    headers = (current_order_headers(order_header, ["location_id", "order_ts", "order_total"])
+               .where(F.col("order_ts").isNotNull()))
     per_month = (headers.groupBy("location_id", F.trunc(F.to_date("order_ts"), "month").alias("month"))
                         .agg(F.count(F.lit(1)).alias("orders"),
                              F.sum("order_total").cast(TOTAL_TYPE).alias("total")))
@@ -20,7 +21,8 @@ def location_monthly_orders(order_header: DataFrame, locations: DataFrame) -> Da
 
 
 def discount_usage(order_header: DataFrame) -> DataFrame:
-    return (current_order_headers(order_header)
+    return (current_order_headers(order_header, ["discount_id", "order_ts",
+                                                 "order_discount_amount", "order_total"])
             .where(F.col("discount_id").isNotNull())
             .groupBy("discount_id", F.year("order_ts").alias("year"))
             .agg(F.count(F.lit(1)).alias("orders"),
@@ -29,7 +31,8 @@ def discount_usage(order_header: DataFrame) -> DataFrame:
 
 
 def customer_order_frequency(order_header: DataFrame) -> DataFrame:
-    return (current_order_headers(order_header)
+    return (current_order_headers(order_header, ["customer_id", "order_total", "truck_id",
+                                                 "order_ts"])
             .where(F.col("customer_id").isNotNull())
             .groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("orders"),
@@ -40,7 +43,7 @@ def customer_order_frequency(order_header: DataFrame) -> DataFrame:
 
 
 def sales_by_channel_hour(order_header: DataFrame) -> DataFrame:
-    return (current_order_headers(order_header)
+    return (current_order_headers(order_header, ["order_channel", "order_ts", "order_total"])
             .where(F.col("order_ts").isNotNull())
             .groupBy("order_channel", F.hour("order_ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("orders"),
@@ -53,7 +56,7 @@ def currency_mismatch_report(order_header: DataFrame, truck: DataFrame,
     or different once trimmed and upper-cased."""
     currency = (country.groupBy(F.col("iso_country").alias("iso_country_code"))
                        .agg(F.min("iso_currency").alias("expected_currency")))
-    orders = (current_order_headers(order_header).select("order_id", "truck_id", "order_currency")
+    orders = (current_order_headers(order_header, ["truck_id", "order_currency"])
               .join(truck.select("truck_id", "iso_country_code"), "truck_id")
               .join(currency, "iso_country_code", "left"))
     reason = (F.when(F.col("order_currency").isNull(), "missing")
@@ -72,7 +75,7 @@ def late_arrivals_report(order_header: DataFrame, order_detail: DataFrame) -> Da
                             F.count(F.when(F.col("year") > F.year("order_ts"), 1)).alias("late_rows"))
                        .select(F.lit("order_header").alias("table_name"), "year", "row_count",
                                "late_rows", F.lit(0).cast("long").alias("early_lines")))
-    heads = (current_order_headers(order_header)
+    heads = (current_order_headers(order_header, ["order_ts", "year"])
              .select("order_id", F.year("order_ts").alias("_order_year"),
                      F.col("year").alias("_header_year")))
     lines = order_detail.select("order_id", "year").join(heads, "order_id", "left")
@@ -90,7 +93,7 @@ def order_total_reconciliation(order_header: DataFrame, current_lines: DataFrame
                               .agg(F.sum("price").alias("_total"),
                                    F.count(F.lit(1)).alias("line_count"),
                                    F.count(F.when(F.col("price").isNull(), 1)).alias("null_price_lines")))
-    joined = (current_order_headers(order_header).select("order_id", "order_amount")
+    joined = (current_order_headers(order_header, ["order_amount"])
               .join(per_order, "order_id", "left"))
     line_total = F.coalesce(F.col("_total"), F.lit(0)).cast(TOTAL_TYPE)
     return joined.select(

@@ -59,6 +59,7 @@ def delivery_change_summary_sql(years: list[int]) -> str:
   count(*) FILTER (WHERE _change_action = 'INSERT' AND _change_is_update) AS updated_lines,
   count(*) FILTER (WHERE _change_action = 'DELETE' AND NOT _change_is_update) AS deleted_lines,
   count(DISTINCT (ORDER_TS_DATE, PRIMARY_CITY, COUNTRY)) AS touched_groups
-FROM ({view_changes_sql(prev, y)}) c{y}""")
+FROM ({view_changes_sql(prev, y)}) c{y}
+HAVING {y} IN (SELECT year FROM order_detail UNION SELECT year FROM order_header)""")
         prev = y
     return "\nUNION ALL\n".join(parts)

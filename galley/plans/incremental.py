@@ -55,9 +55,12 @@ from galley.plans.flattened import (
 from galley.plans.metrics import METRIC_KEYS, attach_weather, sales_by_group
 from galley.plans.weather import daily_city_weather
 from galley.schemas import METRICS_SCHEMA, ORDERS_SCHEMA
+from galley.sources.raw_schemas import expected_struct
 from galley.sources.store import ProgressLog, fresh_folder, path_exists, read_keyed_table
 
 STAMP = "META_UPDATED_AT"
+# Current order lines whose order has no header yet, as delivered.
+WAITING_SCHEMA = expected_struct("order_detail")
 CHANGES_SCHEMA = T.StructType(list(ORDERS_SCHEMA.fields) + [
     T.StructField(ACTION, T.StringType()), T.StructField(IS_UPDATE, T.BooleanType())])
 
@@ -219,6 +222,100 @@ def publish_orders(spark: SparkSession, state: RefreshState, bid: str,
     return rows
 
 
+def _previous_waiting(state: RefreshState, bid: str) -> dict | None:
+    """The waiting-lines record of the latest other batch, if any."""
+    found = [r for r in state.progress.records()
+             if r["job"] == "orders" and r["step"] == "waiting" and r["batch"] != bid]
+    return found[-1] if found else None
+
+
+def _with_stamp_and_inserts(view: DataFrame, as_of: dt.datetime | None) -> DataFrame:
+    return (view.withColumn(STAMP, _stamp(as_of)).select(*ORDERS_SCHEMA.names)
+                .withColumn(ACTION, F.lit("INSERT")).withColumn(IS_UPDATE, F.lit(False)))
+
+
+def save_delivery_changes(spark: SparkSession, state: RefreshState, src: Sources,
+                          delta_detail: DataFrame, delta_header: DataFrame, bid: str,
+                          as_of: dt.datetime | None, ascending: bool,
+                          on_step: Hook = no_hook) -> dict:
+    """Compute and save, once, a delivery's ORDERS change set and the lines
+    left waiting for their header.
+
+    ``src`` holds the deliveries up to and including this one. Three cases:
+
+    * first load (nothing stored yet): every view row is an insert;
+    * ascending delivery (newer than everything applied): its own rows are
+      the current versions of the lines it delivers, and the only older lines
+      it can change are those waiting for a header it brings, which are kept
+      in the small waiting table. The order-line history is not read at all;
+      headers are looked up in history only for late lines of older orders;
+    * otherwise (a replay or an out-of-order delivery): the affected lines are
+      recomputed from all delivered rows, and the waiting table is rebuilt.
+
+    Both outputs are written to fresh folders before ORDERS is touched and
+    recorded together, so a retry reuses them."""
+    log = state.progress
+    saved = log.find("orders", bid, "changes")
+    if saved is not None:
+        return saved
+    previous = _previous_waiting(state, bid)
+    cached: list[DataFrame] = []
+
+    def keep(df: DataFrame) -> DataFrame:
+        df = df.persist()
+        cached.append(df)
+        return df
+
+    dims = (src.truck, src.franchise, src.locations, src.menu)
+    try:
+        if previous is None and not path_exists(spark, state.orders_path):
+            lines = keep(current_order_lines(src.order_detail))
+            headers = keep(current_order_headers(src.order_header, VIEW_HEADER_COLUMNS))
+            changes = _with_stamp_and_inserts(flatten(lines, headers, *dims), as_of)
+            waiting = lines.join(headers.select("order_id"), "order_id", "left_anti")
+        elif ascending and previous is not None:
+            delivered = keep(current_order_lines(delta_detail))
+            waited = spark.read.schema(WAITING_SCHEMA).parquet(previous["path"])
+            new_orders = delta_header.select("order_id").distinct()
+            woken = (waited.join(new_orders, "order_id", "left_semi")
+                           .join(delivered.select("order_detail_id"), "order_detail_id", "left_anti"))
+            lines = keep(delivered.unionByName(woken))
+            older = (lines.select("order_id").distinct()
+                          .join(delta_header.select("order_id"), "order_id", "left_anti"))
+            headers = keep(delta_header.select("order_id", *VIEW_HEADER_COLUMNS).unionByName(
+                src.order_header.select("order_id", *VIEW_HEADER_COLUMNS)
+                   .join(older, "order_id", "left_semi")).distinct())
+            new = flatten(lines, headers, *dims).withColumn(STAMP, _stamp(as_of))
+            ids = lines.select(F.col("order_detail_id").alias(VIEW_KEY))
+            old = state.orders().join(ids, VIEW_KEY, "left_semi")
+            changes = keyed_changes(old, new.select(*ORDERS_SCHEMA.names), [VIEW_KEY],
+                                    compare=[c for c in VIEW_COLUMNS if c != VIEW_KEY])
+            waiting = (waited.join(lines.select("order_detail_id"), "order_detail_id", "left_anti")
+                             .unionByName(lines.join(headers.select("order_id"), "order_id",
+                                                     "left_anti")))
+        else:
+            ids = keep(affected_line_ids(src.order_detail, delta_detail, delta_header))
+            new = view_for_lines(src, ids, None, cached).withColumn(STAMP, _stamp(as_of))
+            old = state.orders().join(ids.withColumnRenamed("order_detail_id", VIEW_KEY),
+                                      VIEW_KEY, "left_semi")
+            changes = keyed_changes(old, new.select(*ORDERS_SCHEMA.names), [VIEW_KEY],
+                                    compare=[c for c in VIEW_COLUMNS if c != VIEW_KEY])
+            waiting = current_order_lines(src.order_detail).join(
+                current_order_headers(src.order_header, []), "order_id", "left_anti")
+        waiting_path = state.folder("waiting", "orders", bid)
+        waiting.select(*WAITING_SCHEMA.names).write.parquet(waiting_path)
+        changes_path = state.folder("changes", "orders", bid)
+        changes.write.parquet(changes_path)
+    finally:
+        for df in cached:
+            df.unpersist()
+    rows = spark.read.schema(CHANGES_SCHEMA).parquet(changes_path).count()
+    log.record("orders", bid, "waiting", waiting_path)
+    log.record("orders", bid, "changes", changes_path, rows)
+    on_step("orders_changes_saved", bid)
+    return log.find("orders", bid, "changes")
+
+
 def orders_hop(spark: SparkSession, src: Sources, state: RefreshState, lo: int | None, hi: int,
                as_of: dt.datetime | None = None, on_step: Hook = no_hook) -> int:
     """Bring ORDERS up to deliveries (lo, hi]; returns the number of change rows."""
@@ -229,8 +326,9 @@ def orders_hop(spark: SparkSession, src: Sources, state: RefreshState, lo: int |
     applied = [int(r["batch"]) for r in state.progress.records()
                if r["job"] == "orders" and r["step"] == "done" and r["batch"].isdigit()]
     snapshot = max([hi] + applied)
-    save_view_changes(spark, state, _snapshot(src, snapshot), _years(src.order_detail, lo, hi),
-                      _years(src.order_header, lo, hi), bid, as_of, on_step)
+    ascending = lo is not None and bool(applied) and max(applied) <= lo < hi
+    save_delivery_changes(spark, state, _snapshot(src, snapshot), _years(src.order_detail, lo, hi),
+                          _years(src.order_header, lo, hi), bid, as_of, ascending, on_step)
     return publish_orders(spark, state, bid, on_step)
 
 

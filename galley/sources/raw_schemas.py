@@ -67,9 +67,22 @@ class RawSchemaError(ValueError):
     """A delivered table does not have its expected columns and types."""
 
 
+_SIMPLE_TYPES = {
+    "bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
+    "double": T.DoubleType(), "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
+def data_type(name: str) -> T.DataType:
+    """The Spark type of a type name used in the raw schemas."""
+    if name.startswith("decimal("):
+        precision, scale = name[len("decimal("):-1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE_TYPES[name]
+
+
 def expected_struct(table: str) -> T.StructType:
-    return T.StructType([T.StructField(c, T._parse_datatype_string(t))
-                         for c, t in RAW_SCHEMAS[table]])
+    return T.StructType([T.StructField(c, data_type(t)) for c, t in RAW_SCHEMAS[table]])
 
 
 def schema_check_rows(table: str, found: T.StructType) -> list[tuple]:

@@ -117,3 +117,20 @@ def test_view_changes_first_read_is_all_inserts(spark):
     rows = inc.view_changes(src, None, 2021).collect()
     assert {r._change_action for r in rows} == {"INSERT"}
     assert sorted(r.ORDER_DETAIL_ID for r in rows) == [1, 2, 3, 4]
+
+
+def test_yearly_refresh_on_odd_tables_keeps_orders_and_waiting_lines_exact(spark, data_root, scratch):
+    from galley import jobs
+    from galley.plans.flattened import current_order_headers, current_order_lines, pos_flattened
+
+    root = f"{data_root}/odd"
+    src = jobs.sources(spark, root)
+    state = inc.RefreshState(spark, scratch)
+    inc.refresh(spark, src, state, inc.yearly_batches(inc.delivery_years(src)))
+    view = pos_flattened(*[getattr(src, n) for n in POS])
+    assert diff_rows(spark_rows(state.orders().drop("META_UPDATED_AT")), spark_rows(view)) == ""
+    last = [r for r in state.progress.records() if r["step"] == "waiting"][-1]
+    waiting = spark.read.parquet(last["path"])
+    want = current_order_lines(src.order_detail).join(
+        current_order_headers(src.order_header, []), "order_id", "left_anti")
+    assert diff_rows(spark_rows(waiting.select(*want.columns)), spark_rows(want)) == ""

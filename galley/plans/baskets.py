@@ -8,7 +8,9 @@ then a plain sum of bit b over the rows of item a. Rows stay one per
 (order, item) however large an order is, the sums combine map-side, and the
 item-by-item result is as small as the catalogue. Items are numbered from
 the menu (a small dimension); the per-item sums are computed in blocks of
-columns, so a larger catalogue only adds passes.
+columns, so a larger catalogue only adds passes. The view is read once: the
+per-order masks are cached while the counts are taken, and the small count
+table is checkpointed for the reports built on it.
 """
 
 from __future__ import annotations
@@ -37,9 +39,8 @@ def order_items(view: DataFrame) -> DataFrame:
     return view.select("ORDER_ID", "MENU_ITEM_ID").distinct()
 
 
-def cooccurrence(incidences: DataFrame, index: DataFrame, n_items: int) -> DataFrame:
-    """(item_a, item_b, orders_both) for every pair with orders_both > 0,
-    including a = b (orders containing a)."""
+def order_masks(incidences: DataFrame, index: DataFrame, n_items: int) -> DataFrame:
+    """One row per order: its item indexes and its item bitmask words."""
     words = max(1, math.ceil(n_items / 64))
     inc = incidences.join(F.broadcast(index.withColumnRenamed("menu_item_id", "MENU_ITEM_ID")),
                           "MENU_ITEM_ID")
@@ -47,7 +48,13 @@ def cooccurrence(incidences: DataFrame, index: DataFrame, n_items: int) -> DataF
     word_of = (F.col("_idx") / 64).cast("int")
     masks = [F.bit_or(F.when(word_of == w, bit).otherwise(F.lit(0).cast("long"))).alias(f"_m{w}")
              for w in range(words)]
-    per_order = inc.groupBy("ORDER_ID").agg(F.collect_list("_idx").alias("_items"), *masks)
+    return inc.groupBy("ORDER_ID").agg(F.collect_list("_idx").alias("_items"), *masks)
+
+
+def pair_counts(per_order: DataFrame, index: DataFrame, n_items: int) -> DataFrame:
+    """(item_a, item_b, orders_both) for every pair with orders_both > 0,
+    including a = b (orders containing a)."""
+    words = max(1, math.ceil(n_items / 64))
     rows = per_order.select(F.explode("_items").alias("_a"), *[f"_m{w}" for w in range(words)])
     parts = []
     for start in range(0, n_items, BLOCK_COLUMNS):
@@ -67,19 +74,31 @@ def cooccurrence(incidences: DataFrame, index: DataFrame, n_items: int) -> DataF
                  .select("item_a", "item_b", F.col("orders_both").cast("long").alias("orders_both")))
 
 
-def item_pair_affinity(view: DataFrame, menu: DataFrame) -> DataFrame:
-    index = item_index(menu)
+def basket_counts(view: DataFrame, menu: DataFrame) -> tuple[DataFrame, int]:
+    """Item co-occurrence counts and the number of orders, computed in one
+    pass over the view. The per-order masks are cached while the counts are
+    taken; the counts (at most items x items rows) are checkpointed, so the
+    reports built on them never recompute the view."""
+    index = item_index(menu).checkpoint()
     n_items = index.count()
-    incidences = order_items(view)
-    co = cooccurrence(incidences, index, n_items)
-    orders = incidences.select("ORDER_ID").distinct().agg(F.count(F.lit(1))).scalar()
+    per_order = order_masks(order_items(view), index, n_items).persist()
+    try:
+        orders = per_order.count()
+        co = pair_counts(per_order, index, n_items).checkpoint()
+    finally:
+        per_order.unpersist()
+    return co, orders
+
+
+def item_pair_affinity(view: DataFrame, menu: DataFrame) -> DataFrame:
+    co, orders = basket_counts(view, menu)
     single = co.where(F.col("item_a") == F.col("item_b")).select(
         F.col("item_a").alias("_item"), F.col("orders_both").alias("_n"))
     pairs = co.where(F.col("item_a") < F.col("item_b"))
     na = single.withColumnRenamed("_item", "item_a").withColumnRenamed("_n", "_na")
     nb = single.withColumnRenamed("_item", "item_b").withColumnRenamed("_n", "_nb")
     both = F.col("orders_both").cast("double")
-    n = orders.cast("double")
+    n = F.lit(float(orders))
     return (pairs.join(na, "item_a").join(nb, "item_b")
                  .select("item_a", "item_b", "orders_both",
                          (both / n).alias("support"),
@@ -89,15 +108,11 @@ def item_pair_affinity(view: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def copurchase_components(view: DataFrame, menu: DataFrame, share: float = LINK_SHARE) -> DataFrame:
-    index = item_index(menu)
-    n_items = index.count()
-    incidences = order_items(view)
-    co = cooccurrence(incidences, index, n_items)
-    orders = incidences.select("ORDER_ID").distinct().agg(F.count(F.lit(1))).scalar()
-    threshold = F.ceil(F.lit(share) * orders)
+    co, orders = basket_counts(view, menu)
+    threshold = math.ceil(share * orders)
     links = (co.where((F.col("item_a") < F.col("item_b")) & (F.col("orders_both") >= threshold))
                .select(F.col("item_a").alias("src"), F.col("item_b").alias("dst")))
-    items = incidences.select(F.col("MENU_ITEM_ID").alias("id")).distinct()
+    items = co.where(F.col("item_a") == F.col("item_b")).select(F.col("item_a").alias("id"))
     labels = connected_components(items, links)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")

@@ -65,6 +65,18 @@ def _source_path(source_dir: str, years: list[int] | None) -> str:
     return f"{source_dir.rstrip('/')}/year={{{','.join(str(y) for y in sorted(years))}}}"
 
 
+def start_load(spark: SparkSession, source_dir: str, schema: T.StructType, table_path: str,
+               checkpoint: str, years: list[int] | None = None,
+               max_files_per_trigger: int | None = None):
+    """Start an ``availableNow`` load of the new files; returns the query."""
+    reader = spark.readStream.schema(schema).option("basePath", source_dir)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    stream = reader.parquet(_source_path(source_dir, years))
+    return (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+                  .option("path", table_path).trigger(availableNow=True).start())
+
+
 def load_files_once(spark: SparkSession, source_dir: str, schema: T.StructType,
                     table_path: str, checkpoint: str, years: list[int] | None = None,
                     max_files_per_trigger: int | None = None,
@@ -74,13 +86,8 @@ def load_files_once(spark: SparkSession, source_dir: str, schema: T.StructType,
     ``years`` restricts the run to those yearly folders (the ``year`` column
     comes from the folder names). ``stop_after_batches`` stops the run after
     that many micro-batches, as an interrupted run would."""
-    reader = spark.readStream.schema(schema).option("basePath", source_dir)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(_source_path(source_dir, years))
-    writer = (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-              .option("path", table_path))
-    query = writer.trigger(availableNow=True).start()
+    query = start_load(spark, source_dir, schema, table_path, checkpoint, years,
+                       max_files_per_trigger)
     if stop_after_batches is None:
         query.awaitTermination()
         return
@@ -92,23 +99,37 @@ def load_files_once(spark: SparkSession, source_dir: str, schema: T.StructType,
         time.sleep(0.05)
 
 
+def start_table_load(spark: SparkSession, layer: RawLayer, source_name: str, source_dir: str,
+                     years: list[int] | None = None):
+    """Check the delivered schema (from the file footers), then start loading
+    the table's new files; returns the running query."""
+    found = spark.read.option("basePath", source_dir).parquet(_source_path(source_dir, years)).schema
+    require_raw_schema(source_name, found)
+    return start_load(spark, source_dir, expected_struct(source_name),
+                      layer.table_path(source_name), layer.checkpoint(source_name), years)
+
+
 def load_table(spark: SparkSession, layer: RawLayer, source_name: str, source_dir: str,
                years: list[int] | None = None) -> None:
     """Check the delivered schema, then load the table's new files."""
-    found = spark.read.option("basePath", source_dir).parquet(_source_path(source_dir, years)).schema
-    require_raw_schema(source_name, found)
-    load_files_once(spark, source_dir, expected_struct(source_name),
-                    layer.table_path(source_name), layer.checkpoint(source_name), years)
+    start_table_load(spark, layer, source_name, source_dir, years).awaitTermination()
+
+
+def _await_all(queries: list) -> None:
+    for q in queries:
+        q.awaitTermination()
 
 
 def manifest_load(spark: SparkSession, layer: RawLayer, delivered: dict[str, str]) -> DataFrame:
     """Load the nine raw tables from their delivered folders; the yearly
     tables first for the first years and then whole. Returns the row count
     of each loaded table (lazily, from the tables themselves)."""
-    for name in RAW_LAYOUT:
-        if name in YEARLY_TABLES:
-            load_table(spark, layer, name, delivered[name], FIRST_YEARS)
-        load_table(spark, layer, name, delivered[name])
+    # Independent tables load concurrently; the yearly tables take their first
+    # years before the whole table (the shared checkpoint skips loaded files).
+    _await_all([start_table_load(spark, layer, name, delivered[name],
+                                 FIRST_YEARS if name in YEARLY_TABLES else None)
+                for name in RAW_LAYOUT])
+    _await_all([start_table_load(spark, layer, name, delivered[name]) for name in YEARLY_TABLES])
     counts = [layer.read(spark, name).agg(F.lit(name).alias("table_name"),
                                           F.count(F.lit(1)).alias("row_count"))
               for name in RAW_LAYOUT]
@@ -123,9 +144,10 @@ def year_partition_load(spark: SparkSession, layer: RawLayer, delivered: dict[st
     """Load only the chosen yearly folders of the two order tables and report
     the loaded rows per table and year."""
     years = years or FIRST_YEARS
+    _await_all([start_table_load(spark, layer, name, delivered[name], years)
+                for name in YEARLY_TABLES])
     parts = []
     for name in YEARLY_TABLES:
-        load_table(spark, layer, name, delivered[name], years)
         parts.append(layer.read(spark, name).where(F.col("year").isin(years))
                      .groupBy("year").agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "year", "row_count"))

@@ -7,11 +7,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every galley job relies on: adaptive execution re-plans joins and
-# partition counts from runtime sizes, and timestamps are read without zones.
+# partition counts from runtime sizes (splitting skewed join partitions and
+# coalescing small ones towards the advisory size), scans read large splits,
+# and timestamps are read without zones. The initial shuffle partition count
+# is left to the deployment: set it high (data size / advisory size) and let
+# adaptive execution coalesce.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.compression.codec": "snappy",
     "spark.ui.enabled": "false",

@@ -406,3 +406,89 @@ def refresh(spark: SparkSession, src: Sources, state: RefreshState,
         metrics_hop(spark, src, state, hi, as_of, mode, on_step)
         result[str(hi)] = rows
     return result
+
+
+# Dimension tables of the view and the key each is looked up by.
+DIMENSION_KEYS = {"truck": "truck_id", "franchise": "franchise_id", "locations": "location_id",
+                  "menu": "menu_item_id"}
+
+
+def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Keys whose rows differ between two versions of a small table (added,
+    removed or changed rows; repeated keys are compared as multisets)."""
+    cols = new.columns
+    diff = old.select(*cols).exceptAll(new.select(*cols)).unionByName(
+        new.select(*cols).exceptAll(old.select(*cols)))
+    return diff.select(key).where(F.col(key).isNotNull()).distinct()
+
+
+def lines_of_dimension_changes(src: Sources, old_dims: dict[str, DataFrame]) -> DataFrame:
+    """Current line ids whose view row can change when dimension rows change:
+    lines of orders sold by a changed truck (or a truck whose franchisee
+    changed) or at a changed location, and lines of a changed menu item."""
+    def changed(name: str) -> DataFrame | None:
+        if name not in old_dims:
+            return None
+        return changed_keys(old_dims[name], getattr(src, name), DIMENSION_KEYS[name])
+
+    trucks = changed("truck")
+    franchises = changed("franchise")
+    if franchises is not None:
+        by_franchise = (src.truck.select("truck_id", "franchise_id")
+                        .unionByName(old_dims.get("truck", src.truck).select("truck_id", "franchise_id"))
+                        .join(franchises, "franchise_id", "left_semi").select("truck_id"))
+        trucks = by_franchise if trucks is None else trucks.unionByName(by_franchise)
+    headers = src.order_header.select("order_id", "truck_id", "location_id")
+    order_sets = []
+    if trucks is not None:
+        order_sets.append(headers.join(trucks.distinct(), "truck_id", "left_semi").select("order_id"))
+    locations = changed("locations")
+    if locations is not None:
+        order_sets.append(headers.join(locations, "location_id", "left_semi").select("order_id"))
+    lines = src.order_detail.select("order_detail_id", "order_id", "menu_item_id")
+    id_sets = [lines.join(o.distinct(), "order_id", "left_semi").select("order_detail_id")
+               for o in order_sets]
+    items = changed("menu")
+    if items is not None:
+        id_sets.append(lines.join(items, "menu_item_id", "left_semi").select("order_detail_id"))
+    if not id_sets:
+        return lines.select("order_detail_id").limit(0)
+    ids = id_sets[0]
+    for more in id_sets[1:]:
+        ids = ids.unionByName(more)
+    return ids.distinct()
+
+
+def dimension_hop(spark: SparkSession, src: Sources, state: RefreshState,
+                  old_dims: dict[str, DataFrame], bid: str, as_of: dt.datetime | None = None,
+                  on_step: Hook = no_hook) -> int:
+    """Carry dimension changes (``src`` holds the new dimension rows, ``old_dims``
+    the replaced ones) into ORDERS as batch ``bid``; run the metrics hop for
+    the same batch afterwards. Returns the number of ORDERS change rows."""
+    log = state.progress
+    done = log.find("orders", bid, "done")
+    if done:
+        return int(done["rows"] or 0)
+    if log.find("orders", bid, "changes") is None:
+        cached: list[DataFrame] = []
+        try:
+            ids = lines_of_dimension_changes(src, old_dims).persist()
+            cached.append(ids)
+            new = view_for_lines(src, ids, None, cached).withColumn(STAMP, _stamp(as_of))
+            old = state.orders().join(ids.withColumnRenamed("order_detail_id", VIEW_KEY),
+                                      VIEW_KEY, "left_semi")
+            changes = keyed_changes(old, new.select(*ORDERS_SCHEMA.names), [VIEW_KEY],
+                                    compare=[c for c in VIEW_COLUMNS if c != VIEW_KEY])
+            changes_path = state.folder("changes", "orders", bid)
+            changes.write.parquet(changes_path)
+        finally:
+            for df in cached:
+                df.unpersist()
+        rows = spark.read.schema(CHANGES_SCHEMA).parquet(changes_path).count()
+        previous = _previous_waiting(state, bid)
+        if previous is not None:
+            # Dimension rows do not decide whether a line has its header.
+            log.record("orders", bid, "waiting", previous["path"])
+        log.record("orders", bid, "changes", changes_path, rows)
+        on_step("orders_changes_saved", bid)
+    return publish_orders(spark, state, bid, on_step)

@@ -134,3 +134,39 @@ def test_yearly_refresh_on_odd_tables_keeps_orders_and_waiting_lines_exact(spark
     want = current_order_lines(src.order_detail).join(
         current_order_headers(src.order_header, []), "order_id", "left_anti")
     assert diff_rows(spark_rows(waiting.select(*want.columns)), spark_rows(want)) == ""
+
+
+def test_dimension_changes_flow_into_orders_and_metrics(spark, scratch):
+    """Move truck 20 from Paris to Lyon, then add the unknown menu item 9 (so
+    line 6 starts to sell); replaying the last change changes nothing."""
+    src = deliveries(spark)
+    one_year = replace(src, order_detail=src.order_detail.where(F.col("year") <= 2021),
+                       order_header=src.order_header.where(F.col("year") <= 2021))
+    state = inc.RefreshState(spark, scratch)
+    inc.refresh(spark, one_year, state, [(None, 2021)])
+    moved = one_year.truck.withColumn(
+        "primary_city", F.when(F.col("truck_id") == 20, "Lyon").otherwise(F.col("primary_city")))
+    step5 = replace(one_year, truck=moved)
+    inc.dimension_hop(spark, step5, state, {"truck": one_year.truck}, "move-truck-20")
+    inc.metrics_hop(spark, step5, state, "move-truck-20")
+    rows = {(r.DATE.isoformat(), r.CITY_NAME): r for r in state.metrics().collect()}
+    assert ("2021-03-01", "Paris") not in rows
+    assert rows[("2021-03-01", "Lyon")].DAILY_SALES == D("0.0000")
+    assert rows[("2021-03-01", "Lyon")].AVG_TEMPERATURE_FAHRENHEIT is None
+    menu9 = step5.menu.unionByName(frame(spark, "menu", [
+        {"menu_item_id": 9, "menu_id": 2, "menu_type_id": 1, "menu_type": "Tacos",
+         "truck_brand_name": "Taco Town", "menu_item_name": "Burrito",
+         "cost_of_goods_usd": D(2), "sale_price_usd": D(7)}]))
+    step6 = replace(step5, menu=menu9)
+    inc.dimension_hop(spark, step6, state, {"menu": step5.menu}, "add-item-9")
+    inc.metrics_hop(spark, step6, state, "add-item-9")
+    rows = {(r.DATE.isoformat(), r.CITY_NAME): r.DAILY_SALES for r in state.metrics().collect()}
+    assert rows[("2021-03-01", "Boston")] == D("92.5000")
+    assert diff_rows(stored(state), spark_rows(batch_metrics(step6, 2021))) == ""
+    before = spark_rows(state.orders())
+    assert inc.dimension_hop(spark, step6, state, {"menu": step5.menu}, "add-item-9-again") == 0
+    assert diff_rows(spark_rows(state.orders()), before) == ""
+    # A later yearly delivery still takes the fast path on the new dimensions.
+    later = replace(src, truck=moved, menu=menu9)
+    inc.refresh(spark, later, state, [(2021, 2022)])
+    assert diff_rows(stored(state), spark_rows(batch_metrics(later, 2022))) == ""

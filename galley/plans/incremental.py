@@ -40,8 +40,10 @@ from galley.operators.maintain import (
     apply_keyed_changes,
     no_hook,
     null_safe_match,
+    partition_rows,
     replace_groups,
     save_changes,
+    touched_months,
 )
 from galley.plans.flattened import (
     VIEW_COLUMNS,
@@ -365,7 +367,14 @@ def metrics_hop(spark: SparkSession, src: Sources, state: RefreshState, hi: int
         touched = touched_groups(changes)
 
         def fresh() -> DataFrame:
-            basis = orders_in_groups(state.orders(), touched) if mode == "recompute" else changes
+            # A group's rows share its date, so only the touched months of
+            # ORDERS are read (partition pruning), not the whole table.
+            if mode == "recompute":
+                months = touched_months(touched, "DATE")
+                basis = orders_in_groups(
+                    partition_rows(spark, state.orders_path, ORDERS_SCHEMA, months), touched)
+            else:
+                basis = changes
             dates = touched.select("DATE").where(F.col("DATE").isNotNull())
             weather = daily_city_weather(src.history_day, src.postal_codes, src.country, dates)
             return attach_weather(sales_by_group(basis), weather).withColumn(STAMP, _stamp(as_of))

@@ -56,7 +56,9 @@ class RawLayer:
         return f"{self.warehouse.rstrip('/')}/_load_checkpoints/{schema}/{table}"
 
     def read(self, spark: SparkSession, source_name: str) -> DataFrame:
-        return spark.read.parquet(self.table_path(source_name))
+        """A loaded table with its columns in delivered order."""
+        df = spark.read.parquet(self.table_path(source_name))
+        return df.select(*expected_struct(source_name).names)
 
 
 def _source_path(source_dir: str, years: list[int] | None) -> str:
@@ -67,14 +69,20 @@ def _source_path(source_dir: str, years: list[int] | None) -> str:
 
 def start_load(spark: SparkSession, source_dir: str, schema: T.StructType, table_path: str,
                checkpoint: str, years: list[int] | None = None,
-               max_files_per_trigger: int | None = None):
-    """Start an ``availableNow`` load of the new files; returns the query."""
+               max_files_per_trigger: int | None = None, partition_by: list[str] | None = None):
+    """Start an ``availableNow`` load of the new files; returns the query.
+
+    ``partition_by`` lays the table out in folders by those columns (the
+    delivery ``year`` for the order tables), so readers of some deliveries
+    prune the others at the scan."""
     reader = spark.readStream.schema(schema).option("basePath", source_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(_source_path(source_dir, years))
-    return (stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-                  .option("path", table_path).trigger(availableNow=True).start())
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    return writer.option("path", table_path).trigger(availableNow=True).start()
 
 
 def load_files_once(spark: SparkSession, source_dir: str, schema: T.StructType,
@@ -86,8 +94,9 @@ def load_files_once(spark: SparkSession, source_dir: str, schema: T.StructType,
     ``years`` restricts the run to those yearly folders (the ``year`` column
     comes from the folder names). ``stop_after_batches`` stops the run after
     that many micro-batches, as an interrupted run would."""
+    partition_by = ["year"] if "year" in schema.names else None
     query = start_load(spark, source_dir, schema, table_path, checkpoint, years,
-                       max_files_per_trigger)
+                       max_files_per_trigger, partition_by)
     if stop_after_batches is None:
         query.awaitTermination()
         return
@@ -106,7 +115,8 @@ def start_table_load(spark: SparkSession, layer: RawLayer, source_name: str, sou
     found = spark.read.option("basePath", source_dir).parquet(_source_path(source_dir, years)).schema
     require_raw_schema(source_name, found)
     return start_load(spark, source_dir, expected_struct(source_name),
-                      layer.table_path(source_name), layer.checkpoint(source_name), years)
+                      layer.table_path(source_name), layer.checkpoint(source_name), years,
+                      partition_by=["year"] if source_name in YEARLY_TABLES else None)
 
 
 def load_table(spark: SparkSession, layer: RawLayer, source_name: str, source_dir: str,

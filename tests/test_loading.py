@@ -60,3 +60,15 @@ def test_load_stops_on_a_bad_schema(spark, scratch):
     bad.write.parquet(f"{scratch}/menu")
     with pytest.raises(RawSchemaError):
         loading.load_table(spark, layer, "menu", f"{scratch}/menu")
+
+
+def test_loaded_order_tables_are_partitioned_by_delivery_year(spark, scratch):
+    _yearly_files(spark, f"{scratch}/src")
+    table = f"{scratch}/raw"
+    loading.load_files_once(spark, f"{scratch}/src", expected_struct("order_detail"), table,
+                            f"{scratch}/ckpt")
+    one_year = spark.read.parquet(table).where(F.col("year") == 2020)
+    plan = one_year._jdf.queryExecution().executedPlan().toString()
+    scan = [ln for ln in plan.splitlines() if "FileScan" in ln][0]
+    assert "year" in scan.split("PartitionFilters:")[1].split("]")[0]
+    assert one_year.count() == 2

@@ -122,3 +122,22 @@ def test_join_with_suffix_renames_right_clashes(spark):
                               "FIRST_NAME", "country_f"]
     row = joined.collect()[0]
     assert row.COUNTRY == "US" and row.country_f == "Canada"
+
+
+def test_union_keeps_each_distinct_user_row_once(spark):
+    """Made-up users: one row in both extracts, a repeat within one extract,
+    and two rows that differ only in id."""
+    from tests.frames import frame
+    from galley.plans.users import union_user_detail
+
+    base = {"first_name": "Ana", "last_name": "Ruiz", "email": "", "salary": 100.5,
+            "registration_dttm": dt.datetime(2020, 1, 1, 12, 0)}
+    first = frame(spark, "user_detail", [dict(base, id=1), dict(base, id=1), dict(base, id=2)])
+    second = frame(spark, "user_detail_2", [dict(base, id=1),
+                                            dict(base, id=3, salary=None, email="A@X.example")])
+    rows = union_user_detail(first, second, dt.datetime(2024, 3, 3, 8, 9, 10)).collect()
+    assert len(rows) == 3
+    assert sorted((r.SALARY_TL is None, r.EMAIL) for r in rows) == [(False, ""), (False, ""),
+                                                                  (True, "A@X.example")]
+    assert {r.SALARY_TL for r in rows if r.SALARY_TL is not None} == {3030}
+    assert {(r.P_DATE, r.P_TIME) for r in rows} == {("2024-02-27", "08:09:10")}

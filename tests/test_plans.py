@@ -1,6 +1,8 @@
 """Physical plan checks: pruned scans, broadcast dimensions, map-side limits,
 partition pruning, and no Python or cartesian operators."""
 
+import pytest
+
 from galley import jobs
 from galley.operators.maintain import partition_rows
 from galley.schemas import METRICS_SCHEMA
@@ -46,3 +48,20 @@ def test_touched_partitions_are_pruned_at_the_scan(spark, scratch):
 def test_item_pairs_never_join_an_order_with_itself(spark, data_root):
     plan = plan_text(jobs.item_pair_affinity(spark, f"{data_root}/sf0.001"))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+
+
+def _batch_jobs():
+    from tests.test_oracle import CASES
+    return sorted(CASES)
+
+
+@pytest.mark.parametrize("name", _batch_jobs())
+def test_batch_plans_stay_in_the_jvm_without_cartesian_joins(spark, data_root, name):
+    from tests.test_oracle import CASES
+
+    job, _ = CASES[name]
+    plan = plan_text(job(spark, f"{data_root}/sf0.001"))
+    assert not [b for b in BANNED if b in plan]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from galley.session import CACHED_PLAN_CONF, scoped_conf
+
 # Rounds between lineage cuts of the iterative label propagation.
 CHECKPOINT_EVERY = 4
 
@@ -20,6 +22,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     labels are checkpointed once (to the shared checkpoint folder), labels
     are kept between rounds and their lineage is cut every few rounds.
     """
+    with scoped_conf(vertices.sparkSession, CACHED_PLAN_CONF):
+        return _propagate(vertices, edges, max_rounds, checkpoint_every)
+
+
+def _propagate(vertices: DataFrame, edges: DataFrame, max_rounds: int,
+               checkpoint_every: int) -> DataFrame:
     both = (edges.select("src", "dst")
                  .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                  .where(F.col("src") != F.col("dst")).distinct()).checkpoint()

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from galley.operators.graph import connected_components
+from galley.session import CACHED_PLAN_CONF, scoped_conf
 
 # Co-occurrence columns summed per pass over the incidences.
 BLOCK_COLUMNS = 256
@@ -79,14 +80,15 @@ def basket_counts(view: DataFrame, menu: DataFrame) -> tuple[DataFrame, int]:
     pass over the view. The per-order masks are cached while the counts are
     taken; the counts (at most items x items rows) are checkpointed, so the
     reports built on them never recompute the view."""
-    index = item_index(menu).checkpoint()
-    n_items = index.count()
-    per_order = order_masks(order_items(view), index, n_items).persist()
-    try:
-        orders = per_order.count()
-        co = pair_counts(per_order, index, n_items).checkpoint()
-    finally:
-        per_order.unpersist()
+    with scoped_conf(view.sparkSession, CACHED_PLAN_CONF):
+        index = item_index(menu).checkpoint()
+        n_items = index.count()
+        per_order = order_masks(order_items(view), index, n_items).persist()
+        try:
+            orders = per_order.count()
+            co = pair_counts(per_order, index, n_items).checkpoint()
+        finally:
+            per_order.unpersist()
     return co, orders
 
 

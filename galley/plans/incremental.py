@@ -57,6 +57,7 @@ from galley.plans.flattened import (
 from galley.plans.metrics import METRIC_KEYS, attach_weather, sales_by_group
 from galley.plans.weather import daily_city_weather
 from galley.schemas import METRICS_SCHEMA, ORDERS_SCHEMA
+from galley.session import with_cached_plan_coalescing
 from galley.sources.raw_schemas import expected_struct
 from galley.sources.store import ProgressLog, fresh_folder, path_exists, read_keyed_table
 
@@ -170,6 +171,7 @@ def _stamp(as_of: dt.datetime | None) -> Column:
     return F.localtimestamp() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
 
 
+@with_cached_plan_coalescing
 def save_view_changes(spark: SparkSession, state: RefreshState, src: Sources,
                       delta_detail: DataFrame, delta_header: DataFrame, bid: str,
                       as_of: dt.datetime | None, on_step: Hook = no_hook) -> dict:
@@ -207,6 +209,7 @@ def save_view_changes(spark: SparkSession, state: RefreshState, src: Sources,
             df.unpersist()
 
 
+@with_cached_plan_coalescing
 def publish_orders(spark: SparkSession, state: RefreshState, bid: str,
                    on_step: Hook = no_hook) -> int:
     """Upsert the saved change set of batch ``bid`` into ORDERS (once)."""
@@ -236,6 +239,7 @@ def _with_stamp_and_inserts(view: DataFrame, as_of: dt.datetime | None) -> DataF
                 .withColumn(ACTION, F.lit("INSERT")).withColumn(IS_UPDATE, F.lit(False)))
 
 
+@with_cached_plan_coalescing
 def save_delivery_changes(spark: SparkSession, state: RefreshState, src: Sources,
                           delta_detail: DataFrame, delta_header: DataFrame, bid: str,
                           as_of: dt.datetime | None, ascending: bool,
@@ -318,6 +322,7 @@ def save_delivery_changes(spark: SparkSession, state: RefreshState, src: Sources
     return log.find("orders", bid, "changes")
 
 
+@with_cached_plan_coalescing
 def orders_hop(spark: SparkSession, src: Sources, state: RefreshState, lo: int | None, hi: int,
                as_of: dt.datetime | None = None, on_step: Hook = no_hook) -> int:
     """Bring ORDERS up to deliveries (lo, hi]; returns the number of change rows."""
@@ -348,6 +353,7 @@ def orders_in_groups(orders: DataFrame, touched: DataFrame) -> DataFrame:
         "left_semi")
 
 
+@with_cached_plan_coalescing
 def metrics_hop(spark: SparkSession, src: Sources, state: RefreshState, hi: int | str,
                 as_of: dt.datetime | None = None, mode: str = "recompute",
                 on_step: Hook = no_hook) -> int:
@@ -401,6 +407,7 @@ def yearly_batches(years: list[int]) -> list[tuple[int | None, int]]:
     return out
 
 
+@with_cached_plan_coalescing
 def refresh(spark: SparkSession, src: Sources, state: RefreshState,
             batches: list[tuple[int | None, int]], as_of: dt.datetime | None = None,
             mode: str = "recompute", on_step: Hook = no_hook) -> dict[str, int]:
@@ -468,6 +475,7 @@ def lines_of_dimension_changes(src: Sources, old_dims: dict[str, DataFrame]) ->
     return ids.distinct()
 
 
+@with_cached_plan_coalescing
 def dimension_hop(spark: SparkSession, src: Sources, state: RefreshState,
                   old_dims: dict[str, DataFrame], bid: str, as_of: dt.datetime | None = None,
                   on_step: Hook = no_hook) -> int:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +53,35 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job_name: str) -> str:
     """A fresh, never-used folder below the shared folder for one job run."""
     return f"{shared_dir(spark)}/galley-{job_name}-{uuid.uuid4().hex[:12]}"
+
+
+# Lets adaptive execution coalesce the partitions of plans that a job caches
+# for its own reuse (Spark keeps cached plans' partitioning by default, so a
+# cached small frame would otherwise keep every shuffle partition).
+CACHED_PLAN_CONF = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
+
+@contextmanager
+def scoped_conf(spark: SparkSession, conf: dict[str, str]):
+    """Apply runtime SQL settings for the duration of a block, then restore
+    the session's previous values."""
+    previous = {key: spark.conf.get(key, None) for key in conf}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def with_cached_plan_coalescing(fn):
+    """Run ``fn(spark, ...)`` with ``CACHED_PLAN_CONF`` applied."""
+    @functools.wraps(fn)
+    def wrapper(spark, *args, **kwargs):
+        with scoped_conf(spark, CACHED_PLAN_CONF):
+            return fn(spark, *args, **kwargs)
+    return wrapper

@@ -45,8 +45,9 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text",
 
 
 def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts in a row and each text's bounds; null is empty."""
-    column = pc.fill_null(column, "").cast(pa.large_string())
+    """The bytes of all texts (or binary values) in a row and each one's bounds;
+    null is empty."""
+    column = pc.fill_null(column.cast(pa.large_binary()), b"")
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)

@@ -37,6 +37,8 @@ WORD = np.uint64(32)
 MAX_LANES = 4096
 # Ids that a lane codes at least, so that its state weighs little.
 LANE_IDS = 256
+# Blocks that a reading task decodes.
+TASK_BLOCKS = 8
 # Magic, documents, ids, lanes, words, and the ids' checksum.
 HEADER = struct.Struct("<4sIQIQI")
 MAGIC = b"TOK1"
@@ -169,7 +171,7 @@ def read_tokens(index: DataFrame, coder: Coder) -> DataFrame:
     files = index.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     files = files.select("part", F.coalesce(before, F.lit(0)).alias("before"))
-    blocks = index.repartition(F.col("file"), F.col("at"))
+    blocks = index.repartition(1 + index.count() // TASK_BLOCKS)
     return (blocks.mapInArrow(read, DOCUMENTS).join(F.broadcast(files), "part")
                   .select("doc_id", (F.col("before") + F.col("start")).alias("start"), "n_tokens", "ids_crc32"))
 

@@ -1,15 +1,19 @@
 """Token ids of whole texts.
 
-The vocabulary's tokenizer drops white space and never joins characters across
-it. So a text's ids are those of its words in a row, and each different word is
-encoded once per worker however often the corpus repeats it.
+The vocabulary's tokenizer drops white space and splits what is left into runs of
+letters, single digits and runs of other characters. Texts are cut in the same
+way here, and each different part is encoded once per worker, however often the
+corpus repeats it. Words with characters that need the tokenizer's own rules are
+left whole.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,7 @@ VOCABULARY = "word_bpe_49k.json"
 ID = np.dtype("<u2")
 N_IDS = 49_408
 END_ID = 1
-# Words remembered by a worker before it starts anew; bounds its memory.
+# Parts remembered by a worker before it starts anew; bounds its memory.
 MAX_REMEMBERED = 400_000
 
 
@@ -32,38 +36,79 @@ def vocabulary_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+# Kinds of bytes in words: letters, digits, other characters, and those that
+# leave a word whole: apostrophes, "<" (which begins special tokens), control
+# characters, and first bytes of all but the characters U+00C0 to U+00FF.
+LETTER, DIGIT, OTHER, WHOLE = 1, 2, 3, 4
+KINDS = np.full(256, OTHER, np.uint8)
+KINDS[[*range(0x20), ord("'"), ord("<"), 0x7F, *range(0xC0, 0x100)]] = WHOLE
+KINDS[[*b"abcdefghijklmnopqrstuvwxyz", 0xC3, *range(0x80, 0xC0)]] = LETTER
+KINDS[list(b"0123456789")] = DIGIT
+PART = re.compile(r"""[a-zß-öø-ÿ]+|[0-9]|[!-&(-/:;=-@\[-`{-~]+""")
+# Bytes that the vocabulary writes as characters from U+0100 on, in this order.
+SHIFTED = {byte: 256 + i for i, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
+
+def parts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, tx.Spans]:
+    """Lower-case bytes, flags of those in words, and the parts to encode."""
+    data, inside = tx.LOWER[data], ~tx.SPACES[data]
+    words = tx.runs(inside, bounds)
+    accented = np.flatnonzero(data[:-1] == 0xC3) + 1
+    second = data[accented]
+    signs = accented[(second == 0x97) | (second == 0xB7)]  # multiplication and division
+    data[accented[(second < 0x9F) & (second != 0x97)]] += 0x20
+
+    kinds = KINDS[data]
+    kinds[signs] = WHOLE
+    whole = np.zeros(len(words), dtype=bool)
+    whole[np.searchsorted(words.starts, np.flatnonzero(inside & (kinds == WHOLE)), side="right") - 1] = True
+    kinds[inside] = np.where(np.repeat(whole, words.ends - words.starts), WHOLE, kinds[inside])
+    begins = inside.copy()
+    begins[1:] &= (kinds[1:] != kinds[:-1]) | (kinds[1:] == DIGIT)
+    begins[words.starts] = True
+    starts = np.flatnonzero(begins)
+    # A part ends where the next one or the white space after its word begins.
+    ends = np.append(starts[1:], len(data))
+    ends = np.minimum(ends, words.ends[np.searchsorted(words.starts, starts, side="right") - 1])
+    return data, inside, tx.Spans(starts, ends, np.searchsorted(starts, bounds))
+
+
 class WordEncoder:
-    """Encodes columns of texts, remembering the ids of words it has seen."""
+    """Encodes columns of texts, remembering the ids of parts it has seen."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, list[int]] = {}
 
-    def ids_of(self, words: list[str]) -> list[np.ndarray]:
-        new = [word for word in words if word not in self.known]
-        if len(self.known) + len(new) > MAX_REMEMBERED:
-            self.known.clear()
-            new = words
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, ID)
-        return [self.known[word] for word in words]
+    def ids_of(self, part: str) -> list[int]:
+        if not PART.fullmatch(part):
+            return self.tokenizer.encode(part, add_special_tokens=False).ids
+        if not part.isascii():
+            part = part.encode().decode("latin-1").translate(SHIFTED)
+        return [token.id for token in self.tokenizer.model.tokenize(part)]
 
-    def encode(self, texts: pa.Array, end_id: int | None = END_ID) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, each text closed by ``end_id``, and each
         text's bounds. A null text has no ids but the end."""
         data, bounds = tx.column_bytes(texts)
-        word = ~tx.SPACES[data]
-        spans = tx.runs(word, bounds)
-        coded = tx.strings(data, word, spans).dictionary_encode()
-        pieces = self.ids_of(coded.dictionary.to_pylist())
-        pieces.append(np.array([] if end_id is None else [end_id], ID))
-        # The end is one more word after those of each text.
+        data, inside, spans = parts(data, bounds)
+        coded = tx.strings(data, inside, spans).dictionary_encode()
+        if len(self.known) > MAX_REMEMBERED:
+            self.known.clear()
+        pieces = []
+        for part in coded.dictionary.to_pylist():
+            if (ids := self.known.get(part)) is None:
+                ids = self.known[part] = self.ids_of(part)
+            pieces.append(ids)
+        pieces.append([end_id])
+        # The end is one more part after those of each text.
         codes = np.insert(coded.indices.to_numpy(), spans.first[1:], len(pieces) - 1)
-        sizes = np.array([len(piece) for piece in pieces])
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         starts = np.cumsum(sizes) - sizes
         lengths = sizes[codes]
         ends = np.concatenate(([0], np.cumsum(lengths)))
-        ids = np.concatenate(pieces)[np.arange(ends[-1]) + np.repeat(starts[codes] - ends[:-1], lengths)]
+        flat = np.fromiter(chain.from_iterable(pieces), ID, sizes.sum())
+        ids = flat[np.arange(ends[-1]) + np.repeat(starts[codes] - ends[:-1], lengths)]
         return ids, ends[spans.first + np.arange(len(bounds))]
 
 

@@ -21,7 +21,8 @@ def smallest_members(links: DataFrame) -> DataFrame:
     state = None
     while True:
         both = links.union(links.select("dst", "src"))
-        large = _towards_smallest(both).where("dst > src").select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+        large = (_towards_smallest(both).where("dst > src")
+                                        .select(F.col("dst").alias("src"), F.col("least").alias("dst")))
         small = _towards_smallest(large.distinct())
         links = written(small.select(F.col("dst").alias("src"), F.col("least").alias("dst"))
                              .union(small.select("src", F.col("least").alias("dst")))

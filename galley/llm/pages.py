@@ -34,7 +34,8 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     summary table tbody tfoot thead tr ul""".split())
 # Inside a line, these stand for white space.
 GAPS = frozenset(["br", "td", "th", "img"])
-VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# These have no content, or all of it.
+NEVER_ASIDE = frozenset("html body area base br col embed hr img input link meta source track wbr".split())
 ARTICLES = frozenset(["article", "main"])
 # Never part of the text.
 ASIDE = frozenset("nav aside form menu dialog button select".split())
@@ -106,7 +107,7 @@ def lines_of(page: str) -> list[Line]:
             links += linked
         if name in ARTICLES:
             articles = max(0, articles + (-1 if closing else 1))
-        elif not closing and name not in VOID and name not in ("html", "body") and _furniture(name, tag[3], articles > 0):
+        elif not closing and name not in NEVER_ASIDE and _furniture(name, tag[3], articles > 0):
             close()
             skipped, depth = name, 1
     if not skipped:

@@ -36,7 +36,7 @@ CONTEXT = re.compile(rf"(?:{SENSITIVE}).{{0,60}}", re.IGNORECASE | re.ASCII | re
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~!@$%^*-]{12,}")
 NEIGHBOURHOOD = 300
 # Bytes that a candidate adds to the compressed text, as a share of its own length.
-MIN_NOVELTY = 0.8
+MIN_NOVELTY = 0.9
 # Texts without any of these have no span of any kind.
 ANY = rf"(?i:{SENSITIVE}|api_?key|passwd)|AKIA[A-Z0-9]{{14}}|[0-9a-f]{{16}}"
 

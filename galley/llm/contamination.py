@@ -9,6 +9,7 @@ compared word by word. Only DataFrame functions are used.
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,11 +114,13 @@ def contamination(docs: DataFrame, items: DataFrame, slop: int = SLOP) -> DataFr
         F.collect_list(F.when(F.col("off") == 0, F.struct("start", "words", "size", "item_ids"))).alias("places"))
 
     texts = docs.select("doc_id", "text").join(by_document, F.col("doc_id").eqNullSafe(F.col("id")), "left")
-    hits = texts.select("doc_id", "n_near", "places", words("text").alias("words")).select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), "n_near",
-        F.filter(F.transform("places", lambda p: F.struct(_matched_positions(F.col("words"), p).alias("positions"),
+    hits_in = lambda found: F.struct(
+        F.size(found).cast("long").alias("n_words"),
+        F.filter(F.transform("places", lambda p: F.struct(_matched_positions(found, p).alias("positions"),
                                                           p["item_ids"].alias("item_ids"))),
                  lambda hit: F.size(hit["positions"]) > 0).alias("hits"))
+    hits = (texts.select("doc_id", "n_near", _once(words("text"), hits_in).alias("found"))
+                 .select("doc_id", "n_near", "found.n_words", "found.hits"))
     listed = F.array_sort(F.array_distinct(F.flatten("hits.item_ids")))
     count = lambda column: F.coalesce(F.when(F.col("hits").isNotNull(), F.size(column)), F.lit(0)).cast("long")
     return hits.select("doc_id", "n_words",
@@ -133,11 +136,17 @@ def _matched_positions(document: Column, place: Column) -> Column:
     when it is laid at ``place.start``."""
     size, start = place["size"], place["start"]
     equal = F.transform(place["words"], lambda word, i: F.coalesce(F.get(document, start + i) == word, F.lit(False)))
-    windows = F.filter(F.sequence(F.lit(0), F.size(place["words"]) - size),
-                       lambda i: F.forall(F.slice(equal, i + 1, size), lambda same: same))
+    windows = _once(equal, lambda flags: F.filter(
+        F.sequence(F.lit(0), F.size(flags) - size), lambda i: F.forall(F.slice(flags, i + 1, size), lambda same: same)))
     return F.flatten(F.transform(windows, lambda i: F.sequence(start + i, start + i + size - 1)))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used in
+    there. Spark would repeat a plain expression for every element of an array."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark passages in the whole ``documents`` table."""
     return contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 PARTITION_DATE_LAG_DAYS = 5
 
 
-def _as_of_literal(as_of: dt.datetime | None) -> Column:
+def stamp(as_of: dt.datetime | None) -> Column:
+    """``as_of`` as written, whatever the machine's time zone; the present if None."""
     if as_of is None:
         return F.localtimestamp()
-    return F.lit(as_of).cast("timestamp_ntz")
+    return F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def batch_stamps(as_of: dt.datetime | None = None) -> dict[str, Column]:
     """P_DATE (as_of minus five days, 'YYYY-MM-DD') and P_TIME ('HH:MM:SS')."""
-    ts = _as_of_literal(as_of)
+    ts = stamp(as_of)
     return {
         "P_DATE": F.date_format(F.date_sub(F.to_date(ts), PARTITION_DATE_LAG_DAYS), "yyyy-MM-dd"),
         "P_TIME": F.date_format(ts, "HH:mm:ss"),
@@ -28,4 +29,4 @@ def batch_stamps(as_of: dt.datetime | None = None) -> dict[str, Column]:
 
 def audit_timestamp(as_of: dt.datetime | None = None) -> Column:
     """The META_UPDATED_AT value of rows written now (or at ``as_of``)."""
-    return _as_of_literal(as_of).alias("META_UPDATED_AT")
+    return stamp(as_of).alias("META_UPDATED_AT")

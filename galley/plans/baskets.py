@@ -43,7 +43,7 @@ def order_items(view: DataFrame) -> DataFrame:
 def order_masks(incidences: DataFrame, index: DataFrame, n_items: int) -> DataFrame:
     """One row per order: its item indexes and its item bitmask words."""
     words = max(1, math.ceil(n_items / 64))
-    inc = incidences.join(F.broadcast(index.withColumnRenamed("menu_item_id", "MENU_ITEM_ID")),
+    inc = incidences.join(index.withColumnRenamed("menu_item_id", "MENU_ITEM_ID"),
                           "MENU_ITEM_ID")
     bit = F.expr("shiftleft(CAST(1 AS BIGINT), CAST(_idx % 64 AS INT))")
     word_of = (F.col("_idx") / 64).cast("int")
@@ -71,7 +71,7 @@ def pair_counts(per_order: DataFrame, index: DataFrame, n_items: int) -> DataFra
     ids_a = index.select(F.col("_idx").alias("_a"), F.col("menu_item_id").alias("item_a"))
     ids_b = index.select(F.col("_idx").alias("_b"), F.col("menu_item_id").alias("item_b"))
     return (pairs.where(F.col("orders_both") > 0)
-                 .join(F.broadcast(ids_a), "_a").join(F.broadcast(ids_b), "_b")
+                 .join(ids_a, "_a").join(ids_b, "_b")
                  .select("item_a", "item_b", F.col("orders_both").cast("long").alias("orders_both")))
 
 

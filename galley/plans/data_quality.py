@@ -22,9 +22,9 @@ def table_duplicates(df: DataFrame, table_name: str) -> DataFrame:
     grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return grouped.agg(
         F.lit(table_name).alias("table_name"),
-        F.sum("_n").cast("long").alias("row_count"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
+        (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("repeated_rows"),
         F.countDistinct(key).alias("distinct_keys"))
 
 

@@ -31,10 +31,11 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from galley.functions.stamps import stamp
 from galley.operators.changes import ACTION, IS_UPDATE, keyed_changes
 from galley.operators.maintain import (
     apply_keyed_changes,
@@ -167,10 +168,6 @@ def view_changes(src: Sources, old_year: int | None, new_year: int | None) -> Da
 Hook = Callable[[str, str], None]
 
 
-def _stamp(as_of: dt.datetime | None) -> Column:
-    return F.localtimestamp() if as_of is None else F.lit(as_of).cast("timestamp_ntz")
-
-
 @with_cached_plan_coalescing
 def save_view_changes(spark: SparkSession, state: RefreshState, src: Sources,
                       delta_detail: DataFrame, delta_header: DataFrame, bid: str,
@@ -190,12 +187,12 @@ def save_view_changes(spark: SparkSession, state: RefreshState, src: Sources,
             # Nothing stored yet: every view row is an insert, no diff needed.
             view = pos_flattened(src.order_detail, src.order_header, src.truck, src.franchise,
                                  src.locations, src.menu)
-            return (view.withColumn(STAMP, _stamp(as_of)).select(*ORDERS_SCHEMA.names)
+            return (view.withColumn(STAMP, stamp(as_of)).select(*ORDERS_SCHEMA.names)
                         .withColumn(ACTION, F.lit("INSERT"))
                         .withColumn(IS_UPDATE, F.lit(False)))
         ids = affected_line_ids(src.order_detail, delta_detail, delta_header).persist()
         cached.append(ids)
-        new = view_for_lines(src, ids, None, cached).withColumn(STAMP, _stamp(as_of))
+        new = view_for_lines(src, ids, None, cached).withColumn(STAMP, stamp(as_of))
         old = state.orders().join(ids.withColumnRenamed("order_detail_id", VIEW_KEY), VIEW_KEY,
                                   "left_semi")
         return keyed_changes(old, new.select(*ORDERS_SCHEMA.names), [VIEW_KEY],
@@ -235,7 +232,7 @@ def _previous_waiting(state: RefreshState, bid: str) -> dict | None:
 
 
 def _with_stamp_and_inserts(view: DataFrame, as_of: dt.datetime | None) -> DataFrame:
-    return (view.withColumn(STAMP, _stamp(as_of)).select(*ORDERS_SCHEMA.names)
+    return (view.withColumn(STAMP, stamp(as_of)).select(*ORDERS_SCHEMA.names)
                 .withColumn(ACTION, F.lit("INSERT")).withColumn(IS_UPDATE, F.lit(False)))
 
 
@@ -291,7 +288,7 @@ def save_delivery_changes(spark: SparkSession, state: RefreshState, src: Sources
             headers = keep(delta_header.select("order_id", *VIEW_HEADER_COLUMNS).unionByName(
                 src.order_header.select("order_id", *VIEW_HEADER_COLUMNS)
                    .join(older, "order_id", "left_semi")).distinct())
-            new = flatten(lines, headers, *dims).withColumn(STAMP, _stamp(as_of))
+            new = flatten(lines, headers, *dims).withColumn(STAMP, stamp(as_of))
             ids = lines.select(F.col("order_detail_id").alias(VIEW_KEY))
             old = state.orders().join(ids, VIEW_KEY, "left_semi")
             changes = keyed_changes(old, new.select(*ORDERS_SCHEMA.names), [VIEW_KEY],
@@ -301,7 +298,7 @@ def save_delivery_changes(spark: SparkSession, state: RefreshState, src: Sources
                                                      "left_anti")))
         else:
             ids = keep(affected_line_ids(src.order_detail, delta_detail, delta_header))
-            new = view_for_lines(src, ids, None, cached).withColumn(STAMP, _stamp(as_of))
+            new = view_for_lines(src, ids, None, cached).withColumn(STAMP, stamp(as_of))
             old = state.orders().join(ids.withColumnRenamed("order_detail_id", VIEW_KEY),
                                       VIEW_KEY, "left_semi")
             changes = keyed_changes(old, new.select(*ORDERS_SCHEMA.names), [VIEW_KEY],
@@ -383,7 +380,7 @@ def metrics_hop(spark: SparkSession, src: Sources, state: RefreshState, hi: int
                 basis = changes
             dates = touched.select("DATE").where(F.col("DATE").isNotNull())
             weather = daily_city_weather(src.history_day, src.postal_codes, src.country, dates)
-            return attach_weather(sales_by_group(basis), weather).withColumn(STAMP, _stamp(as_of))
+            return attach_weather(sales_by_group(basis), weather).withColumn(STAMP, stamp(as_of))
 
         replace_groups(spark, log, "metrics", bid, state.metrics_path, METRICS_SCHEMA,
                        METRIC_KEYS, "DATE", touched, fresh, f"{state.root}/staging", on_step)
@@ -491,7 +488,7 @@ def dimension_hop(spark: SparkSession, src: Sources, state: RefreshState,
         try:
             ids = lines_of_dimension_changes(src, old_dims).persist()
             cached.append(ids)
-            new = view_for_lines(src, ids, None, cached).withColumn(STAMP, _stamp(as_of))
+            new = view_for_lines(src, ids, None, cached).withColumn(STAMP, stamp(as_of))
             old = state.orders().join(ids.withColumnRenamed("order_detail_id", VIEW_KEY),
                                       VIEW_KEY, "left_semi")
             changes = keyed_changes(old, new.select(*ORDERS_SCHEMA.names), [VIEW_KEY],

@@ -74,7 +74,7 @@ def user_salary_by_country(user_detail: DataFrame, user_detail_2: DataFrame) ->
 USER_CHECKS = ["empty_email", "bad_email", "ipv6", "empty_birthdate", "bad_birthdate",
                "null_salary", "repeated"]
 # A usable address: one '@', text before it, a dot inside the domain, no blanks.
-VALID_EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+VALID_EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+\z"
 # Birthdates are written month/day/year without padding requirements.
 BIRTHDATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
@@ -82,7 +82,7 @@ BIRTHDATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 def _user_checks(df: DataFrame, table_name: str) -> DataFrame:
     email_empty = F.col("email").isNull() | (F.trim("email") == "")
     bad_email = ~email_empty & ~F.col("email").rlike(VALID_EMAIL_PATTERN)
-    birth_empty = F.col("birthdate").isNull() | (F.trim("birthdate") == "")
+    birth_empty = F.col("birthdate").isNull() | (F.col("birthdate") == "")
     valid_birth = (F.col("birthdate").rlike(BIRTHDATE_PATTERN)
                    & F.try_to_date(F.col("birthdate"), "M/d/yyyy").isNotNull())
     bad_birth = ~birth_empty & ~valid_birth
@@ -162,8 +162,8 @@ c AS (SELECT table_name,
   count(*) FILTER (WHERE NOT (email IS NULL OR trim(email) = '')
                    AND NOT regexp_full_match(email, '[^@\\s]+@[^@\\s]+\\.[^@\\s]+')) AS bad_email,
   count(*) FILTER (WHERE contains(ip_address, ':')) AS ipv6,
-  count(*) FILTER (WHERE birthdate IS NULL OR trim(birthdate) = '') AS empty_birthdate,
-  count(*) FILTER (WHERE NOT (birthdate IS NULL OR trim(birthdate) = '')
+  count(*) FILTER (WHERE birthdate IS NULL OR birthdate = '') AS empty_birthdate,
+  count(*) FILTER (WHERE NOT (birthdate IS NULL OR birthdate = '')
                    AND NOT (regexp_full_match(birthdate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
                             AND try_strptime(birthdate, '%m/%d/%Y') IS NOT NULL)) AS bad_birthdate,
   count(*) FILTER (WHERE salary IS NULL) AS null_salary

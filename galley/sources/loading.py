@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from galley.sources.raw_schemas import expected_struct, require_raw_schema
+from galley.sources.tables import ANY_AGE
 
 # Raw-layer schema of each loaded table; the user extracts land in two
 # separate schemas under the same table name.
@@ -75,7 +76,7 @@ def start_load(spark: SparkSession, source_dir: str, schema: T.StructType, table
     ``partition_by`` lays the table out in folders by those columns (the
     delivery ``year`` for the order tables), so readers of some deliveries
     prune the others at the scan."""
-    reader = spark.readStream.schema(schema).option("basePath", source_dir)
+    reader = spark.readStream.schema(schema).options(basePath=source_dir, maxFileAge=ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(_source_path(source_dir, years))

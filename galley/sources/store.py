@@ -13,7 +13,6 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,12 +45,10 @@ def committed(spark: SparkSession, path: str) -> bool:
 
 def read_keyed_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The rows of a month-partitioned table (without the partition column);
-    an absent table reads as empty."""
-    try:
-        df = spark.read.schema(with_partition(schema)).parquet(path)
-    except AnalysisException:
+    an absent table reads as empty, an unreadable one raises."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return df.select(*schema.names)
+    return spark.read.schema(with_partition(schema)).parquet(path).select(*schema.names)
 
 
 def publish_partitions(spark: SparkSession, staged: DataFrame, table_path: str,

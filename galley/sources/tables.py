@@ -16,6 +16,11 @@ WEATHER_TABLES = ["postal_codes", "history_day"]
 RAW_TABLE_NAMES = POS_TABLES + USER_TABLES + WEATHER_TABLES
 
 
+# File streams skip files much older than the newest one they have read, unless
+# told otherwise. Deliveries may bring old files late.
+ANY_AGE = "36500d"
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

@@ -1,11 +1,13 @@
 """Keyed changes and upserts: properties and hand-computed cases."""
 
 import datetime as dt
+import time
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from galley.functions.stamps import batch_stamps, stamp
 from galley.operators.changes import apply_changes, keyed_changes
 from galley.operators.upsert import DuplicateKeyError, upsert
 from tests.helpers import diff_rows, spark_rows
@@ -67,3 +69,15 @@ def test_null_safe_upsert_keeps_one_row_per_null_key(spark):
     assert diff_rows(spark_rows(got), [(None, "c"), (1, "b")]) == ""
     plain = upsert(target, source, ["k"])
     assert plain.count() == 3
+
+
+def test_stamps_do_not_depend_on_the_time_zone(spark, monkeypatch):
+    as_of = dt.datetime(2023, 1, 5, 8, 9, 10)
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        row = spark.range(1).select(stamp(as_of).alias("at"), batch_stamps(as_of)["P_TIME"].alias("time")).first()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert (row["at"], row["time"]) == (as_of, "08:09:10")

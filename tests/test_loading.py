@@ -1,5 +1,9 @@
 """Loading delivered files exactly once, and the raw schema check."""
 
+import glob
+import os
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,3 +76,14 @@ def test_loaded_order_tables_are_partitioned_by_delivery_year(spark, scratch):
     scan = [ln for ln in plan.splitlines() if "FileScan" in ln][0]
     assert "year" in scan.split("PartitionFilters:")[1].split("]")[0]
     assert one_year.count() == 2
+
+
+def test_files_much_older_than_the_newest_are_loaded(spark, scratch):
+    _yearly_files(spark, f"{scratch}/src")
+    month_ago = time.time() - 30 * 86400
+    for file in glob.glob(f"{scratch}/src/year=2022/*.parquet"):
+        os.utime(file, (month_ago, month_ago))
+    schema = expected_struct("order_detail")
+    for years in ([2019, 2020, 2021], None):
+        loading.load_files_once(spark, f"{scratch}/src", schema, f"{scratch}/raw", f"{scratch}/ckpt", years=years)
+    assert spark.read.parquet(f"{scratch}/raw").count() == 8

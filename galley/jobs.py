@@ -41,10 +41,22 @@ def _read(spark: SparkSession, root: str, names: list[str]) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
-def current_order_lines(spark: SparkSession, root: str) -> DataFrame:
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a job's table to a new folder below the shared one and read it back."""
+    path = f"{new_run_dir(spark, name)}/{name}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _current_lines(spark: SparkSession, root: str) -> DataFrame:
     return fl.current_order_lines(read_table(spark, root, "order_detail"))
 
 
+def current_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Write the table of current order lines; returns its rows."""
+    return _stored(spark, _current_lines(spark, root), "current_order_lines")
+
+
 def current_order_headers(spark: SparkSession, root: str) -> DataFrame:
     return fl.current_order_headers(read_table(spark, root, "order_header"))
 
@@ -58,7 +70,8 @@ def orders_as_of_delivery(spark: SparkSession, root: str, year: int = 2021) -> D
 
 
 def order_line_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return fl.order_line_quarantine(*_read(spark, root, POS_INPUTS))
+    """Write the lines that the flattened view leaves out to a table of their own."""
+    return _stored(spark, fl.order_line_quarantine(*_read(spark, root, POS_INPUTS)), "order_line_quarantine")
 
 
 def weather_harmonized(spark: SparkSession, root: str) -> DataFrame:
@@ -242,9 +255,7 @@ def upsert_single_key(spark: SparkSession, root: str,
     years, write the merged table and read it back."""
     merged = ol.upsert_delivery(read_table(spark, root, "order_detail"), target_year,
                                 source_year, target_stamp, as_of)
-    path = f"{new_run_dir(spark, 'upsert')}/order_lines"
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+    return _stored(spark, merged, "upserted_order_lines")
 
 
 def _all_years(src: inc.Sources) -> int:
@@ -405,7 +416,7 @@ def approx_order_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_top_items(spark: SparkSession, root: str) -> DataFrame:
-    return ap.approx_top_items(current_order_lines(spark, root))
+    return ap.approx_top_items(_current_lines(spark, root))
 
 
 def item_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
@@ -427,7 +438,7 @@ def city_clusters(spark: SparkSession, root: str) -> DataFrame:
 def quantity_plus_one(spark: SparkSession, root: str) -> DataFrame:
     """Apply the SQL-registered increment function to each current line."""
     register_sql_functions(spark, ["plus_one"])
-    lines = current_order_lines(spark, root)
+    lines = _current_lines(spark, root)
     return lines.select("order_detail_id", "quantity",
                         call_by_name("plus_one", "quantity").alias("quantity_plus_one"))
 

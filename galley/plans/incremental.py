@@ -1,8 +1,8 @@
 """Incremental refresh: deliveries -> ORDERS -> DAILY_CITY_METRICS.
 
 Order deliveries arrive in yearly folders; the delivery ``year`` is the
-change position. A batch is a range of delivery years (lo, hi]. Two hops run
-per batch, in order:
+change position. A batch is a range of delivery years (lo, hi]; rows that come to
+these years later are a further batch. Two hops run per batch, in order:
 
 * **orders hop** - the flattened view's changes for the batch are computed
   only for the order lines the batch can affect (lines it delivers, and lines
@@ -28,6 +28,7 @@ the months the batch touched.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -46,6 +47,7 @@ from galley.operators.maintain import (
     save_changes,
     touched_months,
 )
+from galley.operators.upsert import reject_duplicate_keys
 from galley.plans.flattened import (
     VIEW_COLUMNS,
     VIEW_HEADER_COLUMNS,
@@ -206,6 +208,16 @@ def save_view_changes(spark: SparkSession, state: RefreshState, src: Sources,
             df.unpersist()
 
 
+def _record_changes(state: RefreshState, bid: str, path: str) -> None:
+    """Record a written change set, unless it holds two different rows for one
+    line: then it raises, ORDERS stays as it is and the batch stays pending."""
+    changes = state.spark.read.schema(CHANGES_SCHEMA).parquet(path)
+    inserts = changes.where(F.col(ACTION) == "INSERT").drop(ACTION, IS_UPDATE)
+    repeated = inserts.groupBy(VIEW_KEY).count().where("count > 1").select(VIEW_KEY)
+    reject_duplicate_keys(inserts.join(repeated, VIEW_KEY, "left_semi"), [VIEW_KEY])
+    state.progress.record("orders", bid, "changes", path, changes.count())
+
+
 @with_cached_plan_coalescing
 def publish_orders(spark: SparkSession, state: RefreshState, bid: str,
                    on_step: Hook = no_hook) -> int:
@@ -312,21 +324,42 @@ def save_delivery_changes(spark: SparkSession, state: RefreshState, src: Sources
     finally:
         for df in cached:
             df.unpersist()
-    rows = spark.read.schema(CHANGES_SCHEMA).parquet(changes_path).count()
     log.record("orders", bid, "waiting", waiting_path)
-    log.record("orders", bid, "changes", changes_path, rows)
+    _record_changes(state, bid, changes_path)
     on_step("orders_changes_saved", bid)
     return log.find("orders", bid, "changes")
 
 
+def batches_of(log: ProgressLog, name: str) -> list[str]:
+    """Batches begun under ``name``, in order: the first one, then ``name+1``
+    and so on for rows that came to its years after it had been applied."""
+    own = re.compile(rf"{re.escape(name)}(\+\d+)?")
+    return list(dict.fromkeys(r["batch"] for r in log.records()
+                              if r["job"] == "orders" and own.fullmatch(r["batch"])))
+
+
 @with_cached_plan_coalescing
 def orders_hop(spark: SparkSession, src: Sources, state: RefreshState, lo: int | None, hi: int,
                as_of: dt.datetime | None = None, on_step: Hook = no_hook) -> int:
-    """Bring ORDERS up to deliveries (lo, hi]; returns the number of change rows."""
-    bid = str(hi)
-    done = state.progress.find("orders", bid, "done")
-    if done:
-        return int(done["rows"] or 0)
+    """Bring ORDERS up to deliveries (lo, hi]; returns the number of change rows.
+
+    Delivered files are never taken back, so years that hold another number of
+    rows than a batch found there have news. These become a batch of their own,
+    after any unfinished one. It compares the years' lines with ORDERS, and only
+    differences are written."""
+    log, scope = state.progress, f"delivered after {lo}"
+    delivered = _years(src.order_detail.select("year").union(src.order_header.select("year")), lo, hi).count()
+    begun = batches_of(log, str(hi))
+    pending = [bid for bid in begun if log.find("orders", bid, "done") is None]
+    seen = log.find("orders", begun[-1], scope) if begun else None
+    if seen is None or seen["rows"] != delivered:
+        pending.append(f"{hi}+{len(begun)}" if begun else str(hi))
+        log.record("orders", pending[-1], scope, rows=delivered)
+    return sum(_apply_delivery(spark, src, state, lo, hi, bid, as_of, on_step) for bid in pending)
+
+
+def _apply_delivery(spark: SparkSession, src: Sources, state: RefreshState, lo: int | None, hi: int,
+                    bid: str, as_of: dt.datetime | None, on_step: Hook) -> int:
     applied = [int(r["batch"]) for r in state.progress.records()
                if r["job"] == "orders" and r["step"] == "done" and r["batch"].isdigit()]
     snapshot = max([hi] + applied)
@@ -354,10 +387,17 @@ def orders_in_groups(orders: DataFrame, touched: DataFrame) -> DataFrame:
 def metrics_hop(spark: SparkSession, src: Sources, state: RefreshState, hi: int | str,
                 as_of: dt.datetime | None = None, mode: str = "recompute",
                 on_step: Hook = no_hook) -> int:
-    """Refresh the metric groups touched by batch ``hi``'s ORDERS changes."""
+    """Refresh the metric groups touched by batch ``hi``'s ORDERS changes, those
+    of late rows included; returns the number of change rows."""
     if mode not in ("recompute", "delta"):
         raise ValueError(f"unknown mode {mode!r}")
-    log, bid = state.progress, str(hi)
+    return sum(_refresh_metrics(spark, src, state, bid, as_of, mode, on_step)
+               for bid in batches_of(state.progress, str(hi)) or [str(hi)])
+
+
+def _refresh_metrics(spark: SparkSession, src: Sources, state: RefreshState, bid: str,
+                     as_of: dt.datetime | None, mode: str, on_step: Hook) -> int:
+    log = state.progress
     done = log.find("metrics", bid, "done")
     if done:
         return int(done["rows"] or 0)
@@ -498,11 +538,10 @@ def dimension_hop(spark: SparkSession, src: Sources, state: RefreshState,
         finally:
             for df in cached:
                 df.unpersist()
-        rows = spark.read.schema(CHANGES_SCHEMA).parquet(changes_path).count()
         previous = _previous_waiting(state, bid)
         if previous is not None:
             # Dimension rows do not decide whether a line has its header.
             log.record("orders", bid, "waiting", previous["path"])
-        log.record("orders", bid, "changes", changes_path, rows)
+        _record_changes(state, bid, changes_path)
         on_step("orders_changes_saved", bid)
     return publish_orders(spark, state, bid, on_step)

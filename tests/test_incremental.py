@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from galley.operators.upsert import DuplicateKeyError
 from galley.plans import incremental as inc
 from galley.plans import metrics as mt
 from tests.frames import D, frame, golden_tables, line
@@ -74,9 +75,53 @@ def test_replay_and_empty_run_write_nothing(spark, scratch):
     records = len(state.progress.records())
     inc.refresh(spark, src, state, batches)
     assert len(state.progress.records()) == records
-    # Forcing a replay of an applied batch finds no change to make.
-    fresh_log = inc.RefreshState(spark, scratch)
-    assert (spark_rows(fresh_log.orders()), spark_rows(fresh_log.metrics())) == before
+    reread = inc.RefreshState(spark, scratch)
+    assert (spark_rows(reread.orders()), spark_rows(reread.metrics())) == before
+
+
+@pytest.mark.parametrize("stop", [None, "orders_changes_saved", "between_hops"])
+def test_rows_that_come_late_to_an_applied_year_are_applied_once(spark, scratch, stop):
+    src = deliveries(spark)
+    state = inc.RefreshState(spark, scratch)
+    batches = inc.yearly_batches([2021, 2022, 2023, 2024])
+    inc.refresh(spark, src, state, batches)
+
+    def hook(step, batch):
+        if step == stop and batch.startswith("2022"):
+            raise inc.StopRequested(step)
+
+    # Line 10 is new; line 1 had a later correction, which stays.
+    late = replace(src, order_detail=src.order_detail.unionByName(frame(spark, "order_detail", [
+        line(10, 1, 7, "2.00", year=2022), line(1, 1, 7, "50.00", year=2022)])))
+    if stop:
+        with pytest.raises(inc.StopRequested):
+            inc.refresh(spark, late, state, batches, on_step=hook)
+        # More rows come before the restart.
+        late = replace(late, order_detail=late.order_detail.unionByName(
+            frame(spark, "order_detail", [line(11, 1, 7, "1.00", year=2022)])))
+    restarted = inc.RefreshState(spark, scratch)
+    changed = inc.refresh(spark, late, restarted, batches)
+    assert changed == {"2021": 0, "2022": 2 if stop == "orders_changes_saved" else 1, "2023": 0, "2024": 0}
+    rows = {(r.DATE.isoformat(), r.CITY_NAME): r.DAILY_SALES for r in restarted.metrics().collect()}
+    assert rows[("2021-03-01", "Boston")] == D("24.5000" if stop else "23.5000")
+    assert diff_rows(stored(restarted), spark_rows(batch_metrics(late, 2024))) == ""
+    records = len(restarted.progress.records())
+    assert set(inc.refresh(spark, late, restarted, batches).values()) == {0}
+    assert len(restarted.progress.records()) == records
+
+
+def test_two_different_rows_for_one_line_are_rejected(spark, scratch):
+    src = deliveries(spark)
+    state = inc.RefreshState(spark, scratch)
+    inc.refresh(spark, src, state, [(None, 2021)])
+    before = spark_rows(state.orders())
+    # Menu item 7 twice, under two names: each of its lines would double.
+    twice = replace(src, menu=src.menu.unionByName(src.menu.withColumn("menu_item_name", F.lit("Big taco"))))
+    with pytest.raises(DuplicateKeyError):
+        inc.orders_hop(spark, twice, state, 2021, 2022)
+    assert diff_rows(spark_rows(state.orders()), before) == ""
+    inc.refresh(spark, src, state, [(2021, 2022)])
+    assert diff_rows(stored(state), spark_rows(batch_metrics(src, 2022))) == ""
 
 
 @pytest.mark.parametrize("stop", ["orders_changes_saved", "orders_published", "between_hops",

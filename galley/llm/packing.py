@@ -26,6 +26,9 @@ SEQUENCE = 2048
 SHARD_IDS = 1 << 21
 # BM25's usual saturation and length normalisation.
 K1, B = 1.2, 0.75
+# Ids in more than one of so many documents have a row of weights for all
+# documents in place of a posting list; that bounds the rows by the postings.
+COMMON = 8
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -73,16 +76,26 @@ class Shard:
         rarity = np.log1p((n - found_in + 0.5) / (found_in + 0.5))
         relative = self.lengths / self.lengths.mean()
         self.weights = rarity[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * relative[self.posted]))
+        common = np.flatnonzero(found_in * COMMON > n)
+        self.row = np.full(N_IDS, -1)
+        self.row[common] = np.arange(len(common))
+        self.rows = np.zeros((len(common), n), np.float32)
+        dense = self.row[term] >= 0
+        self.rows[self.row[term[dense]], self.posted[dense]] = self.weights[dense]
         self.terms = term[np.argsort(self.posted, kind="stable")]
         self.doc_bounds = np.concatenate(([0], np.cumsum(np.bincount(self.posted, minlength=n))))
 
     def scores(self, query: int) -> np.ndarray:
         """How well each document matches the different ids of document ``query``."""
         terms = self.terms[self.doc_bounds[query]:self.doc_bounds[query + 1]]
+        row = self.row[terms]
+        chosen = np.zeros(len(self.rows), np.float32)
+        chosen[row[row >= 0]] = 1
+        terms = terms[row < 0]
         starts = self.term_bounds[terms]
         sizes = self.term_bounds[terms + 1] - starts
         at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-        return np.bincount(self.posted[at], self.weights[at], len(self.lengths))
+        return chosen @ self.rows + np.bincount(self.posted[at], self.weights[at], len(self.lengths))
 
     def order(self, filled: int) -> np.ndarray:
         """All documents in packing order, if the open sequence has ``filled`` ids."""

@@ -37,6 +37,23 @@ def register_sql_functions(spark: SparkSession, names: list[str] | None = None)
     return chosen
 
 
+# Functions kept in the analytics layer, by the declarations they share.
+ANALYTICS_FUNCTIONS = {
+    "fahrenheit_to_celsius_udf": SQL_FUNCTIONS["fahrenheit_to_celsius"],
+    "inch_to_millimeter_udf": SQL_FUNCTIONS["inch_to_millimeter"],
+    "salary_to_tl": ("salary BIGINT", "BIGINT", "salary * 30"),
+}
+
+
+def create_analytics_functions(spark: SparkSession) -> list[str]:
+    """Store the conversions in the catalog, where every session finds them by
+    their qualified names. Those that exist stay as they are."""
+    spark.sql("CREATE DATABASE IF NOT EXISTS analytics")
+    for name, (args, returns, body) in ANALYTICS_FUNCTIONS.items():
+        spark.sql(f"CREATE FUNCTION IF NOT EXISTS analytics.{name}({args}) RETURNS {returns} RETURN {body}")
+    return [f"analytics.{name}" for name in ANALYTICS_FUNCTIONS]
+
+
 def register_python_function(spark: SparkSession, name: str, fn, return_type: str | T.DataType):
     """Register a user's Python function under ``name`` for SQL and
     DataFrame code. It runs as an Arrow-batched UDF (the slow path: prefer a

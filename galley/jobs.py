@@ -17,14 +17,17 @@ from galley.functions.registry import call_by_name, register_sql_functions
 from galley.plans import approximate as ap
 from galley.plans import baskets as bk
 from galley.plans import catalog as cat
+from galley.plans import conversions as cv
 from galley.plans import data_quality as dq
 from galley.plans import delivery_reports as dr
 from galley.plans import flattened as fl
 from galley.plans import forecast as fc
+from galley.plans import franchise_statement as fs
 from galley.plans import incremental as inc
 from galley.plans import metrics as mt
 from galley.plans import order_lines as ol
 from galley.plans import order_reports as orp
+from galley.plans import retention as rt
 from galley.plans import sales_reports as sr
 from galley.plans import users as us
 from galley.plans import weather as wx
@@ -65,6 +68,12 @@ def pos_flattened(spark: SparkSession, root: str) -> DataFrame:
     return fl.pos_flattened(*_read(spark, root, POS_INPUTS))
 
 
+def published_pos_flattened(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the flattened view in the harmonized layer; returns its rows."""
+    cat.publish_flattened_view(spark, cat.delivered_names(root, fl.POS_TABLE_NAMES))
+    return pos_flattened(spark, root)
+
+
 def orders_as_of_delivery(spark: SparkSession, root: str, year: int = 2021) -> DataFrame:
     return fl.pos_flattened(*_read(spark, root, POS_INPUTS), up_to_year=year)
 
@@ -130,6 +139,11 @@ def franchise_revenue(spark: SparkSession, root: str) -> DataFrame:
     return sr.franchise_revenue(_view(spark, root))
 
 
+def franchise_statement(spark: SparkSession, root: str) -> DataFrame:
+    return fs.franchise_statement(*_read(spark, root, ["order_detail", "order_header", "truck", "truck_changes",
+                                                       "menu", "menu_changes"]))
+
+
 def menu_item_margin(spark: SparkSession, root: str) -> DataFrame:
     return sr.menu_item_margin(_view(spark, root), read_table(spark, root, "menu"))
 
@@ -173,6 +187,10 @@ def customer_order_frequency(spark: SparkSession, root: str) -> DataFrame:
     return orp.customer_order_frequency(read_table(spark, root, "order_header"))
 
 
+def customer_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return rt.customer_retention_cohorts(read_table(spark, root, "order_header"))
+
+
 def sales_by_channel_hour(spark: SparkSession, root: str) -> DataFrame:
     return orp.sales_by_channel_hour(read_table(spark, root, "order_header"))
 
@@ -207,6 +225,13 @@ def union_user_detail(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return us.union_user_detail(*_read(spark, root, USER_INPUTS), as_of=as_of)
 
 
+def published_union_user_detail(spark: SparkSession, root: str, as_of: _dt.datetime | None = None) -> DataFrame:
+    """Publish the view of all users in the harmonized layer; returns its rows."""
+    as_of = as_of or _dt.datetime.now()
+    cat.publish_user_view(spark, *cat.delivered_names(root, USER_INPUTS).values(), as_of)
+    return union_user_detail(spark, root, as_of)
+
+
 def salary_rounded_rate(spark: SparkSession, root: str) -> DataFrame:
     return us.salary_rounded(read_table(spark, root, "user_detail"))
 
@@ -443,6 +468,11 @@ def quantity_plus_one(spark: SparkSession, root: str) -> DataFrame:
                         call_by_name("plus_one", "quantity").alias("quantity_plus_one"))
 
 
+def analytics_functions(spark: SparkSession, root: str) -> DataFrame:
+    """Store the conversion functions and apply them to all values they are for."""
+    return cv.converted_values(read_table(spark, root, "history_day"), _read(spark, root, USER_INPUTS))
+
+
 def lines_waiting_for_header(spark: SparkSession, root: str) -> DataFrame:
     return dr.lines_waiting_for_header(*_read(spark, root, ["order_detail", "order_header"]))
 

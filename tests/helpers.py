@@ -14,6 +14,7 @@ import duckdb
 TABLES = [
     "country", "franchise", "locations", "menu", "truck", "order_header", "order_detail",
     "user_detail", "user_detail_2", "postal_codes", "history_day",
+    "truck_changes", "menu_changes",
 ]
 
 

@@ -3,6 +3,7 @@ plans they mirror."""
 
 import datetime as dt
 
+from galley import jobs
 from galley.plans import catalog as cat
 from galley.plans.flattened import pos_flattened
 from galley.plans.users import union_user_detail
@@ -32,3 +33,12 @@ def test_published_views_match_the_plans(spark, data_root, scratch):
     assert diff_rows(spark_rows(spark.table("harmonized.POS_FLATTENED_V")), spark_rows(view)) == ""
     users = union_user_detail(read["user_detail"], read["user_detail_2"], as_of)
     assert diff_rows(spark_rows(spark.table("harmonized.UNION_USER_DETAIL")), spark_rows(users)) == ""
+
+
+def test_published_jobs_leave_their_views_in_the_catalog(spark, data_root):
+    root = f"{data_root}/odd"
+    as_of = dt.datetime(2024, 3, 3, 8, 9, 10)
+    rows = spark_rows(jobs.published_pos_flattened(spark, root))
+    assert diff_rows(spark_rows(spark.table("harmonized.POS_FLATTENED_V")), rows) == ""
+    rows = spark_rows(jobs.published_union_user_detail(spark, root, as_of))
+    assert diff_rows(spark_rows(spark.table("harmonized.UNION_USER_DETAIL")), rows) == ""

@@ -261,8 +261,14 @@ def table_changes(spark: SparkSession, root: str, old_year: int = 2021,
 
 
 def pos_flattened_changes(spark: SparkSession, root: str, old_year: int | None = 2021,
-                          new_year: int | None = 2024) -> DataFrame:
-    return inc.view_changes(sources(spark, root), old_year, new_year)
+                          new_year: int = 2024, state_dir: str | None = None) -> DataFrame:
+    """Changes of the flattened view since its last read, up to ``new_year``.
+
+    The position is kept in ``state_dir``. A reader that has none there yet begins
+    after ``old_year``, or with every row if that is None.
+    """
+    reader = inc.ViewReader(spark, state_dir or new_run_dir(spark, "view-changes"), old_year)
+    return reader.read(sources(spark, root), new_year)
 
 
 def changed_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -307,7 +313,7 @@ def daily_city_metrics_update(spark: SparkSession, root: str, as_of: _dt.datetim
     return state.metrics()
 
 
-def _metrics_without_stamp(state: inc.RefreshState) -> DataFrame:
+def metrics_without_stamp(state: inc.RefreshState) -> DataFrame:
     return state.metrics().drop("META_UPDATED_AT")
 
 
@@ -317,7 +323,7 @@ def incremental_refresh(spark: SparkSession, root: str, as_of: _dt.datetime | No
     src = sources(spark, root)
     state = inc.RefreshState(spark, state_dir or new_run_dir(spark, "refresh"))
     inc.refresh(spark, src, state, inc.yearly_batches(inc.delivery_years(src)), as_of, mode)
-    return _metrics_without_stamp(state)
+    return metrics_without_stamp(state)
 
 
 def daily_city_metrics_delta_mode(spark: SparkSession, root: str,
@@ -326,46 +332,6 @@ def daily_city_metrics_delta_mode(spark: SparkSession, root: str,
     return incremental_refresh(spark, root, as_of, mode="delta")
 
 
-# Where the restart scenario stops the refresh: (step, delivery year).
-RESTART_STOPS = [("orders_published", "2019"), ("between_hops", "2020"),
-                 ("metrics_staged", "2021"), ("orders_changes_saved", "2022"),
-                 ("metrics_published", "2023")]
-
-
-def incremental_refresh_restart(spark: SparkSession, root: str,
-                                as_of: _dt.datetime | None = None,
-                                stops: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Run the refresh, stopping it at the given points (once each) and
-    restarting it with the same inputs until every batch is done. A stop at
-    ``metrics_staged`` first publishes only part of the staged metrics, as a
-    writer that died half-way would."""
-    src = sources(spark, root)
-    state = inc.RefreshState(spark, new_run_dir(spark, "refresh-restart"))
-    pending = list(stops if stops is not None else RESTART_STOPS)
-    batches = inc.yearly_batches(inc.delivery_years(src))
-
-    def hook(step: str, batch: str) -> None:
-        if (step, batch) not in pending:
-            return
-        pending.remove((step, batch))
-        if step == "metrics_staged":
-            staged = state.progress.find("metrics", batch, "staged")
-            part = spark.read.parquet(staged["path"])
-            first = part.select("_month").where(F.col("_month").isNotNull()).limit(1)
-            (part.join(first, "_month", "left_semi").select(*part.columns)
-                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                 .partitionBy("_month").parquet(state.metrics_path))
-        raise inc.StopRequested(f"stopped at {step} of batch {batch}")
-
-    for _ in range(len(pending) + 1):
-        try:
-            inc.refresh(spark, src, state, batches, as_of, on_step=hook)
-            break
-        except inc.StopRequested:
-            continue
-    return _metrics_without_stamp(state)
-
-
 def refresh_skip_when_empty(spark: SparkSession, root: str,
                             as_of: _dt.datetime | None = None) -> DataFrame:
     """Refresh everything, then refresh again with nothing new, and report

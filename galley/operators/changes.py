@@ -38,7 +38,12 @@ def keyed_changes(old: DataFrame, new: DataFrame, keys: list[str],
     compare = payload if compare is None else compare
     o = old.select(*keys, F.struct(*columns).alias("_old"))
     n = new.select(*keys, F.struct(*columns).alias("_new"))
-    joined = o.join(n, keys, "full_outer")
+    return changes_of_pairs(o.join(n, keys, "full_outer"), columns, compare)
+
+
+def changes_of_pairs(pairs: DataFrame, columns: list[str], compare: list[str]) -> DataFrame:
+    """Changes of rows that stand side by side, as structs ``_old`` and ``_new`` of
+    ``columns``; null where a snapshot lacks the key."""
     has_old, has_new = F.col("_old").isNotNull(), F.col("_new").isNotNull()
     changed = has_old & has_new & ~_all_equal_null_safe("_old", "_new", compare)
     delete = F.when(has_old & (~has_new | changed),
@@ -46,9 +51,9 @@ def keyed_changes(old: DataFrame, new: DataFrame, keys: list[str],
     insert = F.when(has_new & (~has_old | changed),
                     F.struct(F.col("_new").alias("row"), F.lit("INSERT").alias("action")))
     entries = F.filter(F.array(delete, insert), lambda e: e.isNotNull())
-    return (joined.select(F.explode(entries).alias("_c"), changed.alias(IS_UPDATE))
-                  .select(*[F.col(f"_c.row.{c}").alias(c) for c in columns],
-                          F.col("_c.action").alias(ACTION), IS_UPDATE))
+    return (pairs.select(F.explode(entries).alias("_c"), changed.alias(IS_UPDATE))
+                 .select(*[F.col(f"_c.row.{c}").alias(c) for c in columns],
+                         F.col("_c.action").alias(ACTION), IS_UPDATE))
 
 
 def apply_changes(table: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:

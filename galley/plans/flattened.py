@@ -16,6 +16,8 @@ shuffle join with the lines, so only sellable headers cross the network.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,14 +60,24 @@ VIEW_HEADER_COLUMNS = ["truck_id", "location_id", "order_ts", "order_amount", "o
                        "order_discount_amount", "order_total"]
 
 
+def line_versions(order_detail: DataFrame, old_year: int | None, new_year: int, columns: list[str]) -> DataFrame:
+    """Each line's current version after ``old_year`` as struct ``_old`` (null if it
+    had none) and after ``new_year`` as ``_new``, from one pass over the lines."""
+    row = F.struct(*columns)
+    before = F.lit(None).cast("int") if old_year is None else F.when(F.col("year") <= old_year, F.col("year"))
+    return (delivered_up_to(order_detail, new_year).groupBy("order_detail_id")
+            .agg(F.max_by(row, before).alias("_old"), F.max_by(row, "year").alias("_new")))
+
+
 def delivered_up_to(df: DataFrame, year: int | None) -> DataFrame:
     """Rows of the delivery folders up to and including ``year`` (all if None)."""
     return df if year is None else df.where(F.col("year") <= F.lit(year))
 
 
 def sellable_headers(headers: DataFrame, truck: DataFrame, franchise: DataFrame,
-                     locations: DataFrame) -> DataFrame:
-    """Headers joined to truck, franchisee and location, in view column names."""
+                     locations: DataFrame, carried: Iterable[str] = ()) -> DataFrame:
+    """Headers joined to truck, franchisee and location, in view column names.
+    Columns of the headers named in ``carried`` are kept as they are."""
     trucks = (truck.select(F.col("truck_id").alias("TRUCK_ID"),
                            F.col("primary_city").alias("PRIMARY_CITY"),
                            F.col("region").alias("REGION"),
@@ -85,14 +97,16 @@ def sellable_headers(headers: DataFrame, truck: DataFrame, franchise: DataFrame,
         F.col("order_tax_amount").alias("ORDER_TAX_AMOUNT"),
         F.col("order_discount_amount").alias("ORDER_DISCOUNT_AMOUNT"),
         F.col("order_total").alias("ORDER_TOTAL"),
+        *[c for c in carried if c in headers.columns],
     )
     return (hdr.join(trucks, "TRUCK_ID")
                .join(locations.select(F.col("location_id").alias("LOCATION_ID")), "LOCATION_ID"))
 
 
 def flatten(lines: DataFrame, headers: DataFrame, truck: DataFrame, franchise: DataFrame,
-            locations: DataFrame, menu: DataFrame) -> DataFrame:
-    """Join already-current lines and headers into the 25-column view."""
+            locations: DataFrame, menu: DataFrame, carried: Iterable[str] = ()) -> DataFrame:
+    """Join already-current lines and headers into the 25-column view, followed
+    by the columns of either that ``carried`` names."""
     items = menu.select(F.col("menu_item_id").alias("MENU_ITEM_ID"),
                         F.col("truck_brand_name").alias("TRUCK_BRAND_NAME"),
                         F.col("menu_type").alias("MENU_TYPE"),
@@ -103,11 +117,12 @@ def flatten(lines: DataFrame, headers: DataFrame, truck: DataFrame, franchise: D
                        F.col("line_number").alias("LINE_NUMBER"),
                        F.col("quantity").alias("QUANTITY"),
                        F.col("unit_price").alias("UNIT_PRICE"),
-                       F.col("price").alias("PRICE"))
+                       F.col("price").alias("PRICE"),
+                       *[c for c in carried if c in lines.columns])
                .join(items, "MENU_ITEM_ID"))
-    hdr = sellable_headers(headers, truck, franchise, locations)
+    hdr = sellable_headers(headers, truck, franchise, locations, carried)
     view = ln.join(hdr, "ORDER_ID").withColumn("ORDER_TS_DATE", F.to_date("ORDER_TS"))
-    return view.select(*VIEW_COLUMNS)
+    return view.select(*VIEW_COLUMNS, *carried)
 
 
 def pos_flattened(order_detail: DataFrame, order_header: DataFrame, truck: DataFrame,

@@ -32,7 +32,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,6 +55,7 @@ from galley.plans.flattened import (
     current_order_headers,
     current_order_lines,
     flatten,
+    line_versions,
     pos_flattened,
 )
 from galley.plans.metrics import METRIC_KEYS, attach_weather, sales_by_group
@@ -155,16 +156,57 @@ def view_for_lines(src: Sources, line_ids: DataFrame, snapshot: int | None,
 
 def view_changes(src: Sources, old_year: int | None, new_year: int | None) -> DataFrame:
     """Net changes of the flattened view between deliveries up to ``old_year``
-    (None: no old snapshot, every row is an insert) and up to ``new_year``."""
-    ids = affected_line_ids(_years(src.order_detail, None, new_year),
-                            _years(src.order_detail, old_year, new_year),
-                            _years(src.order_header, old_year, new_year))
-    new = view_for_lines(src, ids, new_year)
-    if old_year is None:
-        old = new.limit(0)
-    else:
-        old = view_for_lines(src, ids, old_year)
-    return keyed_changes(old, new, [VIEW_KEY])
+    (None: no old snapshot, every row is an insert) and up to ``new_year``.
+
+    Lines and headers are read and joined once. A version of a line is in a
+    snapshot if it is current there and its header has been delivered. Versions
+    in both snapshots are no change.
+    """
+    columns = ["order_detail_id", "order_id", "menu_item_id", "line_number", "quantity", "unit_price", "price"]
+    version = lambda row, old, new: F.struct(row.alias("line"), F.lit(old).alias("_in_old"), F.lit(new).alias("_in_new"))
+    old, new = F.col("_old"), F.col("_new")
+    versions = F.when(old.eqNullSafe(new), F.array(version(new, True, True))).when(
+        old.isNull(), F.array(version(new, False, True))).otherwise(
+        F.array(version(old, True, False), version(new, False, True)))
+    lines = (line_versions(src.order_detail, old_year, new_year, columns)
+             .select(F.explode(versions).alias("v")).select("v.line.*", "v._in_old", "v._in_new"))
+    headers = (_years(src.order_header, None, new_year).groupBy("order_id", *VIEW_HEADER_COLUMNS)
+               .agg(F.min("year").alias("_since")))
+    view = flatten(lines, headers, src.truck, src.franchise, src.locations, src.menu, ["_in_old", "_in_new", "_since"])
+    known = F.lit(False) if old_year is None else F.col("_since") <= old_year
+    changed = view.withColumn("_in_old", F.col("_in_old") & known).where("_in_old != _in_new")
+    both = F.count(F.lit(1)).over(Window.partitionBy(VIEW_KEY)) > 1
+    return changed.select(*VIEW_COLUMNS, F.when(F.col("_in_new"), "INSERT").otherwise("DELETE").alias(ACTION),
+                          both.alias(IS_UPDATE))
+
+
+class ViewReader:
+    """Reads each change of the flattened view once, by delivery year.
+
+    Changes are written to a folder of their own before the position moves past
+    them. A reader that stops between the two gets the same changes again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, start: int | None = None):
+        self.spark, self.path, self.start = spark, path.rstrip("/"), start
+        self.log = ProgressLog(spark, f"{self.path}/progress")
+
+    def position(self) -> int | None:
+        """The last delivery year read; None before a first read of everything."""
+        read = self.log.records()
+        return int(read[-1]["batch"]) if read else self.start
+
+    def read(self, src: Sources, year: int) -> DataFrame:
+        """The net changes since the position up to ``year``, which becomes the
+        position; none if it has been read already."""
+        position = self.position()
+        changes = view_changes(src, position, year)
+        if position is not None and year <= position:
+            return changes.limit(0)
+        path = fresh_folder(self.path, "changes")
+        changes.write.parquet(path)
+        self.log.record("view", str(year), "read", path)
+        return self.spark.read.schema(changes.schema).parquet(path)
 
 
 Hook = Callable[[str, str], None]

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galley.operators.changes import keyed_changes
+from galley.operators.changes import changes_of_pairs
 from galley.operators.upsert import upsert
 from galley.plans.flattened import (
     CURRENT_LINES_SQL,
@@ -15,23 +15,16 @@ from galley.plans.flattened import (
     LINE_COLUMNS,
     current_order_lines,
     flattened_view_sql_up_to,
+    line_versions,
 )
 
 
 def current_line_changes(order_detail: DataFrame, old_year: int, new_year: int) -> DataFrame:
     """Net changes of the current lines between deliveries up to ``old_year``
     and up to ``new_year``, keyed by order_detail_id; ``year`` alone does not
-    make a change. Only ids delivered in between can differ, so both
-    snapshots are cut to those ids before the keyed diff."""
-    ids = (order_detail.where((F.col("year") > old_year) & (F.col("year") <= new_year))
-                       .select("order_detail_id").distinct())
-    old = current_order_lines(order_detail.where(F.col("year") <= old_year)
-                              .join(ids, "order_detail_id", "left_semi"))
-    new = current_order_lines(order_detail.where(F.col("year") <= new_year)
-                              .join(ids, "order_detail_id", "left_semi"))
+    make a change. Both versions of a line come from one pass over the lines."""
     payload = [c for c in LINE_COLUMNS if c not in ("order_detail_id", "year")]
-    return keyed_changes(old.select(*LINE_COLUMNS), new.select(*LINE_COLUMNS),
-                         ["order_detail_id"], compare=payload)
+    return changes_of_pairs(line_versions(order_detail, old_year, new_year, LINE_COLUMNS), LINE_COLUMNS, payload)
 
 
 def upsert_delivery(order_detail: DataFrame, target_year: int, source_year: int,

@@ -164,6 +164,16 @@ def test_view_changes_first_read_is_all_inserts(spark):
     assert sorted(r.ORDER_DETAIL_ID for r in rows) == [1, 2, 3, 4]
 
 
+def test_a_view_reader_gets_each_change_once(spark, scratch):
+    src = deliveries(spark)
+    first = inc.ViewReader(spark, scratch).read(src, 2021)
+    assert sorted(r.ORDER_DETAIL_ID for r in first.collect()) == [1, 2, 3, 4]
+    later = inc.ViewReader(spark, scratch)
+    assert diff_rows(spark_rows(later.read(src, 2024)), spark_rows(inc.view_changes(src, 2021, 2024))) == ""
+    assert later.position() == 2024
+    assert inc.ViewReader(spark, scratch).read(src, 2024).count() == 0
+
+
 def test_yearly_refresh_on_odd_tables_keeps_orders_and_waiting_lines_exact(spark, data_root, scratch):
     from galley import jobs
     from galley.plans.flattened import current_order_headers, current_order_lines, pos_flattened

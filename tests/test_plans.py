@@ -5,6 +5,7 @@ import pytest
 
 from galley import jobs
 from galley.operators.maintain import partition_rows
+from galley.plans import incremental as inc
 from galley.schemas import METRICS_SCHEMA
 from galley.sources.store import month_key
 
@@ -65,3 +66,10 @@ def test_batch_plans_stay_in_the_jvm_without_cartesian_joins(spark, data_root, n
     job, _ = CASES[name]
     plan = plan_text(job(spark, f"{data_root}/sf0.001"))
     assert not [b for b in BANNED if b in plan]
+
+
+def test_changes_read_order_lines_once(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    view = inc.view_changes(jobs.sources(spark, root), 2021, 2024)
+    for changes in (jobs.table_changes(spark, root), view):
+        assert plan_text(changes).count("order_detail.parquet") == 1

@@ -182,8 +182,8 @@ def gradients(weights: dict[str, np.ndarray], slots: np.ndarray, earlier: np.nda
     d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, share.transpose(0, 2, 1) @ d_hidden
     d_e = d_hidden + d_q @ weights["query"].T
     d_s = d_k @ weights["key"].T + d_v @ weights["value"].T
+    d_s[:, BLOCK:] += d_e  # each window of keys ends with the queries' own block
     embed = np.zeros_like(weights["embed"])
-    np.add.at(embed, slots.reshape(-1), flat(d_e))
     np.add.at(embed, seen.reshape(-1), flat(d_s))
     near = np.bincount(DISTANCE[~AHEAD], d_scores.sum(axis=0)[~AHEAD], 2 * BLOCK)
     return -float(log_p[known, target[known]].mean()), {

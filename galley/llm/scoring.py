@@ -28,8 +28,7 @@ from galley.llm.tokens import END_ID, ID, N_IDS, encoder, vocabulary_file
 from galley.sources.tables import read_table
 
 FOLDS, HELD_OUT = 7, 2
-# The network sees one in so many training documents in each round of training.
-TRAINING_SHARE = 48
+# The network sees every training document once, in one of so many rounds of training.
 ROUNDS = 2
 # Counted like a word at the end of every text; words have no spaces.
 END = " "
@@ -46,7 +45,7 @@ def encoded(docs: DataFrame, vocabulary: str) -> DataFrame:
         chunk = TaskContext.get().partitionId() << 32
         for batch in tx.chunks(batches):
             doc_ids = batch.column("doc_id")
-            # The remainder by FOLDS sets texts aside; the rest of the checksum picks training texts.
+            # The remainder by FOLDS sets texts aside; the rest of the checksum picks the round.
             folds = np.array([zlib.crc32(str(i).encode()) for i in doc_ids.to_pylist()], np.int64)
             ids, id_bounds = encoder(vocabulary).encode(batch.column("text"))
             data, bounds = tx.column_bytes(batch.column("text"))
@@ -149,8 +148,8 @@ def _ids(chunks: DataFrame) -> DataFrame:
 
 
 def trained(chunks: DataFrame, words: attention.Vocabulary, prior: attention.Prior) -> dict[str, np.ndarray]:
-    """The network's weights. In each round every task trains on its own part of
-    the sample, and the results are averaged by their numbers of ids."""
+    """The network's weights. The rounds share out the training documents. In each,
+    every task trains on those it has, and the results are averaged by their numbers of ids."""
     weights = attention.new_weights()
     for turn in range(ROUNDS):
         sums = _ids(chunks).mapInArrow(_trainer(weights, words, prior, turn), "i long, value double, n double")
@@ -168,7 +167,7 @@ def _trainer(weights: dict[str, np.ndarray], words: attention.Vocabulary, prior:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, n = weights, 0
         for _, folds, ids, bounds in _texts(batches):
-            chosen = (folds % FOLDS != HELD_OUT) & (folds // FOLDS % TRAINING_SHARE == turn)
+            chosen = (folds % FOLDS != HELD_OUT) & (folds // FOLDS % ROUNDS == turn)
             lengths = np.diff(bounds)
             if chosen.any():
                 own = attention.train(own, words, prior, ids[np.repeat(chosen, lengths)],

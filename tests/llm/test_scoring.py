@@ -5,7 +5,7 @@ from collections import Counter
 
 import numpy as np
 
-from galley.llm import attention
+from galley.llm import attention, scoring
 from galley.llm.scoring import scored
 from galley.llm.tokens import vocabulary_file
 from galley.sources.tables import read_table
@@ -27,6 +27,17 @@ def test_word_counts_equal_a_plain_count(spark):
     assert scored(empty(spark), vocabulary_file()).collect() == []
 
 
+def test_network_learns_from_every_training_text(spark):
+    chunks = scoring.encoded(documents(spark), vocabulary_file())
+    words = scoring.vocabulary_of(chunks)
+    prior = scoring.prior_of(chunks, words)
+    batches = chunks.toArrow().to_batches()
+    learnt = sum(part.column("n")[0].as_py() for turn in range(scoring.ROUNDS)
+                 for part in scoring._trainer(attention.new_weights(), words, prior, turn)(batches))
+    lengths = [(fold, n) for _, folds, _, bounds in scoring._texts(batches) for fold, n in zip(folds, np.diff(bounds))]
+    assert learnt == sum(n for fold, n in lengths if fold % scoring.FOLDS != scoring.HELD_OUT) > 0
+
+
 def test_probabilities_add_up_and_depend_only_on_the_text():
     draw = np.random.default_rng(0)
     ids = draw.integers(0, 3000, 500)

@@ -3,7 +3,8 @@
 A page is cut into lines, one per block element, and its markup dropped. Lines in
 menus, adverts and the like count as empty. The lengths of the others are summed
 over a sliding window of lines. Text begins where the sums surge and ends where
-they dive to nothing.
+they dive to nothing. Lines of articles weigh more, and short ones before a surge,
+such as titles, belong to its text. A gap sets articles apart from what is around.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from galley.sources.tables import read_table
 
 # Lines summed at each position.
 WINDOW = 3
-# Characters in a window at which text begins, on pages that don't mark their article.
+# Weight in a window at which text begins: one for each character, more in articles.
 SURGE = 80
+ARTICLE_WEIGHT = 2
 
 # Comments and elements whose content is no markup; an unclosed one runs to the end.
 RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|iframe|svg)\b[^>]*>"
@@ -60,9 +62,10 @@ class Line:
     links: int
 
     def weight(self) -> int:
-        """Its length; nothing for a row of links."""
-        menu = self.links > 1 and self.link_chars > 0.7 * len(self.text)
-        return 0 if menu and not self.in_article else len(self.text)
+        """Its length, raised in an article; nothing for a row of links outside."""
+        if self.in_article:
+            return ARTICLE_WEIGHT * len(self.text)
+        return 0 if self.links > 1 and self.link_chars > 0.7 * len(self.text) else len(self.text)
 
 
 def lines_of(page: str) -> list[Line]:
@@ -106,7 +109,10 @@ def lines_of(page: str) -> list[Line]:
             linked = not closing
             links += linked
         if name in ARTICLES:
+            outside = not articles
             articles = max(0, articles + (-1 if closing else 1))
+            if outside != (not articles):
+                lines += [Line("", False, 0, 0)] * WINDOW
         elif not closing and name not in NEVER_ASIDE and _furniture(name, tag[3], articles > 0):
             close()
             skipped, depth = name, 1
@@ -129,15 +135,19 @@ def _furniture(name: str, attributes: str, in_article: bool) -> bool:
 def main_text(page: str | None) -> str:
     """The page's main text, its blocks joined by an empty line."""
     lines = lines_of(page or "")
-    marked = any(line.in_article and line.text for line in lines)
-    weights = [line.weight() if line.in_article or not marked else 0 for line in lines]
+    weights = [line.weight() for line in lines]
     sums = [sum(weights[i:i + WINDOW]) for i in range(len(weights))]
-    surge = 1 if marked else min(SURGE, max(sums, default=0))
-    kept, inside = [], False
+    surge = min(SURGE, max(sums, default=0))
+    kept, lead, inside = [], [], False
     for line, weight, total in zip(lines, weights, sums):
         inside = total > 0 if inside else total >= surge > 0
-        if inside and weight:
-            kept.append(line.text)
+        if not total:
+            lead = []
+        elif inside and weight:
+            kept += [*lead, line.text]
+            lead = []
+        elif weight and line.in_article:
+            lead.append(line.text)
     return "\n\n".join(kept)
 
 

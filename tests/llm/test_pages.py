@@ -16,6 +16,11 @@ PAGES = {
     "<script>var t='</p>';</script><!-- <p>no</p> --><main><p title='a>b'>yes &lt;i&gt;</main": "yes <i>",
     f"<div class=menu>Menu</div><div>{LONG}</div><p>Short end.</p><div id='cookie-notice'>We use cookies</div>":
         f"{LONG.strip()}\n\nShort end.",
+    # The body lies outside the articles, which only hold teasers.
+    f"<article><a href=/1>Teaser one</a></article><div>{LONG}</div><div>{LONG}</div><article><a href=/2>Teaser two</a></article>":
+        f"{LONG.strip()}\n\n{LONG.strip()}",
+    f"<div>Tagline</div><article><h1>Title</h1><p>By A<p>May<p>{LONG}</article><div>Imprint</div>":
+        f"Title\n\nBy A\n\nMay\n\n{LONG.strip()}",
     "<nav><a>never closed<article><p>text</p></article>": "text",
 }
 

@@ -31,9 +31,11 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "novel")
 
 SENSITIVE = r"passw(?:or)?d|passphrase|pwd|secret|token|api[ _-]?key|credential|bearer|private[ _-]?key|authorization"
-# A sensitive word and what follows it closely.
-CONTEXT = re.compile(rf"(?:{SENSITIVE}).{{0,60}}", re.IGNORECASE | re.ASCII | re.DOTALL)
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~!@$%^*-]{12,}")
+SENSITIVE_WORD = re.compile(SENSITIVE, re.IGNORECASE | re.ASCII)
+# Characters after each sensitive word in which a key may start.
+REACH = 60
+MIN_CANDIDATE = 12
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=~!@$%^*-]{{{MIN_CANDIDATE},}}")
 NEIGHBOURHOOD = 300
 # Bytes that a candidate adds to the compressed text, as a share of its own length.
 MIN_NOVELTY = 0.9
@@ -77,19 +79,23 @@ def base_spans(text: str) -> list[Span]:
 def novel_spans(text: str, known: list[Span]) -> list[Span]:
     """Incompressible strings of letters and digits near a sensitive word that
     do not touch a known span."""
-    found = {}
-    for context in CONTEXT.finditer(text):
-        for m in CANDIDATE.finditer(text, context.start()):
-            if m.start() >= context.end():
-                break
+    found: list[Span] = []
+    measured = set()
+    for word in SENSITIVE_WORD.finditer(text):
+        # Far enough to recognise a string that starts at the last character in reach.
+        for near in CANDIDATE.finditer(text, word.start(), word.end() + REACH + MIN_CANDIDATE - 1):
+            if near.start() in measured:
+                continue
+            measured.add(near.start())
+            m = CANDIDATE.match(text, near.start())
             start, end = m.span()
-            if (start in found or not re.search("[0-9]", m[0]) or not re.search("[A-Za-z]", m[0])
-                    or any(a < end and start < b for a, b, _ in known)):
+            if (not re.search("[0-9]", m[0]) or not re.search("[A-Za-z]", m[0])
+                    or found and start < found[-1][1] or any(a < end and start < b for a, b, _ in known)):
                 continue
             around = text[max(0, start - NEIGHBOURHOOD):start] + text[end:end + NEIGHBOURHOOD]
             if novelty(m[0], around) >= MIN_NOVELTY:
-                found[start] = (start, end, "novel")
-    return list(found.values())
+                found.append((start, end, "novel"))
+    return found
 
 
 def ordered(spans: list[Span]) -> list[Span]:

@@ -223,7 +223,7 @@ def collocations(docs: DataFrame, max_words: int = MAX_WORDS, min_count: int = M
     count again, texts may have any length, and an empty table gives no rows.
     """
     counts = written(phrase_counts(docs, max_words, min_count), "phrases")
-    totals = counts.where("size = 0").select("lang", F.col("n").alias("total"))
+    totals = written(counts.where("size = 0").select("lang", F.col("n").alias("total")), "totals")
     phrases = counts.where("size > 1").withColumn("words", F.split("phrase", " "))
     part = lambda start, length: F.array_join(F.slice("words", start, length), " ")
 

@@ -19,11 +19,13 @@ from galley.plans import baskets as bk
 from galley.plans import catalog as cat
 from galley.plans import conversions as cv
 from galley.plans import data_quality as dq
-from galley.plans import delivery_reports as dr
+from galley.plans import delivery_reports as dlr
+from galley.plans import dimension_refresh as dr
 from galley.plans import flattened as fl
 from galley.plans import forecast as fc
 from galley.plans import franchise_statement as fs
 from galley.plans import incremental as inc
+from galley.plans import late_weather as lw
 from galley.plans import metrics as mt
 from galley.plans import order_lines as ol
 from galley.plans import order_reports as orp
@@ -205,7 +207,7 @@ def late_arrivals_report(spark: SparkSession, root: str) -> DataFrame:
 
 def order_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return orp.order_total_reconciliation(read_table(spark, root, "order_header"),
-                                          current_order_lines(spark, root))
+                                          _current_lines(spark, root))
 
 
 def duplicate_rows_report(spark: SparkSession, root: str) -> DataFrame:
@@ -293,13 +295,21 @@ def _all_years(src: inc.Sources) -> int:
     return max(inc.delivery_years(src))
 
 
+def _named(spark: SparkSession, state: inc.RefreshState) -> inc.RefreshState:
+    """Show the refreshed tables under their catalog names."""
+    cat.publish_table(spark, cat.ORDERS_TABLE, state.orders_table)
+    if state.metrics_table.exists():
+        cat.publish_table(spark, cat.METRICS_TABLE, state.metrics_table)
+    return state
+
+
 def orders_update(spark: SparkSession, root: str, as_of: _dt.datetime | None = None,
                   state_dir: str | None = None) -> DataFrame:
     """One orders hop over every delivery from an empty start; returns ORDERS."""
     src = sources(spark, root)
     state = inc.RefreshState(spark, state_dir or new_run_dir(spark, "orders-update"))
     inc.orders_hop(spark, src, state, None, _all_years(src), as_of)
-    return state.orders()
+    return _named(spark, state).orders()
 
 
 def daily_city_metrics_update(spark: SparkSession, root: str, as_of: _dt.datetime | None = None,
@@ -310,7 +320,7 @@ def daily_city_metrics_update(spark: SparkSession, root: str, as_of: _dt.datetim
     last = _all_years(src)
     inc.orders_hop(spark, src, state, None, last, as_of)
     inc.metrics_hop(spark, src, state, last, as_of)
-    return state.metrics()
+    return _named(spark, state).metrics()
 
 
 def metrics_without_stamp(state: inc.RefreshState) -> DataFrame:
@@ -323,7 +333,7 @@ def incremental_refresh(spark: SparkSession, root: str, as_of: _dt.datetime | No
     src = sources(spark, root)
     state = inc.RefreshState(spark, state_dir or new_run_dir(spark, "refresh"))
     inc.refresh(spark, src, state, inc.yearly_batches(inc.delivery_years(src)), as_of, mode)
-    return metrics_without_stamp(state)
+    return metrics_without_stamp(_named(spark, state))
 
 
 def daily_city_metrics_delta_mode(spark: SparkSession, root: str,
@@ -332,6 +342,30 @@ def daily_city_metrics_delta_mode(spark: SparkSession, root: str,
     return incremental_refresh(spark, root, as_of, mode="delta")
 
 
+def refresh_status(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh everything, then report what each hop has logged about itself."""
+    src = sources(spark, root)
+    state = inc.RefreshState(spark, new_run_dir(spark, "refresh-status"))
+    inc.refresh(spark, src, state, inc.yearly_batches(inc.delivery_years(src)))
+    return inc.refresh_status(state)
+
+
+def dimension_change_refresh(spark: SparkSession, root: str, as_of: _dt.datetime | None = None) -> DataFrame:
+    """Carry yearly deliveries and dated dimension changes into ORDERS and the daily metrics."""
+    changes = {name: read_table(spark, root, f"{name}_changes") for name in inc.DIMENSION_COLUMNS}
+    state = inc.RefreshState(spark, new_run_dir(spark, "dimension-refresh"))
+    dr.refresh_with_dimensions(spark, sources(spark, root), changes, state, as_of)
+    return metrics_without_stamp(_named(spark, state))
+
+
+def late_weather_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Daily metrics whose weather comes month by month, after all sales."""
+    src = sources(spark, root)
+    state = inc.RefreshState(spark, new_run_dir(spark, "late-weather"))
+    lw.refresh_by_month(spark, src, state, first_stamp=_dt.datetime(2019, 1, 1))
+    return _named(spark, state).metrics()
+
+
 def refresh_skip_when_empty(spark: SparkSession, root: str,
                             as_of: _dt.datetime | None = None) -> DataFrame:
     """Refresh everything, then refresh again with nothing new, and report
@@ -352,7 +386,7 @@ def refresh_skip_when_empty(spark: SparkSession, root: str,
                             ("daily_city_metrics", ["DATE", "CITY_NAME", "COUNTRY_DESC"],
                              state.metrics())):
         job = "orders" if name == "orders" else "metrics"
-        written = any(r["job"] == job and r["step"] == "staged" for r in new_steps)
+        written = any(r["job"] == job and r["step"] == "published" for r in new_steps)
         old = spark.read.parquet(before[name])
         cond = _reduce(lambda a, b: a & b, [old[k].eqNullSafe(now[k]) for k in keys])
         joined = old.alias("o").join(now.alias("n"), cond, "full_outer")
@@ -440,7 +474,7 @@ def analytics_functions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lines_waiting_for_header(spark: SparkSession, root: str) -> DataFrame:
-    return dr.lines_waiting_for_header(*_read(spark, root, ["order_detail", "order_header"]))
+    return dlr.lines_waiting_for_header(*_read(spark, root, ["order_detail", "order_header"]))
 
 
 def delivery_change_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -450,4 +484,4 @@ def delivery_change_summary(spark: SparkSession, root: str) -> DataFrame:
     for year in inc.delivery_years(src):
         changes[year] = inc.view_changes(src, previous, year)
         previous = year
-    return dr.delivery_change_summary(changes)
+    return dlr.delivery_change_summary(changes)

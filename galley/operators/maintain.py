@@ -6,10 +6,8 @@ Two kinds of maintenance share one restartable protocol:
 * ``replace_groups`` - replace whole groups (rows sharing a group key) with
   freshly computed rows, dropping groups that no longer have any.
 
-Both stage the complete new content of every touched partition in a fresh
-folder, record that in the progress log, then publish it with a dynamic
-partition overwrite. A rerun after a stop reuses the staged content, and
-publishing the same content twice is harmless.
+Both write the complete new content of every touched month, which then takes
+the old one's place in one step. A rerun after that step does nothing.
 """
 
 from __future__ import annotations
@@ -22,16 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from galley.operators.changes import apply_changes
-from galley.sources.store import (
-    PARTITION_COLUMN,
-    ProgressLog,
-    fresh_folder,
-    month_key,
-    path_exists,
-    publish_partitions,
-    read_keyed_table,
-    with_partition,
-)
+from galley.sources.store import MonthlyTable, ProgressLog, month_key
 
 Hook = Callable[[str, str], None]
 
@@ -59,76 +48,25 @@ def touched_months(df: DataFrame, date_col: Column | str) -> list[int | None]:
     return [r[0] for r in df.select(month_key(date_col).alias("m")).distinct().collect()]
 
 
-def in_months(months: list[int | None]) -> Column:
-    known = [m for m in months if m is not None]
-    cond = F.col(PARTITION_COLUMN).isin(known) if known else F.lit(False)
-    if None in months:
-        cond = cond | F.col(PARTITION_COLUMN).isNull()
-    return cond
-
-
-def partition_rows(spark: SparkSession, path: str, schema: T.StructType,
-                   months: list[int | None]) -> DataFrame:
-    """Rows of the given partitions only (pruned at the scan)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return (spark.read.schema(with_partition(schema)).parquet(path)
-                 .where(in_months(months)).select(*schema.names))
-
-
 def null_safe_match(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]]) -> Column:
     return reduce(lambda a, b: a & b, [left[lk].eqNullSafe(right[rk]) for lk, rk in keys])
 
 
-def _stage_and_publish(spark: SparkSession, log: ProgressLog, job: str, bid: str,
-                       table_path: str, schema: T.StructType, date_col: Column | str,
-                       months: list[int | None], merged: Callable[[], DataFrame],
-                       staging_root: str, on_step: Hook) -> None:
-    staged = log.find(job, bid, "staged")
-    if staged is None:
-        path = fresh_folder(f"{staging_root}/{job}", f"batch={bid}")
-        (merged().withColumn(PARTITION_COLUMN, month_key(date_col))
-                 .write.partitionBy(PARTITION_COLUMN).parquet(path))
-        log.record(job, bid, "staged", path)
-        staged = log.find(job, bid, "staged")
-        on_step(f"{job}_staged", bid)
-    rows = spark.read.schema(with_partition(schema)).parquet(staged["path"])
-    publish_partitions(spark, rows, table_path, months, spark.createDataFrame([], schema))
-    on_step(f"{job}_published", bid)
-
-
-def apply_keyed_changes(spark: SparkSession, log: ProgressLog, job: str, bid: str,
-                        table_path: str, schema: T.StructType, key: str,
-                        date_col: Column | str,
-                        changes: DataFrame, staging_root: str, on_step: Hook = no_hook) -> None:
+def apply_keyed_changes(table: MonthlyTable, bid: str, key: str, changes: DataFrame, on_step: Hook = no_hook) -> None:
     """Apply a saved change set (old and new images) to a keyed table."""
-    months = touched_months(changes, date_col)
+    months = touched_months(changes, table.date)
+    table.replace(bid, months, lambda: apply_changes(table.rows(months), changes, [key]), on_step)
 
-    def merged() -> DataFrame:
-        current = partition_rows(spark, table_path, schema, months)
-        return apply_changes(current, changes, [key])
 
-    _stage_and_publish(spark, log, job, bid, table_path, schema, date_col, months, merged,
-                       staging_root, on_step)
-
-
-def replace_groups(spark: SparkSession, log: ProgressLog, job: str, bid: str, table_path: str,
-                   schema: T.StructType, group_keys: list[str], date_col: Column | str,
-                   touched: DataFrame, fresh: Callable[[], DataFrame], staging_root: str,
-                   on_step: Hook = no_hook) -> None:
+def replace_groups(table: MonthlyTable, bid: str, group_keys: list[str], touched: DataFrame,
+                   fresh: Callable[[], DataFrame], on_step: Hook = no_hook) -> None:
     """Replace the ``touched`` groups (null-safe keys) with ``fresh()`` rows;
     a touched group without fresh rows disappears."""
-    months = touched_months(touched, date_col)
+    months = touched_months(touched, table.date)
 
     def merged() -> DataFrame:
-        current = partition_rows(spark, table_path, schema, months)
-        kept = current.join(touched, null_safe_match(current, touched,
-                                                     [(k, k) for k in group_keys]), "left_anti")
-        return kept.unionByName(fresh().select(*schema.names))
-
-    _stage_and_publish(spark, log, job, bid, table_path, schema, date_col, months, merged,
-                       staging_root, on_step)
-
+        current = table.rows(months)
+        same = null_safe_match(current, touched, [(k, k) for k in group_keys])
+        return current.join(touched, same, "left_anti").unionByName(fresh().select(*table.schema.names))
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return read_keyed_table(spark, path, schema)
+    table.replace(bid, months, merged, on_step)

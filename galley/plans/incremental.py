@@ -16,13 +16,13 @@ these years later are a further batch. Two hops run per batch, in order:
 A hop with nothing pending writes nothing. Every step that writes records
 itself in a progress log only after its write has committed, and writes go
 to a fresh folder per attempt, so a stop at any point is repaired by running
-again with the same inputs: finished steps are skipped, saved change sets and
-staged merges are reused, and publishing is idempotent. The change set of a
+again with the same inputs: finished steps are skipped and saved change sets
+are reused. The change set of a
 batch is saved *before* ORDERS is touched, so a retry never diffs against an
 already-updated ORDERS and loses the batch's changes.
 
-Tables are month-partitioned Parquet folders, and each publish rewrites only
-the months the batch touched.
+Tables are stored by month. A batch writes the months it touches anew, and they
+take the place of the old ones in one step.
 """
 
 from __future__ import annotations
@@ -42,7 +42,6 @@ from galley.operators.maintain import (
     apply_keyed_changes,
     no_hook,
     null_safe_match,
-    partition_rows,
     replace_groups,
     save_changes,
     touched_months,
@@ -63,7 +62,7 @@ from galley.plans.weather import daily_city_weather
 from galley.schemas import METRICS_SCHEMA, ORDERS_SCHEMA
 from galley.session import with_cached_plan_coalescing
 from galley.sources.raw_schemas import expected_struct
-from galley.sources.store import ProgressLog, fresh_folder, path_exists, read_keyed_table
+from galley.sources.store import MonthlyTable, ProgressLog, fresh_folder
 
 STAMP = "META_UPDATED_AT"
 # Current order lines whose order has no header yet, as delivered.
@@ -96,15 +95,24 @@ class RefreshState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.orders_path = f"{self.root}/harmonized/orders"
-        self.metrics_path = f"{self.root}/analytics/daily_city_metrics"
         self.progress = ProgressLog(spark, f"{self.root}/progress")
+        self.orders_table = MonthlyTable(self.progress, "orders", f"{self.root}/harmonized/orders", ORDERS_SCHEMA,
+                                         "ORDER_TS_DATE")
+        self.metrics_table = MonthlyTable(self.progress, "metrics", f"{self.root}/analytics/daily_city_metrics",
+                                          METRICS_SCHEMA, "DATE")
 
     def orders(self) -> DataFrame:
-        return read_keyed_table(self.spark, self.orders_path, ORDERS_SCHEMA)
+        return self.orders_table.rows()
 
     def metrics(self) -> DataFrame:
-        return read_keyed_table(self.spark, self.metrics_path, METRICS_SCHEMA)
+        return self.metrics_table.rows()
+
+    def orders_of(self, ids: DataFrame) -> DataFrame:
+        """Stored ORDERS rows of the lines in ``ids`` (``order_detail_id``). Their
+        months are looked up first, so that only these are read in full."""
+        ids = ids.select(F.col("order_detail_id").alias(VIEW_KEY))
+        places = self.orders().select(VIEW_KEY, "ORDER_TS_DATE").join(ids, VIEW_KEY, "left_semi")
+        return self.orders_table.rows(touched_months(places, "ORDER_TS_DATE")).join(ids, VIEW_KEY, "left_semi")
 
     def folder(self, kind: str, job: str, batch: str) -> str:
         return fresh_folder(f"{self.root}/{kind}/{job}", f"batch={batch}")
@@ -181,7 +189,12 @@ def view_changes(src: Sources, old_year: int | None, new_year: int | None) -> Da
 
 
 class ViewReader:
-    """Reads each change of the flattened view once, by delivery year.
+    """Reads each change of the flattened view once.
+
+    The position is the number of order rows that each delivery year held at the
+    last read, and the keys of these rows. Years with more rows now have news,
+    even if the reader is past them: their changes are found by comparing the view
+    over the rows known then with the view over all rows.
 
     Changes are written to a folder of their own before the position moves past
     them. A reader that stops between the two gets the same changes again.
@@ -197,16 +210,36 @@ class ViewReader:
         return int(read[-1]["batch"]) if read else self.start
 
     def read(self, src: Sources, year: int) -> DataFrame:
-        """The net changes since the position up to ``year``, which becomes the
-        position; none if it has been read already."""
+        """The net changes since the last read, up to ``year`` or the position, whichever is later."""
         position = self.position()
-        changes = view_changes(src, position, year)
-        if position is not None and year <= position:
-            return changes.limit(0)
+        year = year if position is None else max(year, position)
+        now = _snapshot(src, year)
+        rows = {str(y): n for y, n in now.order_detail.select("year").union(now.order_header.select("year"))
+                .groupBy("year").count().collect()}
+        last = self.log.records()[-1] if self.log.records() else None
+        grown = last is not None and any(
+            n != last["counts"].get(y, 0) for y, n in rows.items() if int(y) <= position)
+        if grown:
+            known = lambda df, name, keys: df.join(
+                self.spark.read.parquet(*[f"{r['path']}/{name}" for r in self.log.records()]), keys, "left_semi")
+            before = replace(now, order_detail=known(now.order_detail, "lines", ["order_detail_id", "year"]),
+                             order_header=known(now.order_header, "headers", ["order_id", "year"]))
+            views = [pos_flattened(s.order_detail, s.order_header, s.truck, s.franchise, s.locations, s.menu)
+                     for s in (before, now)]
+            changes = keyed_changes(*views, [VIEW_KEY])
+        else:
+            changes = view_changes(src, position, year)
+            if position is not None and year <= position:
+                changes = changes.limit(0)
         path = fresh_folder(self.path, "changes")
-        changes.write.parquet(path)
-        self.log.record("view", str(year), "read", path)
-        return self.spark.read.schema(changes.schema).parquet(path)
+        changes.write.parquet(f"{path}/changes")
+        if last is None or rows != last["counts"]:
+            new = _years(now.order_detail, None if grown or last is None else position, year)
+            new.select("order_detail_id", "year").write.parquet(f"{path}/lines")
+            new = _years(now.order_header, None if grown or last is None else position, year)
+            new.select("order_id", "year").write.parquet(f"{path}/headers")
+            self.log.record("view", str(year), "read", path, counts=rows)
+        return self.spark.read.schema(changes.schema).parquet(f"{path}/changes")
 
 
 Hook = Callable[[str, str], None]
@@ -224,7 +257,7 @@ def save_view_changes(spark: SparkSession, state: RefreshState, src: Sources,
     rows of those lines. The change set is written before ORDERS is touched,
     so a retry reuses it instead of diffing against an updated ORDERS."""
     cached: list[DataFrame] = []
-    first_load = not path_exists(spark, state.orders_path)
+    first_load = not state.orders_table.exists()
 
     def compute() -> DataFrame:
         if first_load:
@@ -237,10 +270,7 @@ def save_view_changes(spark: SparkSession, state: RefreshState, src: Sources,
         ids = affected_line_ids(src.order_detail, delta_detail, delta_header).persist()
         cached.append(ids)
         new = view_for_lines(src, ids, None, cached).withColumn(STAMP, stamp(as_of))
-        old = state.orders().join(ids.withColumnRenamed("order_detail_id", VIEW_KEY), VIEW_KEY,
-                                  "left_semi")
-        return keyed_changes(old, new.select(*ORDERS_SCHEMA.names), [VIEW_KEY],
-                             compare=[c for c in VIEW_COLUMNS if c != VIEW_KEY])
+        return _orders_changes(state, ids, new)
 
     try:
         return save_changes(spark, state.progress, "orders", bid, compute,
@@ -250,13 +280,20 @@ def save_view_changes(spark: SparkSession, state: RefreshState, src: Sources,
             df.unpersist()
 
 
+def _orders_changes(state: RefreshState, ids: DataFrame, new: DataFrame) -> DataFrame:
+    """Changes that turn the stored ORDERS rows of the lines ``ids`` into ``new``."""
+    return keyed_changes(state.orders_of(ids), new.select(*ORDERS_SCHEMA.names), [VIEW_KEY],
+                         compare=[c for c in VIEW_COLUMNS if c != VIEW_KEY])
+
+
 def _record_changes(state: RefreshState, bid: str, path: str) -> None:
     """Record a written change set, unless it holds two different rows for one
     line: then it raises, ORDERS stays as it is and the batch stays pending."""
     changes = state.spark.read.schema(CHANGES_SCHEMA).parquet(path)
     inserts = changes.where(F.col(ACTION) == "INSERT").drop(ACTION, IS_UPDATE)
     repeated = inserts.groupBy(VIEW_KEY).count().where("count > 1").select(VIEW_KEY)
-    reject_duplicate_keys(inserts.join(repeated, VIEW_KEY, "left_semi"), [VIEW_KEY])
+    if not repeated.isEmpty():
+        reject_duplicate_keys(inserts.join(repeated, VIEW_KEY, "left_semi"), [VIEW_KEY])
     state.progress.record("orders", bid, "changes", path, changes.count())
 
 
@@ -272,8 +309,7 @@ def publish_orders(spark: SparkSession, state: RefreshState, bid: str,
     rows = int(saved["rows"])
     if rows > 0:
         changes = spark.read.schema(CHANGES_SCHEMA).parquet(saved["path"])
-        apply_keyed_changes(spark, log, "orders", bid, state.orders_path, ORDERS_SCHEMA,
-                            VIEW_KEY, "ORDER_TS_DATE", changes, f"{state.root}/staging", on_step)
+        apply_keyed_changes(state.orders_table, bid, VIEW_KEY, changes, on_step)
     log.record("orders", bid, "done", rows=rows)
     return rows
 
@@ -294,7 +330,7 @@ def _with_stamp_and_inserts(view: DataFrame, as_of: dt.datetime | None) -> DataF
 def save_delivery_changes(spark: SparkSession, state: RefreshState, src: Sources,
                           delta_detail: DataFrame, delta_header: DataFrame, bid: str,
                           as_of: dt.datetime | None, ascending: bool,
-                          on_step: Hook = no_hook) -> dict:
+                          on_step: Hook = no_hook, old_dims: dict[str, DataFrame] | None = None) -> dict:
     """Compute and save, once, a delivery's ORDERS change set and the lines
     left waiting for their header.
 
@@ -306,8 +342,9 @@ def save_delivery_changes(spark: SparkSession, state: RefreshState, src: Sources
       it can change are those waiting for a header it brings, which are kept
       in the small waiting table. The order-line history is not read at all;
       headers are looked up in history only for late lines of older orders;
-    * otherwise (a replay or an out-of-order delivery): the affected lines are
-      recomputed from all delivered rows, and the waiting table is rebuilt.
+    * otherwise (a replay, an out-of-order delivery, or new versions of the
+      dimension rows in ``old_dims``): the affected lines are recomputed from all
+      delivered rows, and the waiting table is rebuilt.
 
     Both outputs are written to fresh folders before ORDERS is touched and
     recorded together, so a retry reuses them."""
@@ -325,12 +362,12 @@ def save_delivery_changes(spark: SparkSession, state: RefreshState, src: Sources
 
     dims = (src.truck, src.franchise, src.locations, src.menu)
     try:
-        if previous is None and not path_exists(spark, state.orders_path):
+        if previous is None and not state.orders_table.exists():
             lines = keep(current_order_lines(src.order_detail))
             headers = keep(current_order_headers(src.order_header, VIEW_HEADER_COLUMNS))
             changes = _with_stamp_and_inserts(flatten(lines, headers, *dims), as_of)
             waiting = lines.join(headers.select("order_id"), "order_id", "left_anti")
-        elif ascending and previous is not None:
+        elif ascending and previous is not None and not old_dims:
             delivered = keep(current_order_lines(delta_detail))
             waited = spark.read.schema(WAITING_SCHEMA).parquet(previous["path"])
             new_orders = delta_header.select("order_id").distinct()
@@ -343,20 +380,17 @@ def save_delivery_changes(spark: SparkSession, state: RefreshState, src: Sources
                 src.order_header.select("order_id", *VIEW_HEADER_COLUMNS)
                    .join(older, "order_id", "left_semi")).distinct())
             new = flatten(lines, headers, *dims).withColumn(STAMP, stamp(as_of))
-            ids = lines.select(F.col("order_detail_id").alias(VIEW_KEY))
-            old = state.orders().join(ids, VIEW_KEY, "left_semi")
-            changes = keyed_changes(old, new.select(*ORDERS_SCHEMA.names), [VIEW_KEY],
-                                    compare=[c for c in VIEW_COLUMNS if c != VIEW_KEY])
+            changes = _orders_changes(state, lines, new)
             waiting = (waited.join(lines.select("order_detail_id"), "order_detail_id", "left_anti")
                              .unionByName(lines.join(headers.select("order_id"), "order_id",
                                                      "left_anti")))
         else:
-            ids = keep(affected_line_ids(src.order_detail, delta_detail, delta_header))
+            ids = affected_line_ids(src.order_detail, delta_detail, delta_header)
+            if old_dims:
+                ids = ids.unionByName(lines_of_dimension_changes(src, old_dims)).distinct()
+            ids = keep(ids)
             new = view_for_lines(src, ids, None, cached).withColumn(STAMP, stamp(as_of))
-            old = state.orders().join(ids.withColumnRenamed("order_detail_id", VIEW_KEY),
-                                      VIEW_KEY, "left_semi")
-            changes = keyed_changes(old, new.select(*ORDERS_SCHEMA.names), [VIEW_KEY],
-                                    compare=[c for c in VIEW_COLUMNS if c != VIEW_KEY])
+            changes = _orders_changes(state, ids, new)
             waiting = current_order_lines(src.order_detail).join(
                 current_order_headers(src.order_header, []), "order_id", "left_anti")
         waiting_path = state.folder("waiting", "orders", bid)
@@ -382,9 +416,13 @@ def batches_of(log: ProgressLog, name: str) -> list[str]:
 
 @with_cached_plan_coalescing
 def orders_hop(spark: SparkSession, src: Sources, state: RefreshState, lo: int | None, hi: int,
-               as_of: dt.datetime | None = None, on_step: Hook = no_hook) -> int:
+               as_of: dt.datetime | None = None, on_step: Hook = no_hook,
+               old_dims: dict[str, DataFrame] | None = None) -> int:
     """Bring ORDERS up to deliveries (lo, hi]; returns the number of change rows.
 
+    ``old_dims`` holds the dimension tables of ``src`` as they were before this
+    batch, for those that have changed.
+
     Delivered files are never taken back, so years that hold another number of
     rows than a batch found there have news. These become a batch of their own,
     after any unfinished one. It compares the years' lines with ORDERS, and only
@@ -397,17 +435,18 @@ def orders_hop(spark: SparkSession, src: Sources, state: RefreshState, lo: int |
     if seen is None or seen["rows"] != delivered:
         pending.append(f"{hi}+{len(begun)}" if begun else str(hi))
         log.record("orders", pending[-1], scope, rows=delivered)
-    return sum(_apply_delivery(spark, src, state, lo, hi, bid, as_of, on_step) for bid in pending)
+    return sum(_apply_delivery(spark, src, state, lo, hi, bid, as_of, on_step, old_dims) for bid in pending)
 
 
 def _apply_delivery(spark: SparkSession, src: Sources, state: RefreshState, lo: int | None, hi: int,
-                    bid: str, as_of: dt.datetime | None, on_step: Hook) -> int:
+                    bid: str, as_of: dt.datetime | None, on_step: Hook,
+                    old_dims: dict[str, DataFrame] | None) -> int:
     applied = [int(r["batch"]) for r in state.progress.records()
                if r["job"] == "orders" and r["step"] == "done" and r["batch"].isdigit()]
     snapshot = max([hi] + applied)
     ascending = lo is not None and bool(applied) and max(applied) <= lo < hi
     save_delivery_changes(spark, state, _snapshot(src, snapshot), _years(src.order_detail, lo, hi),
-                          _years(src.order_header, lo, hi), bid, as_of, ascending, on_step)
+                          _years(src.order_header, lo, hi), bid, as_of, ascending, on_step, old_dims)
     return publish_orders(spark, state, bid, on_step)
 
 
@@ -455,21 +494,65 @@ def _refresh_metrics(spark: SparkSession, src: Sources, state: RefreshState, bid
             # A group's rows share its date, so only the touched months of
             # ORDERS are read (partition pruning), not the whole table.
             if mode == "recompute":
-                months = touched_months(touched, "DATE")
-                basis = orders_in_groups(
-                    partition_rows(spark, state.orders_path, ORDERS_SCHEMA, months), touched)
+                basis = orders_in_groups(state.orders_table.rows(touched_months(touched, "DATE")), touched)
             else:
                 basis = changes
             dates = touched.select("DATE").where(F.col("DATE").isNotNull())
             weather = daily_city_weather(src.history_day, src.postal_codes, src.country, dates)
             return attach_weather(sales_by_group(basis), weather).withColumn(STAMP, stamp(as_of))
 
-        replace_groups(spark, log, "metrics", bid, state.metrics_path, METRICS_SCHEMA,
-                       METRIC_KEYS, "DATE", touched, fresh, f"{state.root}/staging", on_step)
+        replace_groups(state.metrics_table, bid, METRIC_KEYS, touched, fresh, on_step)
+        _record_groups(state, bid, changes)
     log.record("metrics", bid, "done", rows=rows)
     return rows
 
 
+def _record_groups(state: RefreshState, bid: str, changes: DataFrame) -> None:
+    """Log what became of each metric group that the batch touched, and how many change rows it has."""
+    groups = changes.groupBy(F.col("ORDER_TS_DATE").alias("DATE"), F.col("PRIMARY_CITY").alias("CITY_NAME"),
+                             F.col("COUNTRY").alias("COUNTRY_DESC")).agg(F.count("*").alias("change_rows"))
+    stored = state.metrics_table.rows(touched_months(groups, "DATE")).select(*METRIC_KEYS, F.lit(True).alias("stored"))
+    outcome = groups.join(stored, null_safe_match(groups, stored, [(k, k) for k in METRIC_KEYS]), "left").select(
+        *[groups[k] for k in METRIC_KEYS], "change_rows", F.when(F.col("stored"), "written").otherwise("removed").alias("action"))
+    path = state.folder("groups", "metrics", bid)
+    outcome.write.parquet(path)
+    state.progress.record("metrics", bid, "groups", path)
+
+
+def refresh_status(state: RefreshState) -> DataFrame:
+    """What each batch did, as its hops have logged it.
+
+    One row per delivery year for the orders hop, and one per metric group that
+    the metrics hop wrote or removed; a hop that touched nothing or has not
+    finished has one row without group. Later batches of a year, which bring rows
+    that came late to it, are added to the first.
+    """
+    log, spark = state.progress, state.spark
+    schema = "delivery_year int, hop string, batch int, finished boolean, change_rows long"
+    hops, groups = [], []
+    begun = dict.fromkeys(r["batch"] for r in log.records() if r["job"] == "orders")
+    for number, bid in enumerate(begun):
+        year = int(bid.partition("+")[0])
+        for job, hop in (("orders", "orders"), ("metrics", "daily_city_metrics")):
+            done = log.find(job, bid, "done")
+            written = log.find(job, bid, "groups") if done else None
+            if written:
+                groups.append(spark.read.parquet(written["path"]).select(
+                    F.lit(year).alias("delivery_year"), F.lit(hop).alias("hop"), F.lit(number).alias("batch"),
+                    F.lit(True).alias("finished"), "change_rows", *METRIC_KEYS, "action"))
+            else:
+                hops.append((year, hop, number, done is not None, int(done["rows"]) if done and job == "orders" else 0))
+    found = spark.createDataFrame(hops, schema)
+    for rows in groups:
+        found = found.unionByName(rows, allowMissingColumns=True)
+    if not groups:
+        found = found.selectExpr("*", "date(null) DATE", "string(null) CITY_NAME", "string(null) COUNTRY_DESC", "string(null) action")
+    return (found.groupBy("delivery_year", "hop", F.col("DATE").alias("date"), F.col("CITY_NAME").alias("city_name"),
+                          F.col("COUNTRY_DESC").alias("country_desc"))
+                 .agg(F.min("finished").alias("finished"), F.sum("change_rows").alias("change_rows"),
+                      F.max_by("action", "batch").alias("action")))
+
+
 def delivery_years(src: Sources) -> list[int]:
     """The delivery folders present in the order tables, ascending."""
     years = (src.order_detail.select("year").union(src.order_header.select("year"))
@@ -503,9 +586,13 @@ def refresh(spark: SparkSession, src: Sources, state: RefreshState,
     return result
 
 
-# Dimension tables of the view and the key each is looked up by.
-DIMENSION_KEYS = {"truck": "truck_id", "franchise": "franchise_id", "locations": "location_id",
-                  "menu": "menu_item_id"}
+# The columns of each dimension table that the view uses; the first is the key it is looked up by.
+DIMENSION_COLUMNS = {
+    "truck": ["truck_id", "primary_city", "region", "country", "franchise_flag", "franchise_id"],
+    "franchise": ["franchise_id", "first_name", "last_name"],
+    "locations": ["location_id"],
+    "menu": ["menu_item_id", "truck_brand_name", "menu_type", "menu_item_name"],
+}
 
 
 def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -524,7 +611,8 @@ def lines_of_dimension_changes(src: Sources, old_dims: dict[str, DataFrame]) ->
     def changed(name: str) -> DataFrame | None:
         if name not in old_dims:
             return None
-        return changed_keys(old_dims[name], getattr(src, name), DIMENSION_KEYS[name])
+        columns = DIMENSION_COLUMNS[name]
+        return changed_keys(old_dims[name].select(*columns), getattr(src, name).select(*columns), columns[0])
 
     trucks = changed("truck")
     franchises = changed("franchise")
@@ -571,10 +659,7 @@ def dimension_hop(spark: SparkSession, src: Sources, state: RefreshState,
             ids = lines_of_dimension_changes(src, old_dims).persist()
             cached.append(ids)
             new = view_for_lines(src, ids, None, cached).withColumn(STAMP, stamp(as_of))
-            old = state.orders().join(ids.withColumnRenamed("order_detail_id", VIEW_KEY),
-                                      VIEW_KEY, "left_semi")
-            changes = keyed_changes(old, new.select(*ORDERS_SCHEMA.names), [VIEW_KEY],
-                                    compare=[c for c in VIEW_COLUMNS if c != VIEW_KEY])
+            changes = _orders_changes(state, ids, new)
             changes_path = state.folder("changes", "orders", bid)
             changes.write.parquet(changes_path)
         finally:

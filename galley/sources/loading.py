@@ -133,14 +133,16 @@ def _await_all(queries: list) -> None:
 
 def manifest_load(spark: SparkSession, layer: RawLayer, delivered: dict[str, str]) -> DataFrame:
     """Load the nine raw tables from their delivered folders; the yearly
-    tables first for the first years and then whole. Returns the row count
-    of each loaded table (lazily, from the tables themselves)."""
+    tables first for the first years and then whole, and name them in the
+    catalog. Returns the row count of each loaded table (lazily, from the tables
+    themselves)."""
     # Independent tables load concurrently; the yearly tables take their first
     # years before the whole table (the shared checkpoint skips loaded files).
     _await_all([start_table_load(spark, layer, name, delivered[name],
                                  FIRST_YEARS if name in YEARLY_TABLES else None)
                 for name in RAW_LAYOUT])
     _await_all([start_table_load(spark, layer, name, delivered[name]) for name in YEARLY_TABLES])
+    register_raw_tables(spark, loaded_tables(layer))
     counts = [layer.read(spark, name).agg(F.lit(name).alias("table_name"),
                                           F.count(F.lit(1)).alias("row_count"))
               for name in RAW_LAYOUT]
@@ -177,3 +179,12 @@ def load_new_files(spark: SparkSession, source_dir: str, table_path: str, checkp
 def loaded_tables(layer: RawLayer) -> dict[str, tuple[str, str, str]]:
     """source name -> (raw schema, table, folder) of every loaded table."""
     return {name: (*RAW_LAYOUT[name], layer.table_path(name)) for name in RAW_LAYOUT}
+
+
+def register_raw_tables(spark: SparkSession, tables: dict[str, tuple[str, str, str]]) -> None:
+    """Name loaded raw tables in their layer: ``source -> (schema, table,
+    folder)``. Each name is a view over the folder, so readers see exactly
+    the committed output of the loads."""
+    for schema, table, folder in tables.values():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{table} AS SELECT * FROM parquet.`{folder}`")

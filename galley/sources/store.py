@@ -1,10 +1,9 @@
-"""Keyed tables stored as plain, month-partitioned Parquet folders.
+"""Keyed tables stored as plain Parquet, one folder for each month.
 
-Upserts on plain Parquet are done by Spark's dynamic partition overwrite: a
-write replaces exactly the partitions present in the written frame and leaves
-all others alone. Writers never read and overwrite the same folder in one
-query; merged partitions are staged to a fresh folder first and published
-from there, so a publish that stops half-way can simply be repeated.
+Folders are never changed. A batch writes the months that it touches anew, and
+one record in the progress log puts them in the place of the old ones. A reader
+therefore sees a batch's changes whole or not at all, and a writer that stops
+leaves the table as it was.
 """
 
 from __future__ import annotations
@@ -12,12 +11,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PARTITION_COLUMN = "_month"
+NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 def month_key(date_col: Column | str) -> Column:
@@ -26,10 +27,6 @@ def month_key(date_col: Column | str) -> Column:
     return (F.year(d) * 100 + F.month(d)).cast("int").alias(PARTITION_COLUMN)
 
 
-def with_partition(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(PARTITION_COLUMN, T.IntegerType())])
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm
@@ -38,50 +35,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """A Spark write to ``path`` finished its job commit."""
-    return path_exists(spark, f"{path}/_SUCCESS")
-
-
-def read_keyed_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The rows of a month-partitioned table (without the partition column);
-    an absent table reads as empty, an unreadable one raises."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(with_partition(schema)).parquet(path).select(*schema.names)
-
-
-def publish_partitions(spark: SparkSession, staged: DataFrame, table_path: str,
-                       touched_months: list[int | None], empty_frame: DataFrame) -> None:
-    """Replace the touched partitions of a table with the staged rows.
-
-    ``staged`` holds the complete new content of every touched partition
-    (with the partition column). Touched partitions with no staged rows are
-    emptied with an empty overwrite of their folder.
-    """
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy(PARTITION_COLUMN).parquet(table_path))
-    present = staged_partitions(staged)
-    for month in touched_months:
-        if month in present:
-            continue
-        folder = "__HIVE_DEFAULT_PARTITION__" if month is None else str(month)
-        target = f"{table_path}/{PARTITION_COLUMN}={folder}"
-        if path_exists(spark, target):
-            empty_frame.limit(0).write.mode("overwrite").parquet(target)
-
-
-def staged_partitions(staged: DataFrame) -> set[int | None]:
-    """Partition values present in a file-backed frame, from its file list."""
-    found: set[int | None] = set()
-    marker = f"/{PARTITION_COLUMN}="
-    for f in staged.inputFiles():
-        if marker in f:
-            value = f.split(marker, 1)[1].split("/", 1)[0]
-            found.add(None if value == "__HIVE_DEFAULT_PARTITION__" else int(value))
-    return found
-
-
 def fresh_folder(base: str, name: str) -> str:
     """A never-used folder below ``base``: one per attempt, never reused."""
     return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex[:12]}"
@@ -136,9 +89,10 @@ class ProgressLog:
         return None
 
     def record(self, job: str, batch: str, step: str, path: str | None = None,
-               rows: int | None = None) -> None:
+               rows: int | None = None, **details: dict) -> None:
+        """Record a finished step, with ``details`` that only it has."""
         entry = dict(zip(PROGRESS_FIELDS, (job, batch, step, path, rows,
-                                           dt.datetime.now().isoformat())))
+                                           dt.datetime.now().isoformat()))) | details
         seq = len(self.records())
         name = f"{seq:08d}-{uuid.uuid4().hex[:8]}.json"
         tmp, fs = _filesystem(self.spark, f"{self.path}/_tmp-{name}")
@@ -151,3 +105,65 @@ class ProgressLog:
         if not fs.rename(tmp, final):
             raise OSError(f"could not record progress in {self.path}")
         self._cache.append(entry)
+
+
+class MonthlyTable:
+    """A table with the columns of ``schema``, stored by the month of ``date``.
+
+    ``job`` names it in the progress log. Its folders lie below ``path``."""
+
+    def __init__(self, log: ProgressLog, job: str, path: str, schema: T.StructType, date: Column | str):
+        self.spark, self.log, self.job = log.spark, log, job
+        self.path, self.schema, self.date = path.rstrip("/"), schema, date
+
+    def folders(self) -> dict[str, str]:
+        """Where each month's rows are, by the name of its partition."""
+        found: dict[str, str] = {}
+        for r in self.log.records():
+            if r["job"] == self.job and r["step"] == "published":
+                for month, filled in r["months"].items():
+                    found.pop(month, None)
+                    if filled:
+                        found[month] = f"{r['path']}/{PARTITION_COLUMN}={month}"
+        return found
+
+    def exists(self) -> bool:
+        return any(r["job"] == self.job and r["step"] == "published" for r in self.log.records())
+
+    def rows(self, months: list[int | None] | None = None) -> DataFrame:
+        """The table's rows, or only those of some months; other folders are not read."""
+        names = None if months is None else {_month_name(m) for m in months}
+        paths = [path for month, path in self.folders().items() if names is None or month in names]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def replace(self, bid: str, months: list[int | None], rows: Callable[[], DataFrame],
+                on_step: Callable[[str, str], None]) -> None:
+        """Put ``rows()`` in the place of all rows of the given months, once per batch."""
+        if self.log.find(self.job, bid, "published"):
+            return
+        path = f"{self.path}/{uuid.uuid4().hex[:8]}"
+        rows().withColumn(PARTITION_COLUMN, month_key(self.date)).write.partitionBy(PARTITION_COLUMN).parquet(path)
+        on_step(f"{self.job}_staged", bid)
+        written = _subfolders(self.spark, path)
+        self.log.record(self.job, bid, "published", path,
+                        months={m: f"{PARTITION_COLUMN}={m}" in written for m in map(_month_name, months)})
+        on_step(f"{self.job}_published", bid)
+
+    def location(self) -> str:
+        """One path pattern that matches the folders of this version and no others."""
+        writes: dict[str, list[str]] = {}
+        for month, folder in sorted(self.folders().items()):
+            writes.setdefault(folder.split("/")[-2], []).append(month)
+        parts = [f"{write}/{PARTITION_COLUMN}={{{','.join(months)}}}" for write, months in writes.items()]
+        return f"{self.path}/{{{','.join(parts)}}}" if parts else f"{self.path}/empty"
+
+
+def _month_name(month: int | None) -> str:
+    return NO_MONTH if month is None else str(month)
+
+
+def _subfolders(spark: SparkSession, path: str) -> set[str]:
+    root, fs = _filesystem(spark, path)
+    return {status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()}

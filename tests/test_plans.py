@@ -1,13 +1,16 @@
 """Physical plan checks: pruned scans, broadcast dimensions, map-side limits,
 partition pruning, and no Python or cartesian operators."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from galley import jobs
-from galley.operators.maintain import partition_rows
+from galley.operators.maintain import no_hook
 from galley.plans import incremental as inc
 from galley.schemas import METRICS_SCHEMA
-from galley.sources.store import month_key
+from galley.sources.store import MonthlyTable, ProgressLog
 
 
 def plan_text(df) -> str:
@@ -23,7 +26,7 @@ def test_flagship_plan_is_jvm_only_and_broadcasts_dimensions(spark, data_root):
 
 
 def test_current_lines_limit_before_the_shuffle(spark, data_root):
-    plan = plan_text(jobs.current_order_lines(spark, f"{data_root}/sf0.001"))
+    plan = plan_text(jobs._current_lines(spark, f"{data_root}/sf0.001"))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
@@ -38,12 +41,26 @@ def test_touched_partitions_are_pruned_at_the_scan(spark, scratch):
     rows = [(dt.date(2021, m, 1), "A", "B", None, None, None, None, None, None, None)
             for m in (1, 2, 3)]
     df = spark.createDataFrame(rows, METRICS_SCHEMA)
-    path = f"{scratch}/table"
-    df.withColumn("_month", month_key("DATE")).write.partitionBy("_month").parquet(path)
-    pruned = partition_rows(spark, path, METRICS_SCHEMA, [202102])
+    table = MonthlyTable(ProgressLog(spark, f"{scratch}/log"), "t", f"{scratch}/table", METRICS_SCHEMA, "DATE")
+    table.replace("1", [202101, 202102, 202103], lambda: df, no_hook)
+    pruned = table.rows([202102])
     assert pruned.count() == 1
-    scan = [ln for ln in plan_text(pruned).splitlines() if "FileScan" in ln][0]
-    assert "PartitionFilters: [" in scan and "_month" in scan.split("PartitionFilters:")[1]
+    assert {file.split("_month=")[1][:6] for file in pruned.inputFiles()} == {"202102"}
+
+
+def test_refresh_reads_only_the_months_of_changed_lines(spark, scratch):
+    from tests.test_incremental import deliveries
+
+    src = deliveries(spark)
+    state = inc.RefreshState(spark, scratch)
+    march = src.order_header
+    may = march.withColumns({"order_id": F.col("order_id") + 100, "order_ts": F.expr("order_ts + interval 2 months")})
+    lines = src.order_detail.withColumns({"order_id": F.col("order_id") + 100, "order_detail_id": F.col("order_detail_id") + 100})
+    src = replace(src, order_header=march.unionByName(may), order_detail=src.order_detail.unionByName(lines))
+    inc.orders_hop(spark, src, state, None, 2021)
+    stored = state.orders_of(spark.createDataFrame([(101,)], "order_detail_id long"))
+    assert [r.ORDER_DETAIL_ID for r in stored.collect()] == [101]
+    assert {file.split("_month=")[1][:6] for file in stored.inputFiles()} == {"202105"}
 
 
 def test_item_pairs_never_join_an_order_with_itself(spark, data_root):

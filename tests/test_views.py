@@ -24,7 +24,6 @@ def test_published_views_match_the_plans(spark, data_root, scratch):
             df.write.parquet(path)
         delivered[name] = path
     loading.manifest_load(spark, layer, delivered)
-    cat.register_raw_tables(spark, loading.loaded_tables(layer))
     as_of = dt.datetime(2024, 3, 3, 8, 9, 10)
     cat.publish_harmonized_views(spark, as_of)
     read = {n: spark.read.parquet(f"{root}/{n}.parquet") for n in loading.RAW_LAYOUT}

@@ -20,7 +20,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
     """The documents with a number of its own for each row as ``doc_id``, which may
     be missing or repeated, and the given one as ``given_id``. Numbers depend on how
     rows are dealt over tasks, so they are written once."""
-    return written(docs.withColumns({"doc_id": F.monotonically_increasing_id(), "given_id": F.col("doc_id")}), "rows")
+    return written(docs.withColumns({"doc_id": F.monotonically_increasing_id(), "given_id": F.col("doc_id")}), "rows", "zstd")
 
 
 def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:

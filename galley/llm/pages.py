@@ -44,15 +44,18 @@ ASIDE = frozenset("nav aside form menu dialog button select".split())
 # Page furniture outside an article; within it, they hold its title or its author.
 FRAME = frozenset(["header", "footer"])
 
-LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
-# Words of class names, ids and roles that mark page furniture.
-FURNITURE = re.compile(r"""(?<![a-z])(?:ads?|advert\w*|adsense|banner|sponsor\w*|promo\w*|sidebar|side-bar|nav|navbar|
-    navigation|menu|breadcrumbs?|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscribe|signup|
-    login|search|share|sharing|social|related|recommended|comments?|commentlist|disqus|replies|widget|toolbar|
-    complementary|contentinfo|pagination|pager)(?![a-z])""", re.IGNORECASE | re.VERBOSE)
-FRAME_LABEL = re.compile(r"(?<![a-z])(?:header|footer|masthead|copyright)(?![a-z])", re.IGNORECASE)
-
+# A class name, id or role marks page furniture if it is made of these words, like "cookie-notice", ...
+FURNITURE = frozenset("""ad ads advert adverts advertisement advertising adsense banner sponsor sponsored sponsors promo
+    promotion sidebar nav navbar navigation menu breadcrumb breadcrumbs cookie cookies consent gdpr notice notices alert
+    popup modal overlay newsletter subscribe signup login search share sharing social related recommended comment comments
+    commentlist disqus replies widget widgets toolbar complementary contentinfo pagination pager""".split())
+FRAME_FURNITURE = frozenset(["header", "footer", "masthead", "copyright"])
+# ... and these, like "left-sidebar". With any other word it means something else: "has-sidebar", "social-policy".
+BESIDE = frozenset("""left right top bottom side primary secondary site page global main mobile desktop list area box block
+    bar buttons button links link icons items container wrapper wrap section form slot unit js""".split())
+WORDS = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]*")
 
 @dataclass
 class Line:
@@ -86,7 +89,9 @@ def lines_of(page: str) -> list[Line]:
 
     at = 0
     page = RAW.sub(" ", page)
-    for tag in TAG.finditer(page):
+    tags = list(TAG.finditer(page))
+    shares = _text_shares(page, tags)
+    for number, tag in enumerate(tags):
         if not skipped and tag.start() > at:
             parts.append(page[at:tag.start()])
             link_chars += linked * (tag.start() - at)
@@ -98,7 +103,8 @@ def lines_of(page: str) -> list[Line]:
             if depth and not (name in ARTICLES and not closing and not articles):
                 continue
             skipped, depth = "", 0
-            lines.append(Line("", False, 0, 0))
+            if not articles:
+                lines.append(Line("", False, 0, 0))
             if closing:
                 continue
         if name in BLOCKS:
@@ -113,7 +119,8 @@ def lines_of(page: str) -> list[Line]:
             articles = max(0, articles + (-1 if closing else 1))
             if outside != (not articles):
                 lines += [Line("", False, 0, 0)] * WINDOW
-        elif not closing and name not in NEVER_ASIDE and _furniture(name, tag[3], articles > 0):
+        elif not closing and name not in NEVER_ASIDE and _furniture(
+                name, tag[3], articles > 0, shares[number]):
             close()
             skipped, depth = name, 1
     if not skipped:
@@ -122,14 +129,36 @@ def lines_of(page: str) -> list[Line]:
     return lines
 
 
-def _furniture(name: str, attributes: str, in_article: bool) -> bool:
+def _text_shares(page: str, tags: list[re.Match]) -> list[float]:
+    """For each opening tag, its element's share of the page's characters outside tags."""
+    before, ends, unclosed = [0], list(range(len(tags))), {}
+    for number, tag in enumerate(tags):
+        start = tags[number - 1].end() if number else 0
+        before.append(before[-1] + len(page[start:tag.start()].strip()))
+        name = (tag[2] or "").lower()
+        if not tag[1]:
+            unclosed.setdefault(name, []).append(number)
+        elif unclosed.get(name):
+            ends[unclosed[name].pop()] = number
+    total = before[-1] + len(page[tags[-1].end():].strip()) if tags else 0
+    return [(before[end + 1] - before[number + 1]) / max(total, 1) for number, end in enumerate(ends)]
+
+
+def _furniture(name: str, attributes: str, in_article: bool, share: float) -> bool:
+    """Whether an element is page furniture by its name, or by its labels if it
+    does not hold most of the page's text."""
     if name in ASIDE or name in FRAME and not in_article:
         return True
     if not attributes:
         return False
-    labels = " ".join(LABEL.findall(attributes))
-    return bool(HIDDEN.search(attributes) or FURNITURE.search(labels)
-                or not in_article and FRAME_LABEL.search(labels))
+    if HIDDEN.search(attributes):
+        return True
+    marks = FURNITURE if in_article else FURNITURE | FRAME_FURNITURE
+    for label in " ".join(map("".join, LABEL.findall(attributes))).split():
+        words = {word.lower() for word in WORDS.findall(label)}
+        if words & marks and words <= marks | BESIDE:
+            return share <= 0.5
+    return False
 
 
 def main_text(page: str | None) -> str:
@@ -156,7 +185,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.
     A null or empty page, or one without text, has an empty text. Repeated rows
-    are repeated.
+    are repeated, pages may have any length, and an empty table gives no rows.
     """
     return (pages.select("page_id", "url", "html")
                  .mapInArrow(_extract, "page_id long, url string, text string, n_chars long"))

@@ -22,6 +22,14 @@ PAGES = {
     f"<div>Tagline</div><article><h1>Title</h1><p>By A<p>May<p>{LONG}</article><div>Imprint</div>":
         f"Title\n\nBy A\n\nMay\n\n{LONG.strip()}",
     "<nav><a>never closed<article><p>text</p></article>": "text",
+    # Class names that only contain the name of page furniture.
+    f"<div class='main-content has-sidebar'><p>{LONG}</p><p>End.</p></div><div class='left-sidebar'>{LONG}</div>":
+        f"{LONG.strip()}\n\nEnd.",
+    f"<body class='post social-policy'><p>{LONG}<p>End.": f"{LONG.strip()}\n\nEnd.",
+    # What holds most of the text is no furniture, whatever it is called.
+    f"<div class='related'>Other news</div><div id='page-widget'><p>{LONG}</p><p>{LONG}</p></div>": f"{LONG.strip()}\n\n{LONG.strip()}",
+    # Adverts do not end an article.
+    f"<article><p>{LONG}</p>{'<div class=ad><p>Buy!</p></div>' * 3}<p>The end.</p></article>": f"{LONG.strip()}\n\nThe end.",
 }
 
 
@@ -40,6 +48,7 @@ def pages(spark):
 def test_texts_of_a_table(spark):
     rows = {r.page_id: r.n_chars for r in main_texts(pages(spark)).collect()}
     assert rows[1] == 600 and rows[4] == 5 and rows[6] == 0
+    assert main_texts(pages(spark).limit(0)).collect() == []
 
 
 def test_archives_give_back_every_page(spark):

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galley.functions.registry import call_by_name, register_sql_functions
+from galley.operators.versions import version_history
 from galley.plans import approximate as ap
 from galley.plans import baskets as bk
 from galley.plans import catalog as cat
+from galley.plans import change_sets as cs
 from galley.plans import conversions as cv
 from galley.plans import data_quality as dq
 from galley.plans import delivery_reports as dlr
@@ -25,10 +27,12 @@ from galley.plans import flattened as fl
 from galley.plans import forecast as fc
 from galley.plans import franchise_statement as fs
 from galley.plans import incremental as inc
+from galley.plans import ingredients as ing
 from galley.plans import late_weather as lw
 from galley.plans import metrics as mt
 from galley.plans import order_lines as ol
 from galley.plans import order_reports as orp
+from galley.plans import restatements as rst
 from galley.plans import retention as rt
 from galley.plans import sales_reports as sr
 from galley.plans import users as us
@@ -358,6 +362,35 @@ def dimension_change_refresh(spark: SparkSession, root: str, as_of: _dt.datetime
     return metrics_without_stamp(_named(spark, state))
 
 
+def refresh_cleanup(spark: SparkSession, root: str, report_until: int = 2021) -> DataFrame:
+    """Refresh everything, let a report read the changes up to a delivery year, and
+    discard the change sets that nobody needs any more."""
+    src = sources(spark, root)
+    state = inc.RefreshState(spark, new_run_dir(spark, "refresh-cleanup"))
+    inc.refresh(spark, src, state, inc.yearly_batches(inc.delivery_years(src)))
+    cs.ChangeReader(state, "report").read_until(report_until)
+    return cs.clean_up(state, ["report"])
+
+
+def dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write the version history of each dimension table; returns all versions' days."""
+    found = []
+    for name in inc.DIMENSION_COLUMNS:
+        base, changes = _read(spark, root, [name, f"{name}_changes"])
+        history = _stored(spark, version_history(base, changes), f"{name}_history")
+        found.append(history.select(F.lit(name).alias("dimension"), F.col(base.columns[0]).alias("id"),
+                                    "valid_from", "valid_to", "changed_columns"))
+    return _reduce(DataFrame.unionByName, found)
+
+
+def ingredient_demand(spark: SparkSession, root: str) -> DataFrame:
+    return ing.ingredient_demand(_view(spark, root), read_table(spark, root, "menu"))
+
+
+def sales_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return rst.sales_restatements(*_read(spark, root, POS_INPUTS))
+
+
 def late_weather_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Daily metrics whose weather comes month by month, after all sales."""
     src = sources(spark, root)

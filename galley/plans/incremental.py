@@ -96,6 +96,8 @@ class RefreshState:
         self.spark = spark
         self.root = root.rstrip("/")
         self.progress = ProgressLog(spark, f"{self.root}/progress")
+        # Folders written by this object, the only ones that a clean-up removes.
+        self.made: set[str] = set()
         self.orders_table = MonthlyTable(self.progress, "orders", f"{self.root}/harmonized/orders", ORDERS_SCHEMA,
                                          "ORDER_TS_DATE")
         self.metrics_table = MonthlyTable(self.progress, "metrics", f"{self.root}/analytics/daily_city_metrics",
@@ -115,7 +117,9 @@ class RefreshState:
         return self.orders_table.rows(touched_months(places, "ORDER_TS_DATE")).join(ids, VIEW_KEY, "left_semi")
 
     def folder(self, kind: str, job: str, batch: str) -> str:
-        return fresh_folder(f"{self.root}/{kind}/{job}", f"batch={batch}")
+        path = fresh_folder(f"{self.root}/{kind}/{job}", f"batch={batch}")
+        self.made.add(path)
+        return path
 
 
 def _years(df: DataFrame, lo: int | None, hi: int | None) -> DataFrame:

@@ -167,3 +167,9 @@ def _month_name(month: int | None) -> str:
 def _subfolders(spark: SparkSession, path: str) -> set[str]:
     root, fs = _filesystem(spark, path)
     return {status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()}
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    folder, fs = _filesystem(spark, path)
+    fs.delete(folder, True)

@@ -24,6 +24,8 @@ from galley.sources.tables import read_table
 SEQUENCE = 2048
 # Token ids per shard: bounds the index that a task holds.
 SHARD_IDS = 1 << 21
+# Documents per shard, more or less: each one placed looks at all that are left.
+SHARD_DOCUMENTS = 8192
 # BM25's usual saturation and length normalisation.
 K1, B = 1.2, 0.75
 # Ids in more than one of so many documents have a row of weights for all
@@ -116,13 +118,14 @@ class Shard:
 
 def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Document ids, token ids and bounds of successive shards."""
-    held, size = [], 0
+    held, size, documents = [], 0, 0
     for batch in tx.chunks(batches, "ids"):
         held.append(batch)
         size += batch.column("ids").nbytes // 2
-        if size >= SHARD_IDS:
+        documents += batch.num_rows
+        if size >= SHARD_IDS or documents >= SHARD_DOCUMENTS:
             yield _shard(held)
-            held, size = [], 0
+            held, size, documents = [], 0, 0
     if held:
         yield _shard(held)
 

@@ -9,8 +9,10 @@ the members lie beside it.
 from __future__ import annotations
 
 import hashlib
+import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from datetime import datetime, timezone
 from itertools import groupby
 
 import pyarrow as pa
@@ -33,6 +35,8 @@ READ_BYTES = 1 << 20
 TASK_BYTES = 32 << 20
 GZIP = 31  # zlib's window setting for streams with a gzip header
 GAP = b"\r\n\r\n"
+LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d+)", re.IGNORECASE)
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 MEMBERS = "file string, at long, size long, record_id string"
 RECORDS = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
@@ -45,11 +49,16 @@ def record(fields: dict[str, object], payload: bytes) -> bytes:
     return "\r\n".join([*lines, f"Content-Length: {len(payload)}"]).encode() + GAP + payload + GAP
 
 
+def fields_of(data: bytes) -> dict[str, str]:
+    """The fields of one record by their names in lower case, in whatever order they come."""
+    lines = data[:data.index(GAP)].decode().split("\r\n")[1:]
+    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+
+
 def parse(data: bytes) -> tuple[dict[str, str], bytes]:
     """The fields and the payload of one record."""
-    head, _, rest = data.partition(GAP)
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    return fields, rest[:int(fields["Content-Length"])]
+    fields, start = fields_of(data), data.index(GAP) + len(GAP)
+    return fields, data[start:start + int(fields["content-length"])]
 
 
 def with_originals(pages: DataFrame) -> DataFrame:
@@ -70,6 +79,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write the pages to archives of one gzip stream each; returns their paths
     as ``file``. A page with a larger twin becomes a revisit of it, without payload."""
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         name, size, file, stream = f"pages-{TaskContext.get().partitionId():05d}.warc.gz", 0, None, None
         for chunk in tx.chunks(batches, "html"):
             if file is None:
@@ -79,6 +89,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 revisit = page["original"] not in (None, page["page_id"])
                 data = record({
                     "WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": f"<page:{page['page_id']}>",
+                    "WARC-Date": date, "WARC-Profile": SAME_PAYLOAD if revisit else None,
                     "WARC-Refers-To": f"<page:{page['original']}>" if revisit else None,
                     "WARC-Target-URI": None if page["url"] is None else " ".join(page["url"].split()),
                     "WARC-Payload-Digest": f"sha1:{page['digest']}", "X-Payload-Length": len(page["html"]),
@@ -111,8 +122,7 @@ def records_in(path: str) -> Iterator[bytes]:
                     inflate = zlib.decompressobj(GZIP)
             at = 0
             while (gap := held.find(GAP, at)) >= 0:
-                length = held.rfind(b"Content-Length: ", at, gap)
-                end = gap + len(GAP) + int(held[length + 16:gap]) + len(GAP)
+                end = gap + len(GAP) + int(LENGTH.search(held, at, gap)[1]) + len(GAP)
                 if end > len(held):
                     break
                 yield bytes(held[at:end])
@@ -137,7 +147,7 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                     stream = zlib.compressobj(6, zlib.DEFLATED, GZIP)
                     member = stream.compress(data) + stream.flush()
                     file.write(member)
-                    rows.append((path, at, len(member), parse_id(data)))
+                    rows.append((path, at, len(member), fields_of(data).get("warc-record-id")))
                     at += len(member)
             system, local = located(f"{path}.index")
             with system.open_output_stream(local) as index:
@@ -150,16 +160,12 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
     return written(spread.mapInArrow(rewrite, MEMBERS), "members")
 
 
-def parse_id(data: bytes) -> str:
-    start = data.index(b"WARC-Record-ID: ") + 16
-    return data[start:data.index(b"\r\n", start)].decode()
-
-
 def read_records(members: DataFrame, payloads: bool = True) -> DataFrame:
     """One row per member, read from its place in its archive.
 
     Digest and length are those of the full payload, also for a revisit, whose
-    own payload is empty. A payload that doesn't match its digest raises.
+    own payload is empty. A payload that doesn't match its digest raises. Records
+    of other archives have no ``page_id``, and the digest of what they hold.
     ``payload`` is null if ``payloads`` is false.
     """
     tasks = 1 + (members.agg(F.sum("size")).first()[0] or 0) // TASK_BYTES
@@ -168,7 +174,7 @@ def read_records(members: DataFrame, payloads: bool = True) -> DataFrame:
 
 
 def _reader(payloads: bool) -> Callable:
-    page = lambda name: int(name[6:-1]) if name and name != "<page:None>" else None
+    page = lambda name: int(name[6:-1]) if re.fullmatch(r"<page:-?\d+>", name or "") else None
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch.slice(i, 500) for batch in batches for i in range(0, batch.num_rows, 500)):
@@ -178,11 +184,13 @@ def _reader(payloads: bool) -> Callable:
                 with system.open_input_file(local) as file:
                     for row in members:
                         fields, payload = parse(zlib.decompress(file.read_at(row["size"], row["at"]), GZIP))
-                        digest, kind = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"]
-                        if kind == "response" and hashlib.sha1(payload).hexdigest() != digest:
+                        digest, kind, found = fields.get("warc-payload-digest", ""), fields["warc-type"], hashlib.sha1(payload)
+                        own = "x-payload-length" in fields
+                        digest = digest.removeprefix("sha1:") if own else found.hexdigest()
+                        if kind == "response" and found.hexdigest() != digest:
                             raise ValueError(f"damaged record {row['record_id']} in {path}")
-                        rows.append((page(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"),
-                                     int(fields["X-Payload-Length"]), digest, kind, page(fields.get("WARC-Refers-To")),
+                        rows.append((page(fields["warc-record-id"]), fields.get("warc-target-uri"),
+                                     int(fields.get("x-payload-length", len(payload))), digest, kind, page(fields.get("warc-refers-to")),
                                      payload if payloads else None))
             columns = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
                                  ("payload_digest", pa.string()), ("record_type", pa.string()),

@@ -1,11 +1,12 @@
 """The pages and archives here are made up for the tests."""
 
+import gzip
 import hashlib
 
 import pytest
 
 from galley.llm.pages import main_text, main_texts
-from galley.llm.warc import archived, read_records, with_originals
+from galley.llm.warc import archived, normalise, read_records
 
 LONG = "This paragraph is long enough to count as running text on a page that does not mark its article. "
 
@@ -62,3 +63,16 @@ def test_archives_give_back_every_page(spark):
         assert (r.record_type, r.refers_to) == (("revisit", 3) if repeats else ("response", None))
         assert bytes(r.payload) == (b"" if repeats else html)
     assert read_records(archived(pages(spark).limit(0))).collect() == []
+
+
+def test_archives_of_others_may_have_their_fields_in_any_order(spark, scratch):
+    page = b"HTTP/1.1 200 OK\r\n\r\nContent-Length: 3\r\n\r\n"
+    records = [b"WARC/1.0\r\nWARC-Type: warcinfo\r\ncontent-length:  2\r\nWARC-Record-ID: <urn:uuid:1>\r\n\r\nhi\r\n\r\n",
+               b"WARC/1.0\r\nContent-Length: %d\r\nWARC-Target-URI: http://a.example/?q=a:b\r\nWARC-Record-ID: <urn:uuid:2>\r\n"
+               b"WARC-Type: response\r\nWARC-Payload-Digest: sha1:ABC\r\n\r\n%s\r\n\r\n" % (len(page), page)]
+    with gzip.open(f"{scratch}/other.warc.gz", "wb") as file:
+        file.write(b"".join(records))
+    members = normalise(spark.createDataFrame([(f"{scratch}/other.warc.gz",)], "file string"), scratch)
+    assert [r.record_id for r in members.orderBy("at").collect()] == ["<urn:uuid:1>", "<urn:uuid:2>"]
+    got = {r.record_type: (r.page_id, r.url, bytes(r.payload)) for r in read_records(members).collect()}
+    assert got == {"warcinfo": (None, None, b"hi"), "response": (None, "http://a.example/?q=a:b", page)}

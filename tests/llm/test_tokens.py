@@ -1,3 +1,4 @@
+import time
 import zlib
 
 import numpy as np
@@ -61,3 +62,12 @@ def test_packing_places_every_id_once(spark):
         ends[p.sequence_id] = p.offset + p.length
     assert max(ends.values()) <= SEQUENCE and sum(n < SEQUENCE for n in ends.values()) <= 8
     assert packed(empty(spark), vocabulary_file()).collect() == []
+
+
+def test_very_many_empty_texts_are_packed_in_seconds(spark):
+    docs = spark.range(200_000).selectExpr("id doc_id", "cast(null as string) text").coalesce(1)
+    began = time.monotonic()
+    pieces = packed(docs, vocabulary_file())
+    assert pieces.selectExpr("count(*)", "count(distinct doc_id)", "sum(length)", "count(distinct sequence_id, offset)").first() == (
+        (200_000,) * 4)
+    assert time.monotonic() - began < 90

@@ -32,6 +32,7 @@ from galley.plans import late_weather as lw
 from galley.plans import metrics as mt
 from galley.plans import order_lines as ol
 from galley.plans import order_reports as orp
+from galley.plans import persons as ps
 from galley.plans import restatements as rst
 from galley.plans import retention as rt
 from galley.plans import sales_reports as sr
@@ -254,6 +255,12 @@ def user_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return us.user_quality_report(*_read(spark, root, USER_INPUTS))
 
 
+def user_golden_records(spark: SparkSession, root: str) -> DataFrame:
+    """Write the table of each user id's person; returns one complete record per person."""
+    users = _read(spark, root, USER_INPUTS)
+    return ps.golden_records(*users, _stored(spark, ps.person_ids(*users), "user_persons"))
+
+
 # --- change capture, upserts and the incremental refresh -------------------------------
 
 

@@ -104,26 +104,6 @@ def blocks(ids: np.ndarray, bounds: np.ndarray, start_id: int) -> tuple[np.ndarr
     return before.reshape(-1, BLOCK), begins, place
 
 
-def attend(weights: dict[str, np.ndarray], slots: np.ndarray, earlier: np.ndarray, begins: np.ndarray) -> tuple:
-    """The attention layer over blocks of slots and the blocks before them."""
-    seen = np.concatenate([earlier, slots], axis=1)
-    e, s = weights["embed"][slots], weights["embed"][seen]
-    q, k, v = e @ weights["query"], s @ weights["key"], s @ weights["value"]
-    scores = q @ k.transpose(0, 2, 1) + np.where(AHEAD, HIDDEN, weights["near"][np.maximum(DISTANCE, 0)])
-    scores[begins, :, :BLOCK] = HIDDEN
-    scores -= scores.max(axis=2, keepdims=True)
-    share = np.exp(scores, out=scores)
-    share /= share.sum(axis=2, keepdims=True)
-    hidden = np.maximum(e + share @ v, 0)
-    return seen, e, s, q, k, v, share, hidden
-
-
-def log_classes(weights: dict[str, np.ndarray], hidden: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    logits = hidden.reshape(-1, WIDTH) @ weights["out"] + weights["bias"] + prior
-    logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-
 def log10_probabilities(weights: dict[str, np.ndarray], words: Vocabulary, prior: Prior, ids: np.ndarray,
                         bounds: np.ndarray, start_id: int) -> np.ndarray:
     """For each text, the sum of its ids' log10 probabilities."""
@@ -165,49 +145,72 @@ def log10_probabilities(weights: dict[str, np.ndarray], words: Vocabulary, prior
     return (total[bounds[1:]] - total[bounds[:-1]]) / np.log(10)
 
 
-def gradients(weights: dict[str, np.ndarray], slots: np.ndarray, earlier: np.ndarray, begins: np.ndarray,
-              target: np.ndarray, prior: Prior) -> tuple[float, dict[str, np.ndarray]]:
-    """The mean loss over positions with a target (the others are -1) and its gradients."""
-    seen, e, s, q, k, v, share, hidden = attend(weights, slots, earlier, begins)
-    log_p = log_classes(weights, hidden, prior.classes[slots.reshape(-1)])
+def gradients(weights: dict[str, np.ndarray], seen: np.ndarray, begins: np.ndarray, target: np.ndarray,
+              prior: Prior) -> tuple[float, dict[str, np.ndarray]]:
+    """The mean loss over positions with a target (the others are -1) and its gradients.
+    ``seen`` holds the slots of each block behind those of the block before it."""
+    flat = lambda x: x.reshape(-1, x.shape[-1])
+    ones = np.ones(2 * BLOCK, np.float32), np.ones(CLASSES, np.float32)
+    s = weights["embed"][seen]
+    e = np.ascontiguousarray(s[:, BLOCK:])
+    q = (flat(e) @ weights["query"]).reshape(e.shape)
+    k, v = ((flat(s) @ weights[name]).reshape(s.shape) for name in ("key", "value"))
+    share = q @ k.transpose(0, 2, 1)
+    share += np.where(AHEAD, HIDDEN, weights["near"][np.maximum(DISTANCE, 0)])
+    share[begins, :, :BLOCK] = HIDDEN
+    share -= share.max(axis=2, keepdims=True)
+    np.exp(share, out=share)
+    share /= (share @ ones[0])[:, :, None]
+    hidden = share @ v
+    hidden += e
+    np.maximum(hidden, 0, out=hidden)
+
     known = np.flatnonzero(target >= 0)
-    d_logits = np.zeros_like(log_p)
-    d_logits[known] = np.exp(log_p[known])
-    d_logits[known, target[known]] -= 1
-    d_logits /= len(known)
-    flat = lambda x: x.reshape(-1, WIDTH)
-    d_hidden = (d_logits @ weights["out"].T).reshape(hidden.shape) * (hidden > 0)
-    d_share = d_hidden @ v.transpose(0, 2, 1)
-    d_scores = share * (d_share - (d_share * share).sum(axis=2, keepdims=True))
-    d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, share.transpose(0, 2, 1) @ d_hidden
-    d_e = d_hidden + d_q @ weights["query"].T
-    d_s = d_k @ weights["key"].T + d_v @ weights["value"].T
-    d_s[:, BLOCK:] += d_e  # each window of keys ends with the queries' own block
-    embed = np.zeros_like(weights["embed"])
-    np.add.at(embed, seen.reshape(-1), flat(d_s))
+    logits = flat(hidden) @ weights["out"]
+    logits += prior.classes[seen[:, BLOCK:].reshape(-1)]
+    logits += weights["bias"]
+    np.minimum(logits, 80, out=logits)  # the largest exponent that stays finite
+    chosen = logits[known, target[known]]
+    d_logits = np.exp(logits, out=logits)
+    total = d_logits @ ones[1]
+    loss = float((np.log(total[known]) - chosen).mean())
+    d_logits *= ((target >= 0) / (total * len(known))).astype(np.float32)[:, None]
+    d_logits[known, target[known]] -= np.float32(1 / len(known))
+
+    d_hidden = (d_logits @ weights["out"].T).reshape(hidden.shape)
+    d_hidden *= hidden > 0
+    d_scores = d_hidden @ v.transpose(0, 2, 1)
+    d_scores -= ((share * d_scores) @ ones[0])[:, :, None]
+    d_scores *= share
+    d_q, d_k, d_v = (flat(x) for x in (d_scores @ k, d_scores.transpose(0, 2, 1) @ q, share.transpose(0, 2, 1) @ d_hidden))
+    d_s = (d_k @ weights["key"].T + d_v @ weights["value"].T).reshape(s.shape)
+    # Each window of keys ends with the queries' own block.
+    d_s[:, BLOCK:] += d_hidden + (d_q @ weights["query"].T).reshape(e.shape)
+    places = seen.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+    embed = np.bincount(places.reshape(-1), d_s.reshape(-1), SLOTS * WIDTH).astype(np.float32).reshape(SLOTS, WIDTH)
     near = np.bincount(DISTANCE[~AHEAD], d_scores.sum(axis=0)[~AHEAD], 2 * BLOCK)
-    return -float(log_p[known, target[known]].mean()), {
-        "embed": embed, "query": flat(e).T @ flat(d_q), "key": flat(s).T @ flat(d_k), "value": flat(s).T @ flat(d_v),
+    return loss, {
+        "embed": embed, "query": flat(e).T @ d_q, "key": flat(s).T @ d_k, "value": flat(s).T @ d_v,
         "near": near.astype(np.float32), "out": flat(hidden).T @ d_logits, "bias": d_logits.sum(axis=0)}
 
 
 def train(weights: dict[str, np.ndarray], words: Vocabulary, prior: Prior, ids: np.ndarray, bounds: np.ndarray,
-          start_id: int, rate: float = 0.01, batch: int = 64, seed: int = 0) -> dict[str, np.ndarray]:
-    """One pass of Adam over the texts' blocks in random order."""
+          start_id: int, rate: float = 0.015, batch: int = 128, seed: int = 0) -> dict[str, np.ndarray]:
+    """One pass of Adam over the texts, in steps of blocks in random order."""
     before, begins, place = blocks(ids, bounds, start_id)
     slots = words.slot[before]
-    earlier = np.roll(slots, 1, axis=0)
+    seen = np.concatenate([np.roll(slots, 1, axis=0), slots], axis=1)
     target = np.full(begins.size * BLOCK, -1)
     target[place] = words.group[words.slot[ids]]
     target = target.reshape(-1, BLOCK)
     weights = {name: value.copy() for name, value in weights.items()}
     mean = {name: np.zeros_like(value) for name, value in weights.items()}
     square = {name: np.zeros_like(value) for name, value in weights.items()}
-    order = np.random.default_rng(seed).permutation(len(slots))
+    order = np.random.default_rng(seed).permutation(len(seen))
     steps = -(-len(order) // batch)
     for step in range(1, steps + 1):
         part = order[(step - 1) * batch:step * batch]
-        _, slopes = gradients(weights, slots[part], earlier[part], begins[part], target[part].reshape(-1), prior)
+        _, slopes = gradients(weights, seen[part], begins[part], target[part].reshape(-1), prior)
         pace = rate * (1 - (step - 1) / steps)
         for name, slope in slopes.items():
             mean[name] += 0.1 * (slope - mean[name])

@@ -55,6 +55,36 @@ def test_probabilities_add_up_and_depend_only_on_the_text():
     assert np.allclose(score(texts), np.concatenate([score([t]) for t in texts]), atol=1e-3)
 
 
+def test_slopes_match_small_changes_of_the_loss():
+    draw = np.random.default_rng(0)
+    vocabulary = attention.Vocabulary.of(draw.integers(0, 50, 5000))
+    prior = attention.Prior.of(vocabulary, draw.integers(0, 3, (attention.SLOTS, attention.SLOTS)).astype(np.float32))
+    weights = {name: w.astype(float) for name, w in attention.new_weights().items()}
+    seen = draw.integers(0, attention.SLOTS, (3, 2 * attention.BLOCK))
+    target = draw.integers(-1, attention.CLASSES, 3 * attention.BLOCK)
+    loss = lambda: attention.gradients(weights, seen, np.array([True, False, False]), target, prior)
+    slopes = loss()[1]
+    for name, w in weights.items():
+        place = np.unravel_index(np.abs(slopes[name]).argmax(), w.shape)
+        w[place] += 1e-4
+        above = loss()[0]
+        w[place] -= 2e-4
+        assert np.isclose((above - loss()[0]) / 2e-4, slopes[name][place], rtol=1e-2)
+        w[place] += 1e-4
+
+
+def test_attention_beats_counts_alone_on_held_out_texts(spark):
+    docs = read_table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01", "documents")
+    chunks = scoring.encoded(docs, vocabulary_file())
+    words = scoring.vocabulary_of(chunks)
+    prior = scoring.prior_of(chunks, words)
+    held_out = chunks.selectExpr("chunk", "posexplode(folds) (place, fold)").where(f"fold % {scoring.FOLDS} = {scoring.HELD_OUT}")
+    total = lambda weights: scoring.network_scores(chunks, words, prior, weights).join(
+        held_out, ["chunk", "place"]).agg({"score": "sum"}).first()[0]
+    counts_alone = attention.new_weights() | {"out": np.zeros((attention.WIDTH, attention.CLASSES), np.float32)}
+    assert total(scoring.trained(chunks, words, prior)) > 0.99 * total(counts_alone)
+
+
 def test_context_helps_on_held_out_texts(spark):
     docs = read_table(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.01", "documents")
     held_out = [r for r in scored(docs, vocabulary_file()).collect() if r.held_out]

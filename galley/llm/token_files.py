@@ -6,6 +6,9 @@ a row of blocks that hold whole documents and decode on their own. Within a
 block, ids are dealt to interleaved lanes, each with its own coder state, so that
 numpy codes one id of every lane in one step.
 
+Beside the files, their folder holds the table of counts that the frequencies come
+from and the index of blocks, so that the folder alone is enough to decode them.
+
 A block is a header (``HEADER``), the documents' ids and lengths, the lanes' final
 states, and the coded words.
 """
@@ -107,8 +110,8 @@ class Coder:
         return parts[0], ids, parts[1].astype(np.int64)
 
 
-def id_counts(tokens: DataFrame) -> np.ndarray:
-    """How often each id of the vocabulary occurs in the corpus."""
+def id_counts(tokens: DataFrame) -> DataFrame:
+    """How often each ``id`` of the vocabulary occurs in the corpus, if at all."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(N_IDS, np.int64)
         for batch in tx.chunks(batches, "ids"):
@@ -116,49 +119,58 @@ def id_counts(tokens: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"id": seen, "n": total[seen]})
 
+    return tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def stored_coder(spark: SparkSession, folder: str) -> Coder:
+    """The coder of the token files in ``folder``."""
     counts = np.zeros(N_IDS, np.int64)
-    for id_, n in tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n")).collect():
+    # At most one row per id of the vocabulary.
+    for id_, n in spark.read.schema("id long, n long").parquet(f"{folder}/counts").collect():
         counts[id_] = n
-    return counts
+    return Coder(counts)
 
 
-def write_tokens(tokens: DataFrame, folder: str) -> tuple[DataFrame, Coder]:
-    """Write ``doc_id`` and ``ids`` in ascending order of ``doc_id``, null first.
+def write_tokens(tokens: DataFrame, folder: str) -> None:
+    """Write ``doc_id`` and ``ids`` to a new folder, in ascending order of ``doc_id``, null first.
 
-    Returns the index of checkpoints, one row per block: its ``file``, the file's
+    The index of checkpoints has one row per block: its ``file``, the file's
     number ``part``, the block's byte range, and the ids of its file before it.
     """
-    coder = Coder(id_counts(tokens))
+    id_counts(tokens).coalesce(1).write.parquet(f"{folder}/counts")
+    coder = stored_coder(tokens.sparkSession, folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, at, first, rows = TaskContext.get().partitionId(), 0, 0, []
-        path, file = create(folder, f"part-{part:05d}")
+        path, file = create(f"{folder}/blocks", f"part-{part:05d}")
         with file:
             for chunk in tx.chunks(batches, "ids"):
                 ids, bounds = ids_in(chunk.column("ids"))
                 doc_ids = chunk.column("doc_id").fill_null(NO_DOCUMENT).to_numpy(zero_copy_only=False)
                 block = coder.block(doc_ids, ids, np.diff(bounds))
                 file.write(block)
-                rows.append((path, part, at, len(block), first, len(ids)))
+                rows.append((path.rpartition("/")[2], part, at, len(block), first, len(ids)))
                 at, first = at + len(block), first + len(ids)
         if rows:
             yield pa.RecordBatch.from_pydict(dict(zip([f.split()[0] for f in INDEX.split(", ")], zip(*rows))))
 
     ordered = tokens.select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return written(ordered.mapInArrow(write, INDEX), "token-index"), coder
+    ordered.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
 
 
 # Stands for a missing document id in the files.
 NO_DOCUMENT = -(1 << 63)
 
 
-def read_tokens(index: DataFrame, coder: Coder) -> DataFrame:
-    """Decode all blocks in parallel: per document its ``start`` among the ids of
+def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode all blocks of a folder in parallel: per document its ``start`` among the ids of
     all documents, its number of ids, and their CRC-32 as unsigned 32-bit integers."""
+    coder, index = stored_coder(spark, folder), spark.read.schema(INDEX).parquet(f"{folder}/index")
+
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                doc_ids, ids, lengths = coder.read_block(read_range(row["file"], row["at"], row["size"]))
+                doc_ids, ids, lengths = coder.read_block(read_range(f"{folder}/blocks/{row['file']}", row["at"], row["size"]))
                 ends = np.cumsum(lengths)
                 data = memoryview(ids.astype("<u4").tobytes())
                 checksums = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip((ends - lengths).tolist(), ends.tolist())]
@@ -185,8 +197,9 @@ def token_file_report(docs: DataFrame, vocabulary: str) -> DataFrame:
     without id come first; an empty table gives no rows.
     """
     tokens = written(token_table(docs, vocabulary), "tokens", codec="zstd")
-    index, coder = write_tokens(tokens, new_run_dir(docs.sparkSession, "token-files"))
-    return read_tokens(index, coder)
+    folder = new_run_dir(docs.sparkSession, "token-files")
+    write_tokens(tokens, folder)
+    return read_tokens(docs.sparkSession, folder)
 
 
 def document_token_files(spark: SparkSession, root: str) -> DataFrame:

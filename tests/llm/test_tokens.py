@@ -1,5 +1,7 @@
+import shutil
 import time
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -7,8 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from galley.llm.packing import SEQUENCE, digested, packed
-from galley.llm.token_files import Coder, token_file_report
-from galley.llm.tokens import N_IDS, encoder, vocabulary_file
+from galley.llm.token_files import Coder, read_tokens, token_file_report, write_tokens
+from galley.llm.tokens import N_IDS, encoder, token_table, vocabulary_file
 
 from .rows import documents, empty
 
@@ -45,6 +47,15 @@ def test_token_files_hold_all_documents_in_order(spark):
     assert token_file_report(empty(spark), vocabulary_file()).collect() == []
 
 
+def test_token_files_can_be_read_where_they_are_copied_to(spark, scratch):
+    docs = documents(spark)
+    write_tokens(token_table(docs, vocabulary_file()), f"{scratch}/written")
+    shutil.copytree(f"{scratch}/written", f"{scratch}/copied")
+    (Path(scratch) / "written").rename(f"{scratch}/away")
+    got = read_tokens(spark.newSession(), f"{scratch}/copied").collect()
+    assert sorted(r.ids_crc32 for r in got) == sorted(zlib.crc32(plain_ids(r.text).tobytes()) for r in docs.collect())
+
+
 def test_packing_places_every_id_once(spark):
     docs = documents(spark).where("doc_id is not null").dropDuplicates(["doc_id"])
     pieces = digested(packed(docs, vocabulary_file())).collect()

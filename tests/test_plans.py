@@ -1,6 +1,7 @@
 """Physical plan checks: pruned scans, broadcast dimensions, map-side limits,
 partition pruning, and no Python or cartesian operators."""
 
+import re
 from dataclasses import replace
 
 import pytest
@@ -10,6 +11,7 @@ from galley import jobs
 from galley.operators.maintain import no_hook
 from galley.plans import incremental as inc
 from galley.schemas import METRICS_SCHEMA
+from galley.session import scoped_conf
 from galley.sources.store import MonthlyTable, ProgressLog
 
 
@@ -90,3 +92,22 @@ def test_changes_read_order_lines_once(spark, data_root):
     view = inc.view_changes(jobs.sources(spark, root), 2021, 2024)
     for changes in (jobs.table_changes(spark, root), view):
         assert plan_text(changes).count("order_detail.parquet") == 1
+
+
+def test_statement_lines_are_not_dealt_by_item(spark, data_root):
+    with scoped_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_text(jobs.franchise_statement(spark, f"{data_root}/sf0.001"))
+    assert "BroadcastHashJoin [menu_item_id" in plan
+
+
+def test_ingredients_multiply_baskets_not_orders(spark):
+    from galley.plans.ingredients import ingredient_demand
+
+    view = spark.range(40).selectExpr("date('2021-03-01') ORDER_TS_DATE", "'Peru' COUNTRY", "id div 2 ORDER_ID",
+                                      "id % 2 MENU_ITEM_ID", "3 QUANTITY")
+    names = ",".join(f'"i{n}"' for n in range(50))
+    health = f'{{"menu_item_health_metrics": [{{"ingredients": [{names}]}}]}}'
+    menu = spark.createDataFrame([(0, health), (1, health)], "menu_item_id long, menu_item_health_metrics_obj string")
+    demand = ingredient_demand(view, menu)
+    assert {(r.units, r.orders, r.menu_items) for r in demand.collect()} == {(120, 20, 2)}
+    assert not re.search(r"keys=\[[^]]*ingredient[^]]*ORDER_ID", plan_text(demand))

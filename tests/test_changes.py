@@ -6,10 +6,13 @@ import time
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from galley.functions.stamps import batch_stamps, stamp
 from galley.operators.changes import apply_changes, keyed_changes
+from galley.operators.maintain import known_size, released
 from galley.operators.upsert import DuplicateKeyError, upsert
+from galley.session import scoped_conf
 from tests.helpers import diff_rows, spark_rows
 
 SCHEMA = "k bigint, a string, b int"
@@ -81,3 +84,13 @@ def test_stamps_do_not_depend_on_the_time_zone(spark, monkeypatch):
         monkeypatch.undo()
         time.tzset()
     assert (row["at"], row["time"]) == (as_of, "08:09:10")
+
+
+def test_few_replaced_rows_do_not_move_the_table(spark):
+    table = spark.range(100).selectExpr("id k", "'x' a", "1 b")
+    changes = keyed_changes(table.where("k < 2"), table.where("k < 2").withColumn("b", F.lit(2)), ["k"])
+    with scoped_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), released() as cached:
+        old = known_size(changes.where("_change_action = 'DELETE'").select("k"), cached)
+        new = apply_changes(table, changes, ["k"], old)
+        assert "BroadcastHashJoin" in new._jdf.queryExecution().executedPlan().toString()
+        assert (new.count(), new.where("b = 2").count()) == (100, 2)

@@ -5,11 +5,13 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
+from galley import jobs
 from galley.plans import incremental as inc
 from galley.plans.flattened import flatten, pos_flattened
 from galley.schemas import ORDERS_SCHEMA
 from galley.sources import loading
 from galley.sources.store import MonthlyTable, ProgressLog
+from tests.helpers import diff_rows, spark_rows
 from tests.test_incremental import deliveries
 
 
@@ -49,6 +51,20 @@ def test_renamed_and_removed_dimension_rows_change_stored_orders_without_a_shuff
     assert [(r._change_action, r._change_is_update) for r in removed.collect()] == [("DELETE", False)] * sold
 
 
+def test_changes_of_all_deliveries_come_from_one_pass(spark, scratch):
+    s = deliveries(spark)
+    changes = inc.view_changes(s, None, 2024, by_delivery=True)
+    for before, year in ((None, 2021), (2021, 2022), (2022, 2023), (2023, 2024)):
+        own = changes.where(F.col("_delivery") == year).drop("_delivery")
+        assert diff_rows(spark_rows(own), spark_rows(inc.view_changes(s, before, year))) == "", year
+    for name, table in vars(s).items():
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    summary = jobs.delivery_change_summary(spark, scratch)
+    assert sorted(spark_rows(summary)) == [(2021, 4, 0, 0, 3), (2022, 1, 0, 0, 1), (2023, 0, 1, 0, 1), (2024, 1, 0, 1, 2)]
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert len([row for row in plan.splitlines() if "Relation" in row and "order_detail_id" in row and "price" in row]) == 1
+
+
 def test_fingerprints_tell_which_month_has_other_rows(spark, scratch):
     table = MonthlyTable(ProgressLog(spark, f"{scratch}/log"), "t", f"{scratch}/t",
                          spark.range(0).selectExpr("date(null) day", "id").schema, "day")

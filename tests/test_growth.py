@@ -76,3 +76,22 @@ def test_fingerprints_tell_which_month_has_other_rows(spark, scratch):
     assert table.fingerprints() == before
     table.replace("c", [202401, 202402, None], lambda: rows(9), lambda *step: None)
     assert {month for month, value in table.fingerprints().items() if value != before[month]} == {"202402"}
+
+
+def test_a_delivery_is_not_sorted_to_find_the_few_waiting_lines(spark, scratch, monkeypatch):
+    s, state, seen = deliveries(spark), inc.RefreshState(spark, scratch), []
+    inc.orders_hop(spark, s, state, None, 2021)
+
+    def note(lines, headers, own=inc._with_headers):
+        seen.append((spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"),
+                     lines._jdf.queryExecution().optimizedPlan().toString()))
+        return own(lines, headers)
+
+    monkeypatch.setattr(inc, "_with_headers", note)
+    monkeypatch.setattr(inc, "current_order_lines", lambda lines: lines)
+    inc.orders_hop(spark, s, state, 2021, 2022)
+    [(size, plan)] = seen
+    assert size == "16m"
+    # Waiting lines only meet keys that are sent to the tasks.
+    joins = [row for row in plan.splitlines() if "Join Left" in row]
+    assert joins and all("rightHint=(strategy=broadcast)" in row for row in joins)

@@ -11,6 +11,7 @@ from galley.plans.flattened import flatten, pos_flattened
 from galley.schemas import ORDERS_SCHEMA
 from galley.sources import loading
 from galley.sources.store import MonthlyTable, ProgressLog
+from galley.streaming.orders import OrderStreams
 from tests.helpers import diff_rows, spark_rows
 from tests.test_incremental import deliveries
 
@@ -78,6 +79,23 @@ def test_fingerprints_tell_which_month_has_other_rows(spark, scratch):
     assert {month for month, value in table.fingerprints().items() if value != before[month]} == {"202402"}
 
 
+def test_micro_batches_are_joined_in_tasks_of_bounded_size(spark, scratch, monkeypatch):
+    s, seen = deliveries(spark), []
+    conf = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+    def note(spark_, state, src, detail, header, bid, as_of):
+        seen.extend((df.sparkSession.conf.get(conf), df.count()) for df in (detail, header))
+        return {"rows": 0}
+
+    monkeypatch.setattr(inc, "save_view_changes", note)
+    monkeypatch.setattr(inc, "publish_orders", lambda *args: 0)
+    s.order_header.write.parquet(f"{scratch}/headers")
+    s.order_detail.write.parquet(f"{scratch}/lines")
+    OrderStreams(spark, f"{scratch}/headers", f"{scratch}/lines", {n: getattr(s, n) for n in ("truck", "franchise", "locations", "menu")},
+                 f"{scratch}/job", ("orders",)).run()
+    assert seen == [("16m", s.order_detail.count()), ("16m", s.order_header.count())]
+
+
 def test_a_delivery_is_not_sorted_to_find_the_few_waiting_lines(spark, scratch, monkeypatch):
     s, state, seen = deliveries(spark), inc.RefreshState(spark, scratch), []
     inc.orders_hop(spark, s, state, None, 2021)

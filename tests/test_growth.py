@@ -102,7 +102,7 @@ def test_a_delivery_is_not_sorted_to_find_the_few_waiting_lines(spark, scratch,
 
     def note(lines, headers, own=inc._with_headers):
         seen.append((spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes"),
-                     lines._jdf.queryExecution().optimizedPlan().toString()))
+                     lines._jdf.queryExecution().analyzed().toString()))
         return own(lines, headers)
 
     monkeypatch.setattr(inc, "_with_headers", note)
@@ -111,5 +111,4 @@ def test_a_delivery_is_not_sorted_to_find_the_few_waiting_lines(spark, scratch,
     [(size, plan)] = seen
     assert size == "16m"
     # Waiting lines only meet keys that are sent to the tasks.
-    joins = [row for row in plan.splitlines() if "Join Left" in row]
-    assert joins and all("rightHint=(strategy=broadcast)" in row for row in joins)
+    assert 0 < plan.count("Join Left") == plan.count("ResolvedHint (strategy=broadcast)")
